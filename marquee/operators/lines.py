@@ -11,9 +11,10 @@ touching any showing table, so the hot key collapses map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.flags import is_true, not_true
 from marquee.sources.catalog import Catalog
 
 TICKET_COLS = ("is_voided", "is_active", "is_comp", "sold_at", "voided_at", "terminal")
@@ -89,3 +90,45 @@ def slot_list_prices(cat: Catalog, slots: DataFrame) -> DataFrame:
         .cast("decimal(18,2)")
     )
     return priced.withColumn("list_price", list_price).drop("tariff_price", "listed")
+
+
+def is_admitted() -> Column:
+    return not_true(F.col("is_voided"))
+
+
+def is_paid() -> Column:
+    return not_true(F.col("is_voided")) & not_true(F.col("is_comp"))
+
+
+def is_admitted_comp() -> Column:
+    return not_true(F.col("is_voided")) & is_true(F.col("is_comp"))
+
+
+def priced_slot_counts(cat: Catalog, measures: list[Column], ticket_cols=("is_voided", "is_comp")) -> DataFrame:
+    """Ticket lines aggregated per (showing_location_id, tariff_id), with showing and list price.
+
+    ``measures`` are aggregate columns over the lines (for example a count of
+    paid lines). The aggregate runs before any join on showing_location_id,
+    so a showing-location holding a large share of all lines costs one
+    partial-aggregate row per map task. Slots whose showing-location or
+    showing does not exist drop out.
+    """
+    per_slot = ticket_lines(cat, ticket_cols=ticket_cols).groupBy("showing_location_id", "tariff_id").agg(*measures)
+    return slot_list_prices(cat, per_slot.join(showing_location_facts(cat), "showing_location_id"))
+
+
+def ticket_line_facts(
+    cat: Catalog,
+    ticket_cols: tuple[str, ...] = ("is_voided", "is_comp"),
+    cart_cols: tuple[str, ...] = ("showing_location_id", "tariff_id"),
+    tickets: DataFrame | None = None,
+) -> DataFrame:
+    """Row-level ticket lines with their showing (event, start) and list price.
+
+    For reports whose condition mixes a ticket's own times with its showing's
+    start. The join on showing_location_id is skewed by premieres; adaptive
+    execution splits the hot partition (``spark.sql.adaptive.skewJoin``).
+    """
+    cols = tuple(dict.fromkeys(("showing_location_id", "tariff_id") + cart_cols))
+    lines = ticket_lines(cat, ticket_cols=ticket_cols, cart_cols=cols, tickets=tickets)
+    return slot_list_prices(cat, lines.join(showing_location_facts(cat), "showing_location_id"))
