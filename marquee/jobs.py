@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import ledger, lines, schedule, scope
 from marquee.period import Period
-from marquee.plans import reconcile, settlement
+from marquee.plans import box_office, reconcile, settlement
 from marquee.plans import tax_return as tr
 from marquee.sources import sinks
 from marquee.sources.catalog import load_catalog
@@ -180,3 +180,62 @@ def ticket_items_dedup(spark: SparkSession, path: str) -> DataFrame:
 
 def current_tariff_prices(spark: SparkSession, path: str) -> DataFrame:
     return lines.current_tariff_prices(_cat(spark, path))
+
+
+# --- Box office at list price -------------------------------------------------------
+
+
+def venue_daily_box_office(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.venue_daily_box_office(_cat(spark, path))
+
+
+def film_weekly_gross(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.film_weekly_gross(_cat(spark, path))
+
+
+def distributor_monthly_gross(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.distributor_monthly_gross(_cat(spark, path))
+
+
+def top_films_by_day(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.top_films_by_day(_cat(spark, path))
+
+
+def film_comp_share(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.film_comp_share(_cat(spark, path))
+
+
+def film_day_royalties(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.film_day_royalties(_cat(spark, path))
+
+
+def screen_monthly_tax(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.screen_monthly_tax(_cat(spark, path))
+
+
+def film_runs(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.film_runs(_cat(spark, path))
+
+
+def venue_tariff_mix(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.venue_tariff_mix(_cat(spark, path))
+
+
+def slot_attendance(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.slot_attendance(_cat(spark, path))
+
+
+def late_voids(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.late_voids(_cat(spark, path))
+
+
+def presale_curve(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.presale_curve(_cat(spark, path))
+
+
+def film_lead_time_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.film_lead_time_quantiles(_cat(spark, path))
+
+
+def film_distinct_carts(spark: SparkSession, path: str) -> DataFrame:
+    return box_office.film_distinct_carts(_cat(spark, path))
