@@ -11,11 +11,13 @@ takes its period as a keyword to run any other.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import ledger, lines, schedule, scope
 from marquee.period import Period
-from marquee.plans import box_office, reconcile, settlement
+from marquee.plans import audits, box_office, reconcile, settlement
 from marquee.plans import tax_return as tr
 from marquee.sources import sinks
 from marquee.sources.catalog import load_catalog
@@ -239,3 +241,68 @@ def film_lead_time_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def film_distinct_carts(spark: SparkSession, path: str) -> DataFrame:
     return box_office.film_distinct_carts(_cat(spark, path))
+
+
+# --- Audits of the sales tables -----------------------------------------------------
+
+
+def cart_abandonment(spark: SparkSession, path: str) -> DataFrame:
+    return audits.cart_abandonment(_cat(spark, path))
+
+
+def cart_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return audits.cart_sessions(_cat(spark, path))
+
+
+def terminal_void_rates(spark: SparkSession, path: str) -> DataFrame:
+    return audits.terminal_void_rates(_cat(spark, path))
+
+
+def ticket_classes(spark: SparkSession, path: str) -> DataFrame:
+    return audits.ticket_classes(_cat(spark, path))
+
+
+def flat_price_tickets(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    return audits.flat_price_tickets(_cat(spark, path), period)
+
+
+def double_sold_seats(spark: SparkSession, path: str) -> DataFrame:
+    return audits.double_sold_seats(_cat(spark, path))
+
+
+def film_code_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return audits.film_code_conflicts(_cat(spark, path))
+
+
+def default_tariff_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return audits.default_tariff_conflicts(_cat(spark, path))
+
+
+def shared_price_tariffs(spark: SparkSession, path: str) -> DataFrame:
+    return audits.shared_price_tariffs(_cat(spark, path))
+
+
+def unpriced_tickets(spark: SparkSession, path: str) -> DataFrame:
+    return audits.unpriced_tickets(_cat(spark, path))
+
+
+def orphan_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Orphan tickets, written to a quarantine folder of this run and returned as written."""
+    root = sinks.run_folder(spark, "orphan_tickets")
+    return sinks.write_and_read(spark, audits.orphan_tickets(_cat(spark, path)), f"{root}/quarantine")
+
+
+def unreportable_showings(spark: SparkSession, path: str) -> DataFrame:
+    return audits.unreportable_showings(_cat(spark, path))
+
+
+def tickets_outside_window(spark: SparkSession, path: str) -> DataFrame:
+    return audits.tickets_outside_window(_cat(spark, path))
+
+
+def tariff_monthly_prices(spark: SparkSession, path: str) -> DataFrame:
+    return audits.tariff_monthly_prices(_cat(spark, path))
+
+
+def latest_tariff_prices(spark: SparkSession, path: str, date_from: dt.date = RETURN_PERIOD.start) -> DataFrame:
+    return audits.latest_tariff_prices(_cat(spark, path), date_from)
