@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import ledger, lines, schedule, scope
 from marquee.period import Period
-from marquee.plans import audits, box_office, reconcile, settlement
+from marquee.plans import audits, box_office, legacy, reconcile, settlement
 from marquee.plans import tax_return as tr
 from marquee.sources import sinks
 from marquee.sources.catalog import load_catalog
@@ -306,3 +306,78 @@ def tariff_monthly_prices(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_tariff_prices(spark: SparkSession, path: str, date_from: dt.date = RETURN_PERIOD.start) -> DataFrame:
     return audits.latest_tariff_prices(_cat(spark, path), date_from)
+
+
+# --- Legacy rules and the sales feeds -----------------------------------------------
+
+
+def legacy_showing_offers(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    return legacy.legacy_showing_offers(_cat(spark, path), period)
+
+
+def legacy_movements(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    return legacy.legacy_movements(_cat(spark, path), period)
+
+
+def legacy_last_ticket(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    return legacy.legacy_last_ticket(legacy.legacy_movements(_cat(spark, path), period))
+
+
+def legacy_schedule(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "any") -> DataFrame:
+    """Screen-days paired with every offer of their day at any screen of the data set, as the rule reads."""
+    return legacy.legacy_schedule(_cat(spark, path), period, pairing)
+
+
+def legacy_tax_return(
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, event_id: int | None = None, pairing: str = "venue"
+) -> DataFrame:
+    cat = _cat(spark, path)
+    return legacy.sort_legacy_return(legacy.legacy_tax_return(cat, period, event_id, pairing=pairing))
+
+
+def _legacy_ranks(spark: SparkSession, path: str, period: Period, pairing: str):
+    cat = _cat(spark, path)
+    ret = legacy.legacy_tax_return(cat, period, pairing=pairing)
+    return legacy.settlement_inputs(cat, period, ret)
+
+
+def net_by_tariff(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+    cat = _cat(spark, path)
+    return legacy.net_by_tariff(legacy.captured_legacy_return(legacy.legacy_tax_return(cat, period, pairing=pairing)))
+
+
+def legacy_tariff_ranks(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+    ranks, _ = _legacy_ranks(spark, path, period, pairing)
+    return ranks
+
+
+def legacy_daily_settlement(
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
+) -> DataFrame:
+    ranks, rates = _legacy_ranks(spark, path, period, pairing)
+    return legacy.legacy_daily_settlement(ranks, rates)
+
+
+def legacy_period_summary(
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
+) -> DataFrame:
+    ranks, _ = _legacy_ranks(spark, path, period, pairing)
+    return legacy.legacy_period_summary(ranks)
+
+
+def admissions_by_price(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+    cat = _cat(spark, path)
+    ret = legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing))
+    return legacy.admissions_by_price_both(ret, cat)
+
+
+def showing_sales_feed(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+    cat = _cat(spark, path)
+    return legacy.showing_sales_feed(legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing)), cat)
+
+
+def screen_day_sales_feed(
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
+) -> DataFrame:
+    cat = _cat(spark, path)
+    return legacy.screen_day_sales_feed(legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing)), cat)

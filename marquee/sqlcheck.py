@@ -61,7 +61,8 @@ def statement(name: str) -> str:
         order.append(step)
 
     needs, _, body = _parse(name)
-    if body.lstrip().upper().startswith("WITH"):
+    code = [ln for ln in body.splitlines() if ln.strip() and not ln.strip().startswith("--")]
+    if code and code[0].lstrip().upper().startswith("WITH"):
         body = f"SELECT * FROM (\n{body}\n)"
     for dep in needs:
         visit(dep)
