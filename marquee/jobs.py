@@ -19,7 +19,8 @@ from marquee.operators import ledger, lines, schedule, scope
 from marquee.period import Period
 from marquee.plans import audits, box_office, legacy, reconcile, settlement
 from marquee.plans import tax_return as tr
-from marquee.sources import sinks
+from marquee.sources import sinks, validation
+from marquee.streaming import tickets as ticket_streams
 from marquee.sources.catalog import load_catalog
 
 RETURN_PERIOD = Period.of("2024-11-01", "2024-12-31")
@@ -381,3 +382,31 @@ def screen_day_sales_feed(
 ) -> DataFrame:
     cat = _cat(spark, path)
     return legacy.screen_day_sales_feed(legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing)), cat)
+
+
+# --- Load-time validation -----------------------------------------------------------
+
+
+def catalog_load_validation(spark: SparkSession, path: str) -> DataFrame:
+    """Validate and clean the twelve tables into a fresh run folder; returns the per-table counts."""
+    return validation.catalog_load_validation(spark, path, sinks.run_folder(spark, "catalog_load_validation"))
+
+
+def referential_integrity_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Count dangling references and quarantine the rows holding them in a fresh run folder."""
+    return validation.referential_integrity_audit(spark, path, sinks.run_folder(spark, "referential_integrity_audit"))
+
+
+# --- Streaming reports --------------------------------------------------------------
+
+
+def streaming_day_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Running admitted, paid and gross per showing day, brought up to date from the ticket stream."""
+    folder = ticket_streams.stream_folder(spark, "streaming_day_totals", path)
+    return ticket_streams.run_day_totals(spark, path, folder)
+
+
+def streaming_void_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Voids per day of voiding, brought up to date from the ticket stream."""
+    folder = ticket_streams.stream_folder(spark, "streaming_void_feed", path)
+    return ticket_streams.run_void_feed(spark, path, folder)
