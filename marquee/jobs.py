@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import ledger, lines, schedule, scope
 from marquee.period import Period
-from marquee.plans import audits, box_office, legacy, reconcile, settlement
+from marquee.plans import audits, box_office, legacy, reconcile, settlement, upserts
 from marquee.plans import tax_return as tr
 from marquee.sources import sinks, validation
 from marquee.streaming import tickets as ticket_streams
@@ -182,7 +182,9 @@ def ticket_items_dedup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def current_tariff_prices(spark: SparkSession, path: str) -> DataFrame:
-    return lines.current_tariff_prices(_cat(spark, path))
+    """Merge newly entered tariff rows into the current-price table kept for this source; returns it."""
+    root = f"{sinks.work_dir(spark)}/current_tariff_prices/source={sinks.source_tag(path)}"
+    return upserts.upsert_current_prices(spark, _cat(spark, path), root)
 
 
 # --- Box office at list price -------------------------------------------------------
@@ -410,3 +412,12 @@ def streaming_void_feed(spark: SparkSession, path: str) -> DataFrame:
     """Voids per day of voiding, brought up to date from the ticket stream."""
     folder = ticket_streams.stream_folder(spark, "streaming_void_feed", path)
     return ticket_streams.run_void_feed(spark, path, folder)
+
+
+# --- Keyed summaries ----------------------------------------------------------------
+
+
+def showing_location_summary_upsert(spark: SparkSession, path: str) -> DataFrame:
+    """Merge every sales day not yet merged into the showing-location summary; returns it."""
+    root = f"{sinks.work_dir(spark)}/showing_location_summary/source={sinks.source_tag(path)}"
+    return upserts.run_summary_backfill(spark, _cat(spark, path), root)

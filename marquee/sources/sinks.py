@@ -9,6 +9,7 @@ setting gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -102,3 +103,8 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def source_tag(path: str) -> str:
+    """Short stable name for a source folder, so state kept for one source never mixes with another's."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]

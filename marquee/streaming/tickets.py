@@ -15,8 +15,6 @@ replayed after a failure writes the same table again.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +40,7 @@ def ticket_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1
 
 def stream_folder(spark: SparkSession, name: str, root: str) -> str:
     """Checkpoint and output folder of one streaming report over one source folder."""
-    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{sinks.work_dir(spark)}/streaming/{name}/source={source}"
+    return f"{sinks.work_dir(spark)}/streaming/{name}/source={sinks.source_tag(root)}"
 
 
 def ticket_line_days(cat: Catalog) -> DataFrame:
