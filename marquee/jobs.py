@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import ledger, lines, schedule, scope
 from marquee.period import Period
-from marquee.plans import audits, box_office, legacy, reconcile, settlement, upserts
+from marquee.plans import audits, box_office, legacy, monthly, reconcile, settlement, upserts
 from marquee.plans import tax_return as tr
 from marquee.sources import sinks, validation
 from marquee.streaming import tickets as ticket_streams
-from marquee.sources.catalog import load_catalog
+from marquee.sources.catalog import load_catalog, read_with_arrival
 
 RETURN_PERIOD = Period.of("2024-11-01", "2024-12-31")
 RECONCILE_PERIOD = Period.of("2024-11-01", "2024-12-30")
@@ -421,3 +421,22 @@ def showing_location_summary_upsert(spark: SparkSession, path: str) -> DataFrame
     """Merge every sales day not yet merged into the showing-location summary; returns it."""
     root = f"{sinks.work_dir(spark)}/showing_location_summary/source={sinks.source_tag(path)}"
     return upserts.run_summary_backfill(spark, _cat(spark, path), root)
+
+
+# --- Month-end filing ---------------------------------------------------------------
+
+FILING_MONTH = Period.month(2024, 12)
+FILED_MONTHS = [Period.month(2024, 11), Period.month(2024, 12), Period.month(2025, 1)]
+
+
+def monthly_reports_run(spark: SparkSession, path: str, month: Period = FILING_MONTH) -> DataFrame:
+    """Build and write the month's return and every report on it; rerunning keeps finished reports."""
+    root = f"{sinks.work_dir(spark)}/monthly_reports/source={sinks.source_tag(path)}/month={month.label()}"
+    return monthly.run_month(spark, _cat(spark, path, strict=True), month, root)
+
+
+def tax_return_restatement(spark: SparkSession, path: str, months: list[Period] | None = None) -> DataFrame:
+    """Lines of filed months' returns changed by late syncs and late voids; restated returns are written."""
+    root = sinks.run_folder(spark, "tax_return_restatement")
+    arrivals = read_with_arrival(spark, path, "tickets")
+    return monthly.restatement(spark, _cat(spark, path), arrivals, months or FILED_MONTHS, root)

@@ -228,3 +228,20 @@ def load_catalog(
     return Catalog(
         **{name: read_table(spark, root, name, site=site, strict=strict) for name in TABLES}
     )
+
+
+def read_with_arrival(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table with each row's arrival order as a sortable ``arrival`` struct.
+
+    Rows reach a table by appends, so their arrival order is the file's
+    modification time, then its path, then the row's position in the file
+    (Parquet's ``_metadata.row_index``). Rows synced late by offline box
+    offices sit after rows sold later than they were.
+    """
+    raw = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    arrival = F.struct(
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.row_index").alias("row_index"),
+    )
+    return raw.select(*[F.col(f.name) for f in SCHEMAS[name].fields], arrival.alias("arrival"))
