@@ -122,16 +122,21 @@ def captured_return(spark: SparkSession, path: str, period: Period = RETURN_PERI
     return tr.captured_return(tr.tax_return(_cat(spark, path), period))
 
 
+def _captured(spark: SparkSession, path: str, period: Period) -> DataFrame:
+    """The captured return, stored once in the checkpoint folder: later reports read it in several branches."""
+    return sinks.checkpointed(tr.captured_return(tr.tax_return(_cat(spark, path), period)))
+
+
 def price_ranks(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
     return settlement.price_ranks(tr.captured_return(tr.tax_return(_cat(spark, path), period)))
 
 
 def daily_settlement(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
-    return settlement.daily_settlement(tr.captured_return(tr.tax_return(_cat(spark, path), period)))
+    return settlement.daily_settlement(_captured(spark, path, period))
 
 
 def period_summary(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
-    captured = tr.captured_return(tr.tax_return(_cat(spark, path), period))
+    captured = _captured(spark, path, period)
     ranks = settlement.price_ranks(captured)
     return settlement.period_summary(ranks, settlement.daily_settlement(captured, ranks))
 
@@ -340,7 +345,7 @@ def legacy_tax_return(
 
 def _legacy_ranks(spark: SparkSession, path: str, period: Period, pairing: str):
     cat = _cat(spark, path)
-    ret = legacy.legacy_tax_return(cat, period, pairing=pairing)
+    ret = sinks.checkpointed(legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing)))
     return legacy.settlement_inputs(cat, period, ret)
 
 

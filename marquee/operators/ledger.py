@@ -16,41 +16,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.codes import report_screen_code
 from marquee.functions.flags import COMP, counted_current, movements
 from marquee.operators.lines import ticket_lines
-from marquee.operators.schedule import SHOWING_KEY, general_price, period_showings, showing_offers
+from marquee.operators.schedule import SHOWING_KEY, general_price, programme, shared_programme, showing_offers
 from marquee.period import Period
 from marquee.sources.catalog import Catalog
 
 SLOT = ["showing_location_id", "tariff_id"]
 
 
-def priced_slots(cat: Catalog, period: Period, events: DataFrame | None = None) -> DataFrame:
+def priced_slots(
+    cat: Catalog, period: Period, events: DataFrame | None = None, prog: DataFrame | None = None
+) -> DataFrame:
     """Every (showing_location_id, tariff_id) a ticket can be matched to, with its showing key.
 
-    One row per matching combination of films, screens and tariff rows, so a
-    ticket that matches twice is counted twice. Sized by showings.
+    The programme's rows whose tariff row names an existing tariff. One row
+    per matching combination of films, screens and tariff rows, so a ticket
+    that matches twice is counted twice. Sized by showings.
     """
-    shows = period_showings(cat, period, events).select("showing_id", "event_id", "starts_at")
-    return (
-        cat.showing_locations.select("showing_location_id", "showing_id", "location_id")
-        .join(shows, "showing_id")
-        .join(cat.films.select("event_id", "film_code", "distributor_id"), "event_id")
-        .join(cat.distributors.select("distributor_id", "distributor_code"), "distributor_id")
-        .join(cat.locations.select("location_id"), "location_id")
-        .join(cat.screens.select("location_id", "screen_code"), "location_id")
-        .join(cat.tariff_prices.select("showing_location_id", "tariff_id", "price"), "showing_location_id")
-        .join(cat.tariffs.select("tariff_id"), "tariff_id")
-        .select(
-            "showing_location_id",
-            "tariff_id",
-            "starts_at",
-            "distributor_code",
-            "film_code",
-            report_screen_code(F.col("screen_code")).alias("screen_code"),
-            "price",
-        )
+    prog = programme(cat, period, events) if prog is None else prog
+    return prog.where(F.col("tariff_listed")).select(
+        "showing_location_id",
+        "tariff_id",
+        "starts_at",
+        "distributor_code",
+        "film_code",
+        "screen_code",
+        F.col("tariff_price").alias("price"),
     )
 
 
@@ -79,14 +71,16 @@ def ticket_movements(
     events: DataFrame | None = None,
     *,
     keep_voided_comps: bool = False,
+    prog: DataFrame | None = None,
 ) -> DataFrame:
     """One row per matched ticket and movement (SALE, COMP, REFUND), with its taxable price."""
+    prog = shared_programme(cat, period, events) if prog is None else prog
     lines = _kept(ticket_lines(cat), keep_voided_comps)
     moves = lines.select(
         "ticket_id", *SLOT, F.explode(movements(F.col("is_voided"), F.col("is_comp"))).alias("movement")
     )
-    matched = moves.join(priced_slots(cat, period, events), SLOT)
-    general = general_price(showing_offers(cat, period, events))
+    matched = moves.join(priced_slots(cat, period, events, prog), SLOT)
+    general = general_price(showing_offers(cat, period, events, prog))
     return _repriced(matched, general).select(
         "ticket_id", "movement", *SHOWING_KEY[:2], "screen_code", "starts_at", "price"
     )
@@ -98,8 +92,12 @@ def movement_counts(
     events: DataFrame | None = None,
     *,
     keep_voided_comps: bool = False,
+    prog: DataFrame | None = None,
+    offers: DataFrame | None = None,
 ) -> DataFrame:
     """Tickets and lowest ticket id per showing key, price and movement."""
+    prog = shared_programme(cat, period, events) if prog is None else prog
+    offers = showing_offers(cat, period, events, prog) if offers is None else offers
     lines = _kept(ticket_lines(cat), keep_voided_comps)
     per_slot = (
         lines.select(
@@ -108,8 +106,8 @@ def movement_counts(
         .groupBy(*SLOT, "movement")
         .agg(F.count(F.lit(1)).alias("quantity"), F.min("ticket_id").alias("first_ticket"))
     )
-    matched = per_slot.join(priced_slots(cat, period, events), SLOT)
-    general = general_price(showing_offers(cat, period, events))
+    matched = per_slot.join(priced_slots(cat, period, events, prog), SLOT)
+    general = general_price(offers)
     return (
         _repriced(matched, general)
         .groupBy(*SHOWING_KEY, "price", "movement")

@@ -22,8 +22,14 @@ CART_COLS = ("cart_id", "showing_location_id", "tariff_id", "seat", "added_at")
 
 
 def distinct_links(cat: Catalog) -> DataFrame:
-    """One link per (ticket_id, item_id), however many times it was sent."""
-    return cat.ticket_items.select("ticket_id", "item_id").distinct()
+    """One link per (ticket_id, item_id), however many times it was sent.
+
+    The links are hash-partitioned by ticket_id before duplicates are
+    dropped: that partitioning satisfies the de-duplication and is the one
+    the following join with tickets needs, so the largest link table is
+    shuffled once instead of twice.
+    """
+    return cat.ticket_items.select("ticket_id", "item_id").repartition("ticket_id").distinct()
 
 
 def ticket_items_dedup(cat: Catalog) -> DataFrame:

@@ -14,6 +14,7 @@ from marquee.functions.money import ADMISSIONS_TAX_RATE
 from marquee.operators.scope import restrict_to_events
 from marquee.period import Period
 from marquee.sources.catalog import Catalog
+from marquee.sources.sinks import checkpointed
 
 SHOWING_KEY = ["distributor_code", "film_code", "screen_code", "starts_at"]
 OFFER_KEY = SHOWING_KEY + ["price"]
@@ -40,12 +41,18 @@ def period_showings(cat: Catalog, period: Period, events: DataFrame | None = Non
     return restrict_to_events(shows, events)
 
 
-def showing_offers(cat: Catalog, period: Period, events: DataFrame | None = None) -> DataFrame:
-    """Distinct prices on sale per showing key, with default flag and tariff letter.
+def programme(cat: Catalog, period: Period, events: DataFrame | None = None) -> DataFrame:
+    """Every showing-location of the period that a return can report, with each of its tariff rows.
+
+    Inner joins to film, distributor, location and screen; tariff rows and
+    their tariffs are left joins, so a flat-price showing-location keeps one
+    row with null tariff columns. Columns: the showing key (screen code as
+    reported), showing_location_id, flat_price, the tariff row's
+    tariff_price_id, tariff_id and price, and the tariff's description,
+    default flag and whether it exists (``tariff_listed``).
 
-    Inner joins to film, distributor, location and screen; tariff rows are
-    optional. A tariff row's price wins even when null; without tariff rows
-    the showing-location's flat price applies. Non-positive prices drop out.
+    Offers, priced slots, general prices and showing numbers all derive from
+    this one frame; ``shared_programme`` computes it once per report.
     """
     shows = period_showings(cat, period, events).select("showing_id", "event_id", "starts_at")
     films = cat.films.select("event_id", "film_code", "distributor_id")
@@ -56,7 +63,7 @@ def showing_offers(cat: Catalog, period: Period, events: DataFrame | None = None
     tps = cat.tariff_prices.select(
         "showing_location_id", "tariff_id", "tariff_price_id", F.col("price").alias("tariff_price")
     )
-    tariffs = cat.tariffs.select("tariff_id", "description", "is_default")
+    tariffs = cat.tariffs.select("tariff_id", "description", "is_default", F.lit(True).alias("tariff_listed"))
     joined = (
         shows.join(films, "event_id")
         .join(dists, "distributor_id")
@@ -66,12 +73,47 @@ def showing_offers(cat: Catalog, period: Period, events: DataFrame | None = None
         .join(tps, "showing_location_id", "left")
         .join(tariffs, "tariff_id", "left")
     )
+    return joined.select(
+        "distributor_code",
+        "film_code",
+        report_screen_code(F.col("screen_code")).alias("screen_code"),
+        "starts_at",
+        "showing_location_id",
+        "flat_price",
+        "tariff_price_id",
+        "tariff_id",
+        "tariff_price",
+        "description",
+        "is_default",
+        F.coalesce("tariff_listed", F.lit(False)).alias("tariff_listed"),
+    )
+
+
+def shared_programme(cat: Catalog, period: Period, events: DataFrame | None = None) -> DataFrame:
+    """The programme computed once and stored in the session's checkpoint folder.
+
+    A report uses it in several branches (offers, slots, general prices,
+    showing numbers); without a stored copy each branch would repeat the
+    showing, showing-location and tariff-row joins.
+    """
+    return checkpointed(programme(cat, period, events))
+
+
+def showing_offers(
+    cat: Catalog, period: Period, events: DataFrame | None = None, prog: DataFrame | None = None
+) -> DataFrame:
+    """Distinct prices on sale per showing key, with default flag and tariff letter.
+
+    A tariff row's price wins even when null; without tariff rows the
+    showing-location's flat price applies. Non-positive prices drop out.
+    """
+    joined = programme(cat, period, events) if prog is None else prog
     price = F.when(F.col("tariff_price_id").isNotNull(), F.col("tariff_price")).otherwise(F.col("flat_price"))
     return (
         joined.select(
             "distributor_code",
             "film_code",
-            report_screen_code(F.col("screen_code")).alias("screen_code"),
+            "screen_code",
             "starts_at",
             price.cast("decimal(18,2)").alias("price"),
             "is_default",

@@ -39,6 +39,7 @@ from marquee.period import Period
 from marquee.plans.audits import latest_tariff_prices
 from marquee.plans.tax_return import RETURN_COLUMNS, captured_return
 from marquee.sources.catalog import Catalog
+from marquee.sources.sinks import checkpointed
 
 PAIRINGS = ("venue", "any", "screen")
 SLOTS = 5
@@ -293,7 +294,8 @@ def legacy_tax_return(
     highest ticket id of its showing, event, tariff row and kind, and '' for flat prices.
     """
     events = legacy_scoped_events(cat, event_id)
-    offers = offer_rows(cat, period, events)
+    # Offers feed both the schedule and the showing numbers: stored once.
+    offers = checkpointed(offer_rows(cat, period, events))
     paired = schedule(screen_days(cat, period, pairing), offers, pairing)
     slots = _slots(paired, cat)
     counts = (

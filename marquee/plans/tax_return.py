@@ -17,6 +17,7 @@ from marquee.functions.money import AMOUNT, base_price, total_tax, unit_tax
 from marquee.operators.ledger import movement_counts
 from marquee.operators.schedule import (
     screen_calendar,
+    shared_programme,
     showing_numbers,
     showing_offers,
 )
@@ -148,8 +149,9 @@ def tax_return(
     is booked as a sale plus a refund at its own tariff price.
     """
     events = scoped_events(cat, event_id)
-    offers = showing_offers(cat, period, events)
-    counts = movement_counts(cat, period, events, keep_voided_comps=keep_voided_comps)
+    prog = shared_programme(cat, period, events)
+    offers = showing_offers(cat, period, events, prog)
+    counts = movement_counts(cat, period, events, keep_voided_comps=keep_voided_comps, prog=prog, offers=offers)
     return assemble_return(screen_calendar(cat, period), offers, counts, showing_numbers(offers))
 
 

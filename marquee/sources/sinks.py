@@ -108,3 +108,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def source_tag(path: str) -> str:
     """Short stable name for a source folder, so state kept for one source never mixes with another's."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the session's checkpoint folder, lineage cut.
+
+    A reliable checkpoint survives the loss of the executors that computed
+    it, unlike a cache or a local checkpoint.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
