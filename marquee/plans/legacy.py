@@ -206,6 +206,108 @@ def legacy_last_ticket(moves: DataFrame) -> DataFrame:
     )
 
 
+def _movement_scope(cat: Catalog, period: Period, events: DataFrame | None) -> DataFrame:
+    """Showing-locations of the period whose tickets the legacy return can count.
+
+    One row per showing-location with a film, a venue and a screen, with its
+    showing, event and location and whether it has tariff rows. Programme-sized.
+    """
+    shows = period_showings(cat, period, events).select("showing_id", "event_id")
+    has_tariffs = cat.tariff_prices.select("showing_location_id").distinct().withColumn("has_tariffs", F.lit(True))
+    venues = cat.locations.select("location_id", "venue_id").join(cat.venues.select("venue_id"), "venue_id", "left_semi")
+    return (
+        cat.showing_locations.select("showing_location_id", "showing_id", "location_id")
+        .join(shows, "showing_id")
+        .join(cat.films.select("event_id"), "event_id", "left_semi")
+        .join(venues, "location_id", "left_semi")
+        .join(cat.screens.select("location_id"), "location_id", "left_semi")
+        .join(has_tariffs, "showing_location_id", "left")
+        .withColumn("has_tariffs", F.coalesce("has_tariffs", F.lit(False)))
+    )
+
+
+def legacy_movement_counts(cat: Catalog, period: Period, events: DataFrame | None = None) -> DataFrame:
+    """Movements per (showing-location, tariff row, tariff, kind): how many and the highest ticket id.
+
+    Equal to counting ``legacy_movements`` by those keys, but the ticket side
+    is reduced first. Lines are grouped once by (showing-location, ticket),
+    a key that spreads evenly, keeping the ticket's flags and the set of
+    tariffs it bought there; those rows are then counted per
+    (showing-location, tariff) with a partial aggregate, which also carries
+    per-showing-location counts (each ticket counted on its first tariff
+    only) for flat prices and comps. Only these slot-sized counts meet the
+    programme, so a premiere holding a large share of all lines is combined
+    map-side and never joined row by row.
+    """
+    lines = (
+        distinct_links(cat)
+        .join(cat.tickets.select("ticket_id", "is_voided", "is_active", "is_comp"), "ticket_id")
+        .join(cat.cart_items.select("item_id", "showing_location_id", "tariff_id"), "item_id")
+    )
+    per_ticket = lines.groupBy("showing_location_id", "ticket_id").agg(
+        F.first(_strict(F.col("is_comp") == F.lit(False))).alias("paid_kind"),
+        F.first(_strict(F.col("is_voided") == F.lit(True)) & _strict(F.col("is_active") == F.lit(False))).alias("refund"),
+        F.first(_strict(F.col("is_comp") == F.lit(True)) & _strict(F.col("is_active") == F.lit(True))).alias("comp"),
+        F.collect_set("tariff_id").alias("tariffs"),
+    )
+    exploded = per_ticket.select(
+        "showing_location_id", "ticket_id", "paid_kind", "refund", "comp",
+        F.posexplode_outer("tariffs").alias("pos", "tariff_id"),
+    )
+    once = F.coalesce(F.col("pos"), F.lit(0)) == F.lit(0)
+    nc, refund, comp = F.col("paid_kind"), F.col("paid_kind") & F.col("refund"), F.col("comp")
+
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    def top(cond):
+        return F.max(F.when(cond, F.col("ticket_id")))
+
+    per_tariff = exploded.groupBy("showing_location_id", "tariff_id").agg(
+        n(nc).alias("t_base"), top(nc).alias("t_base_top"),
+        n(refund).alias("t_devo"), top(refund).alias("t_devo_top"),
+        n(nc & once).alias("s_base"), top(nc).alias("s_base_top"),
+        n(refund & once).alias("s_devo"), top(refund).alias("s_devo_top"),
+        n(comp & once).alias("s_cort"), top(comp).alias("s_cort_top"),
+    )
+    per_sl = per_tariff.groupBy("showing_location_id").agg(
+        *[F.sum(c).alias(c) for c in ("s_base", "s_devo", "s_cort")],
+        *[F.max(c).alias(c) for c in ("s_base_top", "s_devo_top", "s_cort_top")],
+    )
+    scope = _movement_scope(cat, period, events)
+    listed = cat.tariff_prices.select("showing_location_id", "tariff_id", "tariff_price_id").join(
+        cat.tariffs.select("tariff_id"), "tariff_id", "left_semi"
+    )
+
+    def kinds(pairs):
+        return F.explode(
+            F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("n"), F.col(t).alias("top")) for k, c, t in pairs])
+        )
+
+    zero = F.lit(0).cast("bigint")
+    tariffed = (
+        per_tariff.where(F.col("tariff_id").isNotNull())
+        .join(scope.where(F.col("has_tariffs")), "showing_location_id")
+        .join(listed, ["showing_location_id", "tariff_id"])
+        .select(*MOVE_KEY, "tariff_price_id", "tariff_id",
+                kinds([(KIND_BASE, "t_base", "t_base_top"), (KIND_REFUND, "t_devo", "t_devo_top")]).alias("k"))
+    )
+    flat = per_sl.join(scope.where(~F.col("has_tariffs")), "showing_location_id").select(
+        *MOVE_KEY, zero.alias("tariff_price_id"), zero.alias("tariff_id"),
+        kinds([(KIND_BASE, "s_base", "s_base_top"), (KIND_REFUND, "s_devo", "s_devo_top")]).alias("k"),
+    )
+    comps = per_sl.join(scope, "showing_location_id").select(
+        *MOVE_KEY, zero.alias("tariff_price_id"), zero.alias("tariff_id"),
+        kinds([(KIND_COMP, "s_cort", "s_cort_top")]).alias("k"),
+    )
+    return (
+        tariffed.unionByName(flat)
+        .unionByName(comps)
+        .select(*MOVE_KEY, "tariff_price_id", "tariff_id", "k.kind", F.col("k.n").cast("bigint").alias("n"), "k.top")
+        .where(F.col("n") > 0)
+    )
+
+
 # --- Schedule -----------------------------------------------------------------------
 
 
@@ -299,9 +401,7 @@ def legacy_tax_return(
     paired = schedule(screen_days(cat, period, pairing), offers, pairing)
     slots = _slots(paired, cat)
     counts = (
-        legacy_movements(cat, period, events)
-        .groupBy(*MOVE_KEY, "tariff_price_id", "tariff_id", "kind")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("ticket_id").alias("top"))
+        legacy_movement_counts(cat, period, events)
         .select(
             *[F.col(c).alias(f"m_{c}") for c in MOVE_KEY],
             F.col("tariff_price_id").alias("m_tp"),

@@ -204,3 +204,17 @@ def test_admissions_by_price_sums_paid_lines(spark, grain):
         ["tariff_price_id", "tariff_id", "showing_location_id"],
     )
     assert feed.agg(F.sum("quantity")).first()[0] == priced_paid.agg(F.sum("quantity")).first()[0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_legacy_counts_equal_grouped_movements(spark, folder):
+    from marquee.plans import legacy
+
+    cat = load_catalog(spark, str(data_root() / folder))
+    period = Period.of("2024-11-01", "2024-12-31")
+    keys = [*legacy.MOVE_KEY, "tariff_price_id", "tariff_id", "kind"]
+    brute = legacy.legacy_movements(cat, period).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.max("ticket_id").alias("top")
+    )
+    fast = legacy.legacy_movement_counts(cat, period)
+    assert normalise(fast.select(*keys, "n", "top").collect()) == normalise(brute.collect())
