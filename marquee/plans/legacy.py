@@ -292,19 +292,25 @@ def legacy_movement_counts(cat: Catalog, period: Period, events: DataFrame | Non
         .select(*MOVE_KEY, "tariff_price_id", "tariff_id",
                 kinds([(KIND_BASE, "t_base", "t_base_top"), (KIND_REFUND, "t_devo", "t_devo_top")]).alias("k"))
     )
-    flat = per_sl.join(scope.where(~F.col("has_tariffs")), "showing_location_id").select(
-        *MOVE_KEY, zero.alias("tariff_price_id"), zero.alias("tariff_id"),
-        kinds([(KIND_BASE, "s_base", "s_base_top"), (KIND_REFUND, "s_devo", "s_devo_top")]).alias("k"),
-    )
-    comps = per_sl.join(scope, "showing_location_id").select(
-        *MOVE_KEY, zero.alias("tariff_price_id"), zero.alias("tariff_id"),
-        kinds([(KIND_COMP, "s_cort", "s_cort_top")]).alias("k"),
+    # Flat-price sales (only where the showing-location has no tariff rows) and
+    # comps (anywhere) come from the per-showing-location counts in one pass.
+    flat = ~F.col("has_tariffs")
+    sl_rows = per_sl.join(scope, "showing_location_id").select(
+        *MOVE_KEY,
+        zero.alias("tariff_price_id"),
+        zero.alias("tariff_id"),
+        F.explode(
+            F.array(
+                F.struct(F.lit(KIND_BASE).alias("kind"), F.when(flat, F.col("s_base")).alias("n"), F.col("s_base_top").alias("top")),
+                F.struct(F.lit(KIND_REFUND).alias("kind"), F.when(flat, F.col("s_devo")).alias("n"), F.col("s_devo_top").alias("top")),
+                F.struct(F.lit(KIND_COMP).alias("kind"), F.col("s_cort").alias("n"), F.col("s_cort_top").alias("top")),
+            )
+        ).alias("k"),
     )
     return (
-        tariffed.unionByName(flat)
-        .unionByName(comps)
+        tariffed.unionByName(sl_rows)
         .select(*MOVE_KEY, "tariff_price_id", "tariff_id", "k.kind", F.col("k.n").cast("bigint").alias("n"), "k.top")
-        .where(F.col("n") > 0)
+        .where(F.coalesce(F.col("n"), F.lit(0)) > 0)
     )
 
 
