@@ -65,6 +65,9 @@ def event_scope(cat: Catalog) -> DataFrame:
         .select("event_id", "scoped_event_id", "film_code")
     )
     unknown = codes.where(F.col("film_code").isNull() | (F.col("film_code") == ""))
+    # An event without a code covers every event, so its rows are every pair
+    # of (such event, any event): the only product in the library, over two
+    # catalogue tables, and exactly the rows the listing must show.
     everything = unknown.join(
         events.withColumnRenamed("event_id", "scoped_event_id"), how="cross"
     ).select("event_id", "scoped_event_id", "film_code")
@@ -83,6 +86,7 @@ def legacy_event_scope(cat: Catalog) -> DataFrame:
     by_number = selective.join(
         numbered, selective["code_number"] == numbered["scoped_number"]
     ).select("event_id", "scoped_event_id", "code_number")
+    # As in event_scope: an event selecting all films pairs with every event.
     everything = (
         codes.where(F.col("code_number").isNull() | (F.col("code_number") <= 0))
         .join(events.withColumnRenamed("event_id", "scoped_event_id"), how="cross")
