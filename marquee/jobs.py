@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import ledger, lines, schedule, scope
 from marquee.period import Period
-from marquee.plans import audits, box_office, legacy, monthly, reconcile, settlement, upserts
+from marquee.plans import audits, box_office, compare, legacy, monthly, reconcile, settlement, upserts
 from marquee.plans import tax_return as tr
 from marquee.sources import sinks, validation
 from marquee.streaming import tickets as ticket_streams
@@ -445,3 +445,11 @@ def tax_return_restatement(spark: SparkSession, path: str, months: list[Period]
     root = sinks.run_folder(spark, "tax_return_restatement")
     arrivals = read_with_arrival(spark, path, "tickets")
     return monthly.restatement(spark, _cat(spark, path), arrivals, months or FILED_MONTHS, root)
+
+
+# --- Rule sets side by side ----------------------------------------------------------
+
+
+def rule_set_comparison(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Per day, sold, refunded and comp tickets and tax owed under each rule set."""
+    return compare.rule_set_comparison(_cat(spark, path), period)

@@ -167,3 +167,16 @@ def test_sales_feeds(cat):
     assert shows == _canon([(T(2024, 11, 7, 20), D("5000"), 3), (T(2024, 11, 7, 22, 15), D("2500.50"), 1)])
     screens = _rows(legacy.screen_day_sales_feed(ret, cat), ["screen_code", "report_date", "sale_price", "quantity"])
     assert screens == _canon([("046725", dt.date(2024, 11, 7), D("2500.50"), 1), ("046725", dt.date(2024, 11, 7), D("5000"), 3)])
+
+
+def test_rule_set_comparison(cat):
+    from marquee.plans import compare
+
+    rows = {(r["report_date"], r["rule_set"]): r for r in compare.rule_set_comparison(cat, PERIOD).collect()}
+    cur = rows[(dt.date(2024, 11, 7), "current")]
+    assert (cur["sold"], cur["refunded"], cur["comps"], cur["total_tax"]) == (4, 1, 2, D("2772.774"))
+    pre = rows[(dt.date(2024, 11, 7), "prerelease")]
+    assert (pre["sold"], pre["refunded"], pre["comps"]) == (5, 2, 2)
+    old = rows[(dt.date(2024, 11, 7), "legacy")]
+    assert (old["sold"], old["refunded"], old["comps"], old["total_tax"]) == (4, 1, 1, D("2500.044"))
+    assert rows[(dt.date(2024, 11, 8), "current")]["sold"] == 0
