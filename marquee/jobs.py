@@ -122,23 +122,36 @@ def captured_return(spark: SparkSession, path: str, period: Period = RETURN_PERI
     return tr.captured_return(tr.tax_return(_cat(spark, path), period))
 
 
-def _captured(spark: SparkSession, path: str, period: Period) -> DataFrame:
+def _captured(spark: SparkSession, path: str, period: Period, exact_prices: bool = False) -> DataFrame:
     """The captured return, stored once in the checkpoint folder: later reports read it in several branches."""
-    return sinks.checkpointed(tr.captured_return(tr.tax_return(_cat(spark, path), period)))
+    return sinks.checkpointed(tr.captured_return(tr.tax_return(_cat(spark, path), period), exact_prices))
 
 
 def price_ranks(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
     return settlement.price_ranks(tr.captured_return(tr.tax_return(_cat(spark, path), period)))
 
 
-def daily_settlement(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
-    return settlement.daily_settlement(_captured(spark, path, period))
-
-
-def period_summary(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
-    captured = _captured(spark, path, period)
+def daily_settlement(
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, exact_prices: bool = False
+) -> DataFrame:
+    """Daily settlement in day order; ``exact_prices`` settles at unrounded prices."""
+    return settlement.sort_totals(
+        settlement.daily_settlement(_captured(spark, path, period, exact_prices)), "report_date"
+    )
+
+
+def period_summary(
+    spark: SparkSession,
+    path: str,
+    period: Period = RETURN_PERIOD,
+    exact_prices: bool = False,
+    aligned_slots: bool = False,
+) -> DataFrame:
+    """Period summary by line; ``aligned_slots`` prints price ranks 1-5 on every line."""
+    captured = _captured(spark, path, period, exact_prices)
     ranks = settlement.price_ranks(captured)
-    return settlement.period_summary(ranks, settlement.daily_settlement(captured, ranks))
+    summary = settlement.period_summary(ranks, settlement.daily_settlement(captured, ranks), aligned_slots)
+    return settlement.sort_totals(summary, "line_no")
 
 
 def return_daily_totals(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
@@ -150,7 +163,7 @@ def return_daily_totals(spark: SparkSession, path: str, period: Period = RETURN_
 
 def source_daily_totals(spark: SparkSession, path: str, period: Period = RECONCILE_PERIOD) -> DataFrame:
     """Daily totals from the sales tables, written as a table."""
-    totals = reconcile.source_daily_totals(_cat(spark, path, strict=True), period)
+    totals = settlement.sort_totals(reconcile.source_daily_totals(_cat(spark, path, strict=True), period), "report_date")
     out = f"{sinks.work_dir(spark)}/source_daily_totals/period={period.label()}"
     return sinks.write_and_read(spark, totals, out)
 
@@ -363,14 +376,14 @@ def legacy_daily_settlement(
     spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
 ) -> DataFrame:
     ranks, rates = _legacy_ranks(spark, path, period, pairing)
-    return legacy.legacy_daily_settlement(ranks, rates)
+    return settlement.sort_totals(legacy.legacy_daily_settlement(ranks, rates), "event_id", "report_date")
 
 
 def legacy_period_summary(
     spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
 ) -> DataFrame:
     ranks, _ = _legacy_ranks(spark, path, period, pairing)
-    return legacy.legacy_period_summary(ranks)
+    return settlement.sort_totals(legacy.legacy_period_summary(ranks), "event_id", "line_no")
 
 
 def admissions_by_price(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:

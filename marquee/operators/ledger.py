@@ -94,8 +94,14 @@ def movement_counts(
     keep_voided_comps: bool = False,
     prog: DataFrame | None = None,
     offers: DataFrame | None = None,
+    include_flat_price: bool = False,
 ) -> DataFrame:
-    """Tickets and lowest ticket id per showing key, price and movement."""
+    """Tickets and lowest ticket id per showing key, price and movement.
+
+    As filed, a ticket on a showing-location without tariff rows has no
+    priced slot and is not counted. ``include_flat_price`` counts such
+    tickets at the showing-location's flat price, whatever their line's tariff.
+    """
     prog = shared_programme(cat, period, events) if prog is None else prog
     offers = showing_offers(cat, period, events, prog) if offers is None else offers
     lines = _kept(ticket_lines(cat), keep_voided_comps)
@@ -107,6 +113,17 @@ def movement_counts(
         .agg(F.count(F.lit(1)).alias("quantity"), F.min("ticket_id").alias("first_ticket"))
     )
     matched = per_slot.join(priced_slots(cat, period, events, prog), SLOT)
+    if include_flat_price:
+        flat_slots = prog.where(F.col("tariff_price_id").isNull()).select(
+            "showing_location_id", *SHOWING_KEY, F.col("flat_price").alias("price")
+        )
+        per_location = per_slot.groupBy("showing_location_id", "movement").agg(
+            F.sum("quantity").alias("quantity"), F.min("first_ticket").alias("first_ticket")
+        )
+        flat = per_location.join(flat_slots, "showing_location_id").withColumn(
+            "tariff_id", F.lit(None).cast("bigint")
+        )
+        matched = matched.unionByName(flat.select(*matched.columns))
     general = general_price(offers)
     return (
         _repriced(matched, general)

@@ -100,16 +100,24 @@ def shared_programme(cat: Catalog, period: Period, events: DataFrame | None = No
 
 
 def showing_offers(
-    cat: Catalog, period: Period, events: DataFrame | None = None, prog: DataFrame | None = None
+    cat: Catalog,
+    period: Period,
+    events: DataFrame | None = None,
+    prog: DataFrame | None = None,
+    merge_equal_prices: bool = False,
 ) -> DataFrame:
     """Distinct prices on sale per showing key, with default flag and tariff letter.
 
     A tariff row's price wins even when null; without tariff rows the
     showing-location's flat price applies. Non-positive prices drop out.
+    As filed, two tariffs at one price with a different letter or default
+    flag are two offers, and the price's tickets are credited to each;
+    ``merge_equal_prices`` keeps one offer per price, with the default
+    tariff's letter (else the first letter in alphabetical order).
     """
     joined = programme(cat, period, events) if prog is None else prog
     price = F.when(F.col("tariff_price_id").isNotNull(), F.col("tariff_price")).otherwise(F.col("flat_price"))
-    return (
+    offers = (
         joined.select(
             "distributor_code",
             "film_code",
@@ -122,6 +130,14 @@ def showing_offers(
         .where(F.col("price") > 0)
         .distinct()
     )
+    if not merge_equal_prices:
+        return offers
+    default = F.coalesce(F.col("is_default"), F.lit(False))
+    preference = F.struct((~default).alias("not_default"), F.col("tariff_letter").isNull().alias("no_letter"), "tariff_letter")
+    return offers.groupBy(*SHOWING_KEY, "price").agg(
+        F.max(default).alias("is_default"),
+        F.min_by("tariff_letter", preference).alias("tariff_letter"),
+    ).select(*SHOWING_KEY, "price", "is_default", "tariff_letter")
 
 
 def general_price(offers: DataFrame) -> DataFrame:

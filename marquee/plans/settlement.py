@@ -18,6 +18,8 @@ SLOTS = 5
 # Price ranks printed in the summary's five columns on lines 1 and 2: the
 # fourth rank is skipped, so columns 4 and 5 show ranks 5 and 6.
 SUMMARY_PRICE_RANKS = (1, 2, 3, 5, 6)
+# The same columns aligned with the revenue line: ranks 1 to 5.
+ALIGNED_PRICE_RANKS = (1, 2, 3, 4, 5)
 
 
 def price_ranks(captured: DataFrame) -> DataFrame:
@@ -88,12 +90,17 @@ def with_royalties(settlement: DataFrame, author_pct, performer_pct) -> DataFram
     )
 
 
-def period_summary(ranks: DataFrame, settlement: DataFrame) -> DataFrame:
-    """Three lines by slot: price, price net of VAT, net revenue over the period."""
+def period_summary(ranks: DataFrame, settlement: DataFrame, aligned_slots: bool = False) -> DataFrame:
+    """Three lines by slot: price, price net of VAT, net revenue over the period.
+
+    As filed, the price lines skip rank 4 while the revenue line does not;
+    ``aligned_slots`` prints ranks 1 to 5 on every line instead.
+    """
+    price_ranks_shown = ALIGNED_PRICE_RANKS if aligned_slots else SUMMARY_PRICE_RANKS
     price_row = ranks.agg(
         *[
             F.coalesce(F.max(F.when(F.col("price_rank") == r, F.col("price"))), F.lit(0)).cast(AMOUNT).alias(f"p{j}")
-            for j, r in enumerate(SUMMARY_PRICE_RANKS, start=1)
+            for j, r in enumerate(price_ranks_shown, start=1)
         ]
     )
     revenue_row = settlement.agg(*[F.sum(f"revenue_{i}").alias(f"s{i}") for i in range(1, SLOTS + 1)])
@@ -119,3 +126,20 @@ def return_daily_totals(captured: DataFrame) -> DataFrame:
         )
         .where(F.col("admissions") > 0)
     )
+
+
+def sort_totals(df: DataFrame, *cols: str) -> DataFrame:
+    """Print order of a totals report: by its day or line columns, ascending."""
+    return df.orderBy(*[F.asc_nulls_first(c) for c in cols])
+
+
+def event_royalty_settlement(settlement: DataFrame, rates: DataFrame, event_id: int) -> DataFrame:
+    """The settlement of one event with its royalties applied to the day totals.
+
+    ``rates`` is a royalty_rates frame (event_id, author_pct, performer_pct).
+    The filed current settlement prints 0; this gives the amounts owed.
+    """
+    row = rates.where(F.col("event_id") == F.lit(event_id)).select("author_pct", "performer_pct").first()
+    author = row["author_pct"] if row else 0
+    performer = row["performer_pct"] if row else 0
+    return with_royalties(settlement, author, performer)

@@ -142,16 +142,29 @@ def tax_return(
     event_id: int | None = None,
     *,
     keep_voided_comps: bool = False,
+    include_flat_price: bool = False,
+    merge_equal_prices: bool = False,
 ) -> DataFrame:
     """Admissions tax return for ``period``; ``event_id`` None or unknown means all films.
 
     ``keep_voided_comps`` applies the pre-release rules, where a voided comp
     is booked as a sale plus a refund at its own tariff price.
+    ``include_flat_price`` also counts tickets sold at a flat price, and
+    ``merge_equal_prices`` credits a price shared by several tariffs once;
+    both correct the return as filed, which does neither.
     """
     events = scoped_events(cat, event_id)
     prog = shared_programme(cat, period, events)
-    offers = showing_offers(cat, period, events, prog)
-    counts = movement_counts(cat, period, events, keep_voided_comps=keep_voided_comps, prog=prog, offers=offers)
+    offers = showing_offers(cat, period, events, prog, merge_equal_prices)
+    counts = movement_counts(
+        cat,
+        period,
+        events,
+        keep_voided_comps=keep_voided_comps,
+        prog=prog,
+        offers=offers,
+        include_flat_price=include_flat_price,
+    )
     return assemble_return(screen_calendar(cat, period), offers, counts, showing_numbers(offers))
 
 
@@ -172,8 +185,14 @@ def sort_return(ret: DataFrame) -> DataFrame:
     )
 
 
-def captured_return(ret: DataFrame) -> DataFrame:
-    """The return as later reports read it: the four money columns in whole units."""
+def captured_return(ret: DataFrame, exact_prices: bool = False) -> DataFrame:
+    """The return as later reports read it: the four money columns in whole units.
+
+    Rounding first means close prices can merge (2500.50 becomes 2501). With
+    ``exact_prices`` the money columns keep their three decimals instead.
+    """
+    if exact_prices:
+        return ret.select(*RETURN_COLUMNS)
     return ret.select(
         *[
             F.round(F.col(c), 0).cast("decimal(18,0)").alias(c) if c in MONEY_COLUMNS else F.col(c)

@@ -180,3 +180,26 @@ def test_rule_set_comparison(cat):
     old = rows[(dt.date(2024, 11, 7), "legacy")]
     assert (old["sold"], old["refunded"], old["comps"], old["total_tax"]) == (4, 1, 1, D("2500.044"))
     assert rows[(dt.date(2024, 11, 8), "current")]["sold"] == 0
+
+
+def test_flat_price_switch_counts_flat_tickets(cat):
+    ret = tr.tax_return(cat, PERIOD, event_id=10, include_flat_price=True)
+    flat = [r for r in ret.collect() if r["starts_at"] == T(2024, 11, 9, 20)]
+    assert [(r["quantity"], r["first_ticket"], r["sale_price"]) for r in flat] == [(1, "108", D("4000.000"))]
+
+
+def test_merge_equal_prices_credits_a_shared_price_once(spark, cat):
+    from marquee.sources.catalog import SCHEMAS
+
+    # made-up extra tariff row: a second tariff at the General price of showing 1
+    extra = spark.createDataFrame([(5, 1, 3, D("5000"))], SCHEMAS["tariff_prices"])
+    shared = cat.__class__(**{**dict(cat.items()), "tariff_prices": cat.tariff_prices.unionByName(extra)})
+    filed = tr.tax_return(shared, PERIOD, event_id=10)
+    merged = tr.tax_return(shared, PERIOD, event_id=10, merge_equal_prices=True)
+
+    def sold_at_5000(ret):
+        return sum(r["quantity"] for r in ret.collect()
+                   if r["starts_at"] == T(2024, 11, 7, 20) and r["ticket_type"] == "NORMAL" and r["sale_price"] == D("5000"))
+
+    assert sold_at_5000(filed) == 6
+    assert sold_at_5000(merged) == 3
