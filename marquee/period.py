@@ -9,6 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time.
+
+    Built from text, so neither the Python process's zone nor the session's
+    can move it (a Python datetime literal would pass through both).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _as_date(value: dt.date | str) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
@@ -44,13 +53,11 @@ class Period:
 
     def start_ts(self) -> Column:
         """First instant of the period as a wall-clock timestamp."""
-        return F.lit(dt.datetime.combine(self.start, dt.time())).cast("timestamp_ntz")
+        return wall_clock(dt.datetime.combine(self.start, dt.time()))
 
     def end_ts_exclusive(self) -> Column:
         """First instant after the period."""
-        return F.lit(
-            dt.datetime.combine(self.end + dt.timedelta(days=1), dt.time())
-        ).cast("timestamp_ntz")
+        return wall_clock(dt.datetime.combine(self.end + dt.timedelta(days=1), dt.time()))
 
     def contains_instant(self, ts: Column) -> Column:
         """True when a wall-clock timestamp falls on a day of the period.

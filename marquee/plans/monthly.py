@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.period import Period
+from marquee.period import Period, wall_clock
 from marquee.plans import legacy, reconcile, settlement
 from marquee.plans import tax_return as tr
 from marquee.sources import sinks
@@ -95,7 +95,7 @@ def tables_as_filed(cat: Catalog, tickets_arrival: DataFrame, at: dt.datetime) -
     offices arrive after it and are not yet there. A void recorded after
     ``at`` is undone: the ticket was still valid and active then.
     """
-    cut = F.lit(at).cast("timestamp_ntz")
+    cut = wall_clock(at)
     # One value: the arrival position at ``at``, read on the driver as a report
     # parameter and applied to the scan as a literal.
     first_after = tickets_arrival.where(F.col("sold_at") > cut).agg(F.min("arrival")).first()[0]

@@ -240,7 +240,7 @@ def read_with_arrival(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     raw = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
     arrival = F.struct(
-        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.unix_micros(F.col("_metadata.file_modification_time")).alias("file_time"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.row_index").alias("row_index"),
     )
