@@ -114,6 +114,15 @@ def tax_return(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, e
     return sinks.write_and_read(spark, tr.sort_return(ret), out)
 
 
+def venue_tax_returns(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Each cinema's own return (its screens, its showings numbered among themselves), filed
+    as one table partitioned by venue so every cinema reads its own; returns the filed rows."""
+    cat = _cat(spark, path, strict=True)
+    ret = tr.sort_return(tr.tax_return(cat, period, by_venue=True))
+    out = f"{sinks.work_dir(spark)}/venue_tax_returns/period={period.label()}"
+    return sinks.write_and_read(spark, ret, out, partition_by=["venue_id"])
+
+
 def tax_return_prerelease(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
     return tr.tax_return(_cat(spark, path), period, keep_voided_comps=True)
 

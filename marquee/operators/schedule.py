@@ -20,20 +20,29 @@ SHOWING_KEY = ["distributor_code", "film_code", "screen_code", "starts_at"]
 OFFER_KEY = SHOWING_KEY + ["price"]
 
 
-def screen_calendar(cat: Catalog, period: Period) -> DataFrame:
+def screen_calendar(cat: Catalog, period: Period, by_venue: bool = False) -> DataFrame:
     """Every day of the period for every reported screen code, with its fiscal period.
 
     The days are generated per code with ``explode(sequence(...))``, so the
-    calendar needs no join and grows only with the number of codes.
+    calendar needs no join and grows only with the number of codes. With
+    ``by_venue`` each code also carries the cinema of its locations.
     """
-    codes = cat.screens.select(report_screen_code(F.col("screen_code")).alias("screen_code")).distinct()
+    codes = cat.screens.select("location_id", report_screen_code(F.col("screen_code")).alias("screen_code"))
+    if by_venue:
+        codes = codes.join(cat.locations.select("location_id", "venue_id"), "location_id", "left")
+        codes = codes.select("venue_id", "screen_code").distinct()
+    else:
+        codes = codes.select("screen_code").distinct()
     if period.is_empty:
         codes = codes.where(F.lit(False))
     days = codes.select(
-        "screen_code",
+        *codes.columns,
         F.explode(F.sequence(F.lit(period.start), F.lit(period.end))).alias("report_date"),
     )
-    return days.select(fiscal_period(F.col("report_date")).alias("fiscal_period"), "screen_code", "report_date")
+    venue = ["venue_id"] if by_venue else []
+    return days.select(
+        *venue, fiscal_period(F.col("report_date")).alias("fiscal_period"), "screen_code", "report_date"
+    )
 
 
 def period_showings(cat: Catalog, period: Period, events: DataFrame | None = None) -> DataFrame:
@@ -58,7 +67,7 @@ def programme(cat: Catalog, period: Period, events: DataFrame | None = None) ->
     films = cat.films.select("event_id", "film_code", "distributor_id")
     dists = cat.distributors.select("distributor_id", "distributor_code")
     sls = cat.showing_locations.select("showing_location_id", "showing_id", "location_id", "flat_price")
-    locs = cat.locations.select("location_id")
+    locs = cat.locations.select("location_id", "venue_id")
     screens = cat.screens.select("location_id", "screen_code")
     tps = cat.tariff_prices.select(
         "showing_location_id", "tariff_id", "tariff_price_id", F.col("price").alias("tariff_price")
@@ -86,6 +95,7 @@ def programme(cat: Catalog, period: Period, events: DataFrame | None = None) ->
         "description",
         "is_default",
         F.coalesce("tariff_listed", F.lit(False)).alias("tariff_listed"),
+        "venue_id",
     )
 
 
@@ -105,6 +115,7 @@ def showing_offers(
     events: DataFrame | None = None,
     prog: DataFrame | None = None,
     merge_equal_prices: bool = False,
+    by_venue: bool = False,
 ) -> DataFrame:
     """Distinct prices on sale per showing key, with default flag and tariff letter.
 
@@ -114,11 +125,14 @@ def showing_offers(
     flag are two offers, and the price's tickets are credited to each;
     ``merge_equal_prices`` keeps one offer per price, with the default
     tariff's letter (else the first letter in alphabetical order).
+    ``by_venue`` adds the cinema of the offer's location as a first column.
     """
     joined = programme(cat, period, events) if prog is None else prog
     price = F.when(F.col("tariff_price_id").isNotNull(), F.col("tariff_price")).otherwise(F.col("flat_price"))
+    venue = ["venue_id"] if by_venue else []
     offers = (
         joined.select(
+            *venue,
             "distributor_code",
             "film_code",
             "screen_code",
@@ -134,10 +148,10 @@ def showing_offers(
         return offers
     default = F.coalesce(F.col("is_default"), F.lit(False))
     preference = F.struct((~default).alias("not_default"), F.col("tariff_letter").isNull().alias("no_letter"), "tariff_letter")
-    return offers.groupBy(*SHOWING_KEY, "price").agg(
+    return offers.groupBy(*venue, *SHOWING_KEY, "price").agg(
         F.max(default).alias("is_default"),
         F.min_by("tariff_letter", preference).alias("tariff_letter"),
-    ).select(*SHOWING_KEY, "price", "is_default", "tariff_letter")
+    ).select(*venue, *SHOWING_KEY, "price", "is_default", "tariff_letter")
 
 
 def general_price(offers: DataFrame) -> DataFrame:
@@ -154,16 +168,19 @@ def general_price(offers: DataFrame) -> DataFrame:
     )
 
 
-def showing_numbers(offers: DataFrame) -> DataFrame:
+def showing_numbers(offers: DataFrame, by_venue: bool = False) -> DataFrame:
     """Ordinal of each distinct start time within its calendar day, across all screens.
 
     The window is partitioned by date over distinct start times, so a
     partition holds one day's distinct starts, not its tickets or offers.
+    With ``by_venue`` starts are numbered within each cinema, as a cinema
+    filing its own return numbers them.
     """
-    starts = offers.select("starts_at").distinct().withColumn("report_date", F.to_date("starts_at"))
-    w = Window.partitionBy("report_date").orderBy("starts_at")
+    venue = ["venue_id"] if by_venue else []
+    starts = offers.select(*venue, "starts_at").distinct().withColumn("report_date", F.to_date("starts_at"))
+    w = Window.partitionBy(*venue, "report_date").orderBy("starts_at")
     return starts.select(
-        "starts_at", "report_date", F.dense_rank().over(w).cast("int").alias("showing_number")
+        *venue, "starts_at", "report_date", F.dense_rank().over(w).cast("int").alias("showing_number")
     )
 
 

@@ -349,7 +349,7 @@ def schedule(days: DataFrame, offers: DataFrame, pairing: str) -> DataFrame:
         cond = cond & (F.col("d.venue_id") == F.col("o.venue_id"))
     elif pairing == "screen":
         cond = cond & (F.col("d.screen_code") == F.col("o.offer_screen_code"))
-    offer_cols = [F.col(f"o.{c}") for c in offers.columns if c not in ("venue_id",)]
+    offer_cols = [F.col(f"o.{c}") for c in offers.columns]
     return d.join(o, cond, "left").select("d.fiscal_period", "d.screen_code", "d.report_date", *offer_cols)
 
 
@@ -444,6 +444,7 @@ def legacy_tax_return(
         "m_tariff",
         "is_flat",
         "description",
+        "venue_id",
     ]
     lines = matched.groupBy(*line_key).agg(
         F.sum("n").alias("quantity"), F.max("top").alias("top")
@@ -451,8 +452,12 @@ def legacy_tax_return(
     top_of_group = F.max("top").over(
         Window.partitionBy("showing_id", "event_id", "tariff_price_id", "tariff_id", "kind")
     )
-    numbers = showing_numbers(offers).select("starts_at", "showing_number")
-    lines = lines.withColumn("group_top", top_of_group).join(numbers, "starts_at", "left")
+    # Showings are numbered among those the paired screen-days can see: per
+    # cinema when pairing by venue, across the data set otherwise.
+    per_venue = pairing == "venue"
+    number_key = (["venue_id"] if per_venue else []) + ["starts_at"]
+    numbers = showing_numbers(offers, by_venue=per_venue).select(*number_key, "showing_number")
+    lines = lines.withColumn("group_top", top_of_group).join(numbers, number_key, "left")
 
     p = F.col("price")
     q = F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")

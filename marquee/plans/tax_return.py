@@ -55,17 +55,22 @@ MONEY_COLUMNS = ["base_price", "unit_tax", "total_tax", "sale_price"]
 
 
 def assemble_return(
-    calendar: DataFrame, offers: DataFrame, counts: DataFrame, numbers: DataFrame
+    calendar: DataFrame, offers: DataFrame, counts: DataFrame, numbers: DataFrame, by_venue: bool = False
 ) -> DataFrame:
-    """Join the calendar, offers and counts and format the 23 return columns."""
+    """Join the calendar, offers and counts and format the 23 return columns.
+
+    With ``by_venue`` the calendar, offers and showing numbers carry the
+    cinema, a screen-day meets only its own cinema's offers, and the result
+    starts with a venue_id column.
+    """
     offer_rows = offers.withColumn("offer_date", F.to_date("starts_at"))
     cal = calendar.alias("c")
-    with_offers = cal.join(
-        offer_rows.alias("o"),
-        (F.col("c.screen_code") == F.col("o.screen_code"))
-        & (F.col("c.report_date") == F.col("o.offer_date")),
-        "left",
-    ).select(
+    cond = (F.col("c.screen_code") == F.col("o.screen_code")) & (F.col("c.report_date") == F.col("o.offer_date"))
+    if by_venue:
+        cond = cond & (F.col("c.venue_id") == F.col("o.venue_id"))
+    venue = [F.col("c.venue_id").alias("venue_id")] if by_venue else []
+    with_offers = cal.join(offer_rows.alias("o"), cond, "left").select(
+        *venue,
         "c.fiscal_period",
         "c.screen_code",
         "c.report_date",
@@ -94,7 +99,11 @@ def assemble_return(
         & (F.col("starts_at") == F.col("k_start"))
         & (F.col("price") == F.col("k_price")),
         "left",
-    ).join(numbers.select("starts_at", "showing_number"), "starts_at", "left")
+    ).join(
+        numbers.select(*(["venue_id"] if by_venue else []), "starts_at", "showing_number"),
+        (["venue_id"] if by_venue else []) + ["starts_at"],
+        "left",
+    )
 
     dark = F.col("price").isNull()
     is_comp = F.col("movement") == F.lit(COMP)
@@ -107,6 +116,7 @@ def assemble_return(
     ).otherwise(F.col("tariff_letter"))
     zero_id = F.lit(0).cast("bigint")
     return rows.select(
+        *(["venue_id"] if by_venue else []),
         F.col("fiscal_period").cast("int").alias("fiscal_period"),
         "screen_code",
         "report_date",
@@ -144,6 +154,7 @@ def tax_return(
     keep_voided_comps: bool = False,
     include_flat_price: bool = False,
     merge_equal_prices: bool = False,
+    by_venue: bool = False,
 ) -> DataFrame:
     """Admissions tax return for ``period``; ``event_id`` None or unknown means all films.
 
@@ -151,11 +162,13 @@ def tax_return(
     is booked as a sale plus a refund at its own tariff price.
     ``include_flat_price`` also counts tickets sold at a flat price, and
     ``merge_equal_prices`` credits a price shared by several tariffs once;
-    both correct the return as filed, which does neither.
+    both correct the return as filed, which does neither. ``by_venue``
+    gives each cinema's own return (its screens, its showings numbered among
+    themselves), marked by a leading venue_id column.
     """
     events = scoped_events(cat, event_id)
     prog = shared_programme(cat, period, events)
-    offers = showing_offers(cat, period, events, prog, merge_equal_prices)
+    offers = showing_offers(cat, period, events, prog, merge_equal_prices, by_venue)
     counts = movement_counts(
         cat,
         period,
@@ -165,7 +178,9 @@ def tax_return(
         offers=offers,
         include_flat_price=include_flat_price,
     )
-    return assemble_return(screen_calendar(cat, period), offers, counts, showing_numbers(offers))
+    return assemble_return(
+        screen_calendar(cat, period, by_venue), offers, counts, showing_numbers(offers, by_venue), by_venue
+    )
 
 
 def sort_return(ret: DataFrame) -> DataFrame:

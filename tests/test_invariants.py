@@ -62,3 +62,17 @@ def test_plans_hold_no_python_functions(spark):
     plan = tr.tax_return(cat, PERIOD)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_cinema_returns_split_the_chain_return(spark):
+    cat = load_catalog(spark, SAMPLE)
+    whole = tr.tax_return(cat, PERIOD)
+    per_venue = tr.tax_return(cat, PERIOD, by_venue=True)
+    cols = [c for c in whole.columns if c != "showing_number"]
+    assert normalise(per_venue.select(*cols).collect()) == normalise(whole.select(*cols).collect())
+    numbered = per_venue.join(
+        whole.select("screen_code", "starts_at", F.col("showing_number").alias("chain_number")).distinct(),
+        ["screen_code", "starts_at"],
+    )
+    assert numbered.where(F.col("showing_number") > F.col("chain_number")).count() == 0
+    assert per_venue.where(F.col("venue_id").isNull()).count() == 0
