@@ -110,7 +110,7 @@ def tax_return(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, e
     """Build the return and file it as a table for the period; returns the filed rows."""
     cat = _cat(spark, path, strict=True)
     ret = tr.tax_return(cat, period, event_id)
-    out = f"{sinks.work_dir(spark)}/tax_return/period={period.label()}"
+    out = f"{sinks.work_dir(spark)}/tax_return/source={sinks.source_tag(path)}/period={period.label()}"
     return sinks.write_and_read(spark, tr.sort_return(ret), out)
 
 
@@ -119,7 +119,7 @@ def venue_tax_returns(spark: SparkSession, path: str, period: Period = RETURN_PE
     as one table partitioned by venue so every cinema reads its own; returns the filed rows."""
     cat = _cat(spark, path, strict=True)
     ret = tr.sort_return(tr.tax_return(cat, period, by_venue=True))
-    out = f"{sinks.work_dir(spark)}/venue_tax_returns/period={period.label()}"
+    out = f"{sinks.work_dir(spark)}/venue_tax_returns/source={sinks.source_tag(path)}/period={period.label()}"
     return sinks.write_and_read(spark, ret, out, partition_by=["venue_id"])
 
 
@@ -173,14 +173,14 @@ def return_daily_totals(spark: SparkSession, path: str, period: Period = RETURN_
 def source_daily_totals(spark: SparkSession, path: str, period: Period = RECONCILE_PERIOD) -> DataFrame:
     """Daily totals from the sales tables, written as a table."""
     totals = settlement.sort_totals(reconcile.source_daily_totals(_cat(spark, path, strict=True), period), "report_date")
-    out = f"{sinks.work_dir(spark)}/source_daily_totals/period={period.label()}"
+    out = f"{sinks.work_dir(spark)}/source_daily_totals/source={sinks.source_tag(path)}/period={period.label()}"
     return sinks.write_and_read(spark, totals, out)
 
 
 def venue_daily_totals(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
     """Per-cinema daily totals, written partitioned by venue so each site reads its own."""
     totals = reconcile.venue_daily_totals(_cat(spark, path), period)
-    out = f"{sinks.work_dir(spark)}/venue_daily_totals/period={period.label()}"
+    out = f"{sinks.work_dir(spark)}/venue_daily_totals/source={sinks.source_tag(path)}/period={period.label()}"
     return sinks.write_and_read(spark, totals, out, partition_by=["venue_id"])
 
 

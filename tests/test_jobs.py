@@ -179,9 +179,10 @@ def test_jobs_write_their_tables(spark):
     dedup = jobs.ticket_items_dedup(spark, SAMPLE)
     assert dedup.agg(F.sum("copies")).first()[0] == load_catalog(spark, SAMPLE).ticket_items.count()
     jobs.venue_daily_totals(spark, SAMPLE)
-    folders = os.listdir(f"{work}/venue_daily_totals")
+    source_dir = f"{work}/venue_daily_totals/source={sinks.source_tag(SAMPLE)}"
+    folders = os.listdir(source_dir)
     assert any(name.startswith("period=") for name in folders)
-    period_dir = f"{work}/venue_daily_totals/{folders[0]}"
+    period_dir = f"{source_dir}/{folders[0]}"
     assert any(name.startswith("venue_id=") for name in os.listdir(period_dir))
 
 
