@@ -36,34 +36,42 @@ def _cat(spark: SparkSession, path: str, strict: bool = False):
 
 
 def screen_calendar(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Every day of the period for every reported screen code, so dark days still get a return row."""
     return schedule.screen_calendar(_cat(spark, path), period)
 
 
 def showing_offers(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Every price on sale at each showing of the period, sold or not, with default flag and letter."""
     return schedule.showing_offers(_cat(spark, path), period)
 
 
 def general_price(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Each showing's general price (default tariff's, else the highest), at which comps are taxed."""
     return schedule.general_price(schedule.showing_offers(_cat(spark, path), period))
 
 
 def showing_numbers(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Ordinal of each distinct start time within its day, as printed on the return."""
     return schedule.showing_numbers(schedule.showing_offers(_cat(spark, path), period))
 
 
 def offer_tax_amounts(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Base price, unit tax and the tax of a hundred tickets for each offered price."""
     return schedule.offer_tax_amounts(schedule.showing_offers(_cat(spark, path), period))
 
 
 def tariff_letters(spark: SparkSession, path: str) -> DataFrame:
+    """The letter each tariff prints on the return."""
     return schedule.tariff_letters(_cat(spark, path))
 
 
 def screen_code_aliases(spark: SparkSession, path: str) -> DataFrame:
+    """Reported screen codes with the locations, stored codes and venues that merge into each."""
     return schedule.screen_code_aliases(_cat(spark, path))
 
 
 def screen_day_schedule(spark: SparkSession, path: str) -> DataFrame:
+    """Showings, events and first and last start per reported screen and day."""
     return schedule.screen_day_schedule(_cat(spark, path))
 
 
@@ -71,22 +79,27 @@ def screen_day_schedule(spark: SparkSession, path: str) -> DataFrame:
 
 
 def event_scope(spark: SparkSession, path: str) -> DataFrame:
+    """For each film event, the events its return covers."""
     return scope.event_scope(_cat(spark, path))
 
 
 def legacy_event_scope(spark: SparkSession, path: str) -> DataFrame:
+    """For each film event, the events a legacy report covers (codes compared as numbers)."""
     return scope.legacy_event_scope(_cat(spark, path))
 
 
 def film_code_events(spark: SparkSession, path: str) -> DataFrame:
+    """The one event that represents each film code, and how many share it."""
     return scope.film_code_events(_cat(spark, path))
 
 
 def royalty_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Author and performer royalty percentages per film event, 0 when missing."""
     return scope.royalty_rates(_cat(spark, path))
 
 
 def feed_film_details(spark: SparkSession, path: str) -> DataFrame:
+    """Film code, title and format per event, as the sales feeds print them."""
     return scope.feed_film_details(_cat(spark, path))
 
 
@@ -94,14 +107,17 @@ def feed_film_details(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ticket_movements(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """The return's ticket ledger: each counted ticket as sale or comp, plus a refund when voided."""
     return ledger.ticket_movements(_cat(spark, path), period)
 
 
 def movement_counts(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Tickets and lowest ticket number per showing, price and movement, as the return sums them."""
     return ledger.movement_counts(_cat(spark, path), period)
 
 
 def unsold_offers(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Offers that sold nothing, which the return still reports with quantity 0."""
     cat = _cat(spark, path)
     return ledger.unsold_offers(schedule.showing_offers(cat, period), ledger.movement_counts(cat, period))
 
@@ -124,10 +140,12 @@ def venue_tax_returns(spark: SparkSession, path: str, period: Period = RETURN_PE
 
 
 def tax_return_prerelease(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """The return under pre-release rules: a voided comp is a sale plus a refund."""
     return tr.tax_return(_cat(spark, path), period, keep_voided_comps=True)
 
 
 def captured_return(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """The return as later reports read it, money in whole units."""
     return tr.captured_return(tr.tax_return(_cat(spark, path), period))
 
 
@@ -137,6 +155,7 @@ def _captured(spark: SparkSession, path: str, period: Period, exact_prices: bool
 
 
 def price_ranks(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """The period's distinct prices from the captured return, highest first: the settlement's slots."""
     return settlement.price_ranks(tr.captured_return(tr.tax_return(_cat(spark, path), period)))
 
 
@@ -164,6 +183,7 @@ def period_summary(
 
 
 def return_daily_totals(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Daily admissions and revenue read back from the captured return."""
     return settlement.return_daily_totals(tr.captured_return(tr.tax_return(_cat(spark, path), period)))
 
 
@@ -185,6 +205,7 @@ def venue_daily_totals(spark: SparkSession, path: str, period: Period = RETURN_P
 
 
 def daily_reconciliation(spark: SparkSession, path: str, period: Period = RECONCILE_PERIOD) -> DataFrame:
+    """Sales tables beside the captured return per day, with differences."""
     cat = _cat(spark, path)
     source = reconcile.source_daily_totals(cat, period)
     from_return = settlement.return_daily_totals(tr.captured_return(tr.tax_return(cat, period)))
@@ -192,6 +213,7 @@ def daily_reconciliation(spark: SparkSession, path: str, period: Period = RECONC
 
 
 def ticket_audit(spark: SparkSession, path: str, day: Period = AUDIT_DAY, film_code: str | None = None) -> DataFrame:
+    """Ticket-level listing of one film code on one showing day (default: the first film, 2024-12-14)."""
     cat = _cat(spark, path)
     code = reconcile.audit_film_code(cat) if film_code is None else film_code
     return reconcile.ticket_audit(cat, code, day)
@@ -218,58 +240,72 @@ def current_tariff_prices(spark: SparkSession, path: str) -> DataFrame:
 
 
 def venue_daily_box_office(spark: SparkSession, path: str) -> DataFrame:
+    """Admitted, paid, comps and gross at list price per cinema and showing day."""
     return box_office.venue_daily_box_office(_cat(spark, path))
 
 
 def film_weekly_gross(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly paid admissions, gross and showings per film code."""
     return box_office.film_weekly_gross(_cat(spark, path))
 
 
 def distributor_monthly_gross(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly paid admissions and gross per distributor."""
     return box_office.distributor_monthly_gross(_cat(spark, path))
 
 
 def top_films_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """The five films with most paid admissions on each showing day."""
     return box_office.top_films_by_day(_cat(spark, path))
 
 
 def film_comp_share(spark: SparkSession, path: str) -> DataFrame:
+    """Share of comps among admitted tickets per film code."""
     return box_office.film_comp_share(_cat(spark, path))
 
 
 def film_day_royalties(spark: SparkSession, path: str) -> DataFrame:
+    """Author and performer royalties per film event and showing day from paid gross."""
     return box_office.film_day_royalties(_cat(spark, path))
 
 
 def screen_monthly_tax(spark: SparkSession, path: str) -> DataFrame:
+    """Admissions tax owed per reported screen and month, ticket by ticket."""
     return box_office.screen_monthly_tax(_cat(spark, path))
 
 
 def film_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Run summary per film code: days, showings, screens, venues, paid admissions and gross."""
     return box_office.film_runs(_cat(spark, path))
 
 
 def venue_tariff_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each tariff letter in paid admissions per cinema."""
     return box_office.venue_tariff_mix(_cat(spark, path))
 
 
 def slot_attendance(spark: SparkSession, path: str) -> DataFrame:
+    """Average paid admissions per showing by weekday and start hour."""
     return box_office.slot_attendance(_cat(spark, path))
 
 
 def late_voids(spark: SparkSession, path: str) -> DataFrame:
+    """Voids recorded after their showing began, per showing day."""
     return box_office.late_voids(_cat(spark, path))
 
 
 def presale_curve(spark: SparkSession, path: str) -> DataFrame:
+    """Ticket lines by whole days between sale and showing start."""
     return box_office.presale_curve(_cat(spark, path))
 
 
 def film_lead_time_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate median and 90th percentile purchase lead time per film code."""
     return box_office.film_lead_time_quantiles(_cat(spark, path))
 
 
 def film_distinct_carts(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct shopping carts that bought each film."""
     return box_office.film_distinct_carts(_cat(spark, path))
 
 
@@ -277,42 +313,52 @@ def film_distinct_carts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cart_abandonment(spark: SparkSession, path: str) -> DataFrame:
+    """Cart lines added, lines paid and share abandoned per showing-location."""
     return audits.cart_abandonment(_cat(spark, path))
 
 
 def cart_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """One summary per shopping cart: size, span, showing-locations touched and lines paid."""
     return audits.cart_sessions(_cat(spark, path))
 
 
 def terminal_void_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Voids and comps per normalised selling terminal."""
     return audits.terminal_void_rates(_cat(spark, path))
 
 
 def ticket_classes(spark: SparkSession, path: str) -> DataFrame:
+    """How the current and the legacy rules classify every ticket, null flags included."""
     return audits.ticket_classes(_cat(spark, path))
 
 
 def flat_price_tickets(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Non-comp tickets sold at a flat price, which the current return leaves out."""
     return audits.flat_price_tickets(_cat(spark, path), period)
 
 
 def double_sold_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Seats held by two or more valid tickets at one showing-location."""
     return audits.double_sold_seats(_cat(spark, path))
 
 
 def film_code_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    """Film codes shared by several events, with their distinct titles and distributors."""
     return audits.film_code_conflicts(_cat(spark, path))
 
 
 def default_tariff_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    """Showing-locations with no default tariff or several, making the general price ambiguous."""
     return audits.default_tariff_conflicts(_cat(spark, path))
 
 
 def shared_price_tariffs(spark: SparkSession, path: str) -> DataFrame:
+    """Prices offered under two or more tariffs at one showing-location."""
     return audits.shared_price_tariffs(_cat(spark, path))
 
 
 def unpriced_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Ticket lines per showing day and price class: priced, or why the return cannot price them."""
     return audits.unpriced_tickets(_cat(spark, path))
 
 
@@ -323,18 +369,22 @@ def orphan_tickets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unreportable_showings(spark: SparkSession, path: str) -> DataFrame:
+    """Showing-locations no return can report, with the reason and their tickets."""
     return audits.unreportable_showings(_cat(spark, path))
 
 
 def tickets_outside_window(spark: SparkSession, path: str) -> DataFrame:
+    """Tickets sold after their showing began or more than sixty days before it."""
     return audits.tickets_outside_window(_cat(spark, path))
 
 
 def tariff_monthly_prices(spark: SparkSession, path: str) -> DataFrame:
+    """Price range of each tariff per month of showing."""
     return audits.tariff_monthly_prices(_cat(spark, path))
 
 
 def latest_tariff_prices(spark: SparkSession, path: str, date_from: dt.date = RETURN_PERIOD.start) -> DataFrame:
+    """Per event and tariff, the most recently entered price among its showings from a date on."""
     return audits.latest_tariff_prices(_cat(spark, path), date_from)
 
 
@@ -342,14 +392,17 @@ def latest_tariff_prices(spark: SparkSession, path: str, date_from: dt.date = RE
 
 
 def legacy_showing_offers(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """The legacy offer list: every showing-location and tariff row with real ids."""
     return legacy.legacy_showing_offers(_cat(spark, path), period)
 
 
 def legacy_movements(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """The legacy ledger: the distinct paid, refunded, comp and flat-price ticket rows."""
     return legacy.legacy_movements(_cat(spark, path), period)
 
 
 def legacy_last_ticket(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """The legacy 'first ticket': highest ticket id per showing, event, tariff row, tariff and kind."""
     return legacy.legacy_last_ticket(legacy.legacy_movements(_cat(spark, path), period))
 
 
@@ -361,6 +414,7 @@ def legacy_schedule(spark: SparkSession, path: str, period: Period = RETURN_PERI
 def legacy_tax_return(
     spark: SparkSession, path: str, period: Period = RETURN_PERIOD, event_id: int | None = None, pairing: str = "venue"
 ) -> DataFrame:
+    """The legacy tax return in filing order (pairing within each cinema by default)."""
     cat = _cat(spark, path)
     return legacy.sort_legacy_return(legacy.legacy_tax_return(cat, period, event_id, pairing=pairing))
 
@@ -372,11 +426,13 @@ def _legacy_ranks(spark: SparkSession, path: str, period: Period, pairing: str):
 
 
 def net_by_tariff(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+    """Quantity and revenue net of refunds per event and tariff, by day and over the period."""
     cat = _cat(spark, path)
     return legacy.net_by_tariff(legacy.captured_legacy_return(legacy.legacy_tax_return(cat, period, pairing=pairing)))
 
 
 def legacy_tariff_ranks(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+    """Tariffs ranked by latest price per event and day, and per event over the period."""
     ranks, _ = _legacy_ranks(spark, path, period, pairing)
     return ranks
 
@@ -384,6 +440,7 @@ def legacy_tariff_ranks(spark: SparkSession, path: str, period: Period = RETURN_
 def legacy_daily_settlement(
     spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
 ) -> DataFrame:
+    """Legacy daily settlement per film event: five tariff slots, totals and royalties."""
     ranks, rates = _legacy_ranks(spark, path, period, pairing)
     return settlement.sort_totals(legacy.legacy_daily_settlement(ranks, rates), "event_id", "report_date")
 
@@ -391,17 +448,20 @@ def legacy_daily_settlement(
 def legacy_period_summary(
     spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
 ) -> DataFrame:
+    """Legacy period summary per film event: three lines by tariff rank 1-5."""
     ranks, _ = _legacy_ranks(spark, path, period, pairing)
     return settlement.sort_totals(legacy.legacy_period_summary(ranks), "event_id", "line_no")
 
 
 def admissions_by_price(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+    """Paid admissions per (start time or screen), day, film, event and list price: the feeds' core."""
     cat = _cat(spark, path)
     ret = legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing))
     return legacy.admissions_by_price_both(ret, cat)
 
 
 def showing_sales_feed(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+    """Sales feed per showing time, film, event and list price, with title and format."""
     cat = _cat(spark, path)
     return legacy.showing_sales_feed(legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing)), cat)
 
@@ -409,6 +469,7 @@ def showing_sales_feed(spark: SparkSession, path: str, period: Period = RETURN_P
 def screen_day_sales_feed(
     spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
 ) -> DataFrame:
+    """Sales feed per screen code and day, with title and format."""
     cat = _cat(spark, path)
     return legacy.screen_day_sales_feed(legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing)), cat)
 
