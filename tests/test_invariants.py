@@ -76,3 +76,31 @@ def test_cinema_returns_split_the_chain_return(spark):
     )
     assert numbered.where(F.col("showing_number") > F.col("chain_number")).count() == 0
     assert per_venue.where(F.col("venue_id").isNull()).count() == 0
+
+
+def test_declared_schema_mismatch_fails_at_load(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from marquee.sources.catalog import SchemaMismatch, TABLES, read_table
+
+    root = tempfile.mkdtemp(prefix="marquee-bad-schema-")
+    for name in TABLES:
+        if name != "tickets":
+            os.symlink(f"{SAMPLE}/{name}.parquet", f"{root}/{name}.parquet")
+    # made-up tickets whose id is stored as text, as a wrongly typed export would hold it
+    spark.createDataFrame([("1", True)], "ticket_id string, is_voided boolean").write.parquet(f"{root}/tickets.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, root, "tickets", strict=True)
+
+
+def test_period_filter_reaches_the_showings_scan(spark):
+    from marquee.operators.schedule import programme
+
+    cat = load_catalog(spark, SAMPLE)
+    df = programme(cat, PERIOD)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(starts_at,2024-11-01T00:00)" in plan
+    assert "LessThan(starts_at,2025-01-01T00:00)" in plan
