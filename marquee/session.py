@@ -3,8 +3,9 @@
 The settings matter at scale: adaptive execution re-plans joins from real
 shuffle sizes (a side is broadcast only once its measured size is under the
 threshold), splits skewed join partitions, and coalesces small shuffle
-partitions. The session time zone is pinned so wall-clock showing times and
-their dates never move.
+partitions; runtime bloom filters let a selective programme side prune the
+ticket-sized side of a join before it is shuffled. The session time zone is
+pinned, though every wall-clock value is a ``timestamp_ntz`` that no zone moves.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ REPORT_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Reports store shared intermediate tables as reliable checkpoints; remove
+    # their files once the frames that use them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
