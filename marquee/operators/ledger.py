@@ -75,7 +75,7 @@ def ticket_movements(
 ) -> DataFrame:
     """One row per matched ticket and movement (SALE, COMP, REFUND), with its taxable price."""
     prog = shared_programme(cat, period, events) if prog is None else prog
-    lines = _kept(ticket_lines(cat), keep_voided_comps)
+    lines = _kept(ticket_lines(cat, scope=prog), keep_voided_comps)
     moves = lines.select(
         "ticket_id", *SLOT, F.explode(movements(F.col("is_voided"), F.col("is_comp"))).alias("movement")
     )
@@ -104,7 +104,7 @@ def movement_counts(
     """
     prog = shared_programme(cat, period, events) if prog is None else prog
     offers = showing_offers(cat, period, events, prog) if offers is None else offers
-    lines = _kept(ticket_lines(cat), keep_voided_comps)
+    lines = _kept(ticket_lines(cat, scope=prog), keep_voided_comps)
     per_slot = (
         lines.select(
             "ticket_id", *SLOT, F.explode(movements(F.col("is_voided"), F.col("is_comp"))).alias("movement")
@@ -141,8 +141,8 @@ def unsold_offers(offers: DataFrame, counts: DataFrame) -> DataFrame:
 
 def matched_lines(cat: Catalog, period: Period, ticket_cols=("is_voided", "is_active", "is_comp")) -> DataFrame:
     """Row-level matched ticket lines (flags ignored), for listings and audits."""
-    lines = ticket_lines(cat, ticket_cols=ticket_cols)
     slots = priced_slots(cat, period)
+    lines = ticket_lines(cat, ticket_cols=ticket_cols, scope=slots)
     return lines.join(slots, SLOT)
 
 
@@ -152,8 +152,8 @@ def matched_line_counts(cat: Catalog, period: Period, extra: tuple[str, ...] = (
     Returns one row per slot combination with ``n`` matched lines and the
     slot's price, starts_at and requested columns.
     """
-    per_slot = ticket_lines(cat, ticket_cols=()).groupBy(*SLOT).agg(F.count(F.lit(1)).alias("n"))
     slots = priced_slots(cat, period)
+    per_slot = ticket_lines(cat, ticket_cols=(), scope=slots).groupBy(*SLOT).agg(F.count(F.lit(1)).alias("n"))
     if extra:
         slots = slots.join(
             cat.showing_locations.select("showing_location_id", "location_id").join(

@@ -42,16 +42,28 @@ def ticket_lines(
     ticket_cols: tuple[str, ...] = ("is_voided", "is_active", "is_comp"),
     cart_cols: tuple[str, ...] = ("showing_location_id", "tariff_id"),
     tickets: DataFrame | None = None,
+    scope: DataFrame | None = None,
 ) -> DataFrame:
     """(ticket_id, item_id) plus the requested ticket and cart columns.
 
     Inner joins: links to missing tickets or missing cart lines drop out.
-    ``tickets`` may be a filtered or streaming tickets frame.
+    ``tickets`` may be a filtered or streaming tickets frame. ``scope`` is a
+    frame of showing_location_id values (the showing-locations of a
+    reporting period): cart lines are restricted to it before anything is
+    shuffled, so a monthly report moves that month's lines, not the history.
     """
     t = (cat.tickets if tickets is None else tickets).select("ticket_id", *ticket_cols)
-    links = distinct_links(cat)
-    carts = cat.cart_items.select("item_id", *cart_cols)
-    return links.join(t, "ticket_id").join(carts, "item_id")
+    carts = cat.cart_items.select("item_id", *dict.fromkeys(("showing_location_id",) + tuple(cart_cols)))
+    if scope is None:
+        links = distinct_links(cat)
+        lines = links.join(t, "ticket_id").join(carts, "item_id")
+    else:
+        carts = carts.join(scope.select("showing_location_id").distinct(), "showing_location_id", "left_semi")
+        # Links meet the (restricted) cart lines first; duplicates are dropped
+        # after, on the ticket_id partitioning the tickets join needs.
+        linked = cat.ticket_items.select("ticket_id", "item_id").join(carts, "item_id")
+        lines = linked.repartition("ticket_id").distinct().join(t, "ticket_id")
+    return lines.select("ticket_id", "item_id", *ticket_cols, *cart_cols)
 
 
 def showing_location_facts(cat: Catalog) -> DataFrame:

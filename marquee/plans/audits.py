@@ -112,7 +112,9 @@ def flat_price_tickets(cat: Catalog, period: Period) -> DataFrame:
         .drop("showing_id")
     )
     tickets = cat.tickets.where(not_true(F.col("is_comp")))
-    lines = ticket_lines(cat, ticket_cols=("is_voided",), cart_cols=("showing_location_id",), tickets=tickets)
+    lines = ticket_lines(
+        cat, ticket_cols=("is_voided",), cart_cols=("showing_location_id",), tickets=tickets, scope=flat_sls
+    )
     return lines.join(flat_sls, "showing_location_id").select(
         "ticket_id", "item_id", "showing_location_id", "starts_at", "flat_price", "is_voided"
     )

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.codes import code_number, fiscal_period, report_screen_code, tariff_letter
 from marquee.functions.money import AMOUNT, net_of_vat, r3, royalty
-from marquee.operators.lines import distinct_links
+from marquee.operators.lines import ticket_lines
 from marquee.operators.schedule import period_showings, showing_numbers
 from marquee.operators.scope import film_of_event
 from marquee.period import Period
@@ -164,11 +164,8 @@ def legacy_movements(cat: Catalog, period: Period, events: DataFrame | None = No
         .join(has_tariffs, "showing_location_id", "left")
         .withColumn("has_tariffs", F.coalesce("has_tariffs", F.lit(False)))
     )
-    lines = (
-        distinct_links(cat)
-        .join(cat.tickets.select("ticket_id", "is_voided", "is_active", "is_comp"), "ticket_id")
-        .join(cat.cart_items.select("item_id", "showing_location_id", "tariff_id"), "item_id")
-        .join(scope, "showing_location_id")
+    lines = ticket_lines(cat, cart_cols=("showing_location_id", "tariff_id"), scope=scope).join(
+        scope, "showing_location_id"
     )
     refund = _strict(F.col("is_voided") == F.lit(True)) & _strict(F.col("is_active") == F.lit(False))
     kinds = F.when(refund, F.array(F.lit(KIND_REFUND), F.lit(KIND_BASE))).otherwise(F.array(F.lit(KIND_BASE)))
@@ -239,11 +236,8 @@ def legacy_movement_counts(cat: Catalog, period: Period, events: DataFrame | Non
     programme, so a premiere holding a large share of all lines is combined
     map-side and never joined row by row.
     """
-    lines = (
-        distinct_links(cat)
-        .join(cat.tickets.select("ticket_id", "is_voided", "is_active", "is_comp"), "ticket_id")
-        .join(cat.cart_items.select("item_id", "showing_location_id", "tariff_id"), "item_id")
-    )
+    scope = _movement_scope(cat, period, events)
+    lines = ticket_lines(cat, cart_cols=("showing_location_id", "tariff_id"), scope=scope)
     per_ticket = lines.groupBy("showing_location_id", "ticket_id").agg(
         F.first(_strict(F.col("is_comp") == F.lit(False))).alias("paid_kind"),
         F.first(_strict(F.col("is_voided") == F.lit(True)) & _strict(F.col("is_active") == F.lit(False))).alias("refund"),
@@ -274,7 +268,6 @@ def legacy_movement_counts(cat: Catalog, period: Period, events: DataFrame | Non
         *[F.sum(c).alias(c) for c in ("s_base", "s_devo", "s_cort")],
         *[F.max(c).alias(c) for c in ("s_base_top", "s_devo_top", "s_cort_top")],
     )
-    scope = _movement_scope(cat, period, events)
     listed = cat.tariff_prices.select("showing_location_id", "tariff_id", "tariff_price_id").join(
         cat.tariffs.select("tariff_id"), "tariff_id", "left_semi"
     )

@@ -66,7 +66,7 @@ def ticket_audit(cat: Catalog, film_code: str, day: Period) -> DataFrame:
     slots of that film and day meet the ticket lines.
     """
     slots = priced_slots(cat, day).where(F.col("film_code") == F.lit(film_code))
-    lines = ticket_lines(cat, ticket_cols=("is_voided", "is_active", "is_comp"))
+    lines = ticket_lines(cat, ticket_cols=("is_voided", "is_active", "is_comp"), scope=slots)
     return lines.join(slots, SLOT).select(
         "ticket_id",
         "film_code",
