@@ -141,7 +141,7 @@ def unsold_offers(offers: DataFrame, counts: DataFrame) -> DataFrame:
 
 def matched_lines(cat: Catalog, period: Period, ticket_cols=("is_voided", "is_active", "is_comp")) -> DataFrame:
     """Row-level matched ticket lines (flags ignored), for listings and audits."""
-    slots = priced_slots(cat, period)
+    slots = priced_slots(cat, period, prog=shared_programme(cat, period))
     lines = ticket_lines(cat, ticket_cols=ticket_cols, scope=slots)
     return lines.join(slots, SLOT)
 
@@ -152,7 +152,7 @@ def matched_line_counts(cat: Catalog, period: Period, extra: tuple[str, ...] = (
     Returns one row per slot combination with ``n`` matched lines and the
     slot's price, starts_at and requested columns.
     """
-    slots = priced_slots(cat, period)
+    slots = priced_slots(cat, period, prog=shared_programme(cat, period))
     per_slot = ticket_lines(cat, ticket_cols=(), scope=slots).groupBy(*SLOT).agg(F.count(F.lit(1)).alias("n"))
     if extra:
         slots = slots.join(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators.ledger import SLOT, matched_line_counts, priced_slots
 from marquee.operators.lines import ticket_lines
 from marquee.period import Period
+from marquee.sources import sinks
 from marquee.sources.catalog import Catalog
 
 
@@ -65,7 +66,7 @@ def ticket_audit(cat: Catalog, film_code: str, day: Period) -> DataFrame:
     The day and the film code are literals, so both reach the scans; only the
     slots of that film and day meet the ticket lines.
     """
-    slots = priced_slots(cat, day).where(F.col("film_code") == F.lit(film_code))
+    slots = sinks.checkpointed(priced_slots(cat, day).where(F.col("film_code") == F.lit(film_code)))
     lines = ticket_lines(cat, ticket_cols=("is_voided", "is_active", "is_comp"), scope=slots)
     return lines.join(slots, SLOT).select(
         "ticket_id",
