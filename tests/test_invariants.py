@@ -104,3 +104,32 @@ def test_period_filter_reaches_the_showings_scan(spark):
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "GreaterThanOrEqual(starts_at,2024-11-01T00:00)" in plan
     assert "LessThan(starts_at,2025-01-01T00:00)" in plan
+
+
+def test_site_partitioned_catalog_gives_the_same_return(spark):
+    import tempfile
+
+    from marquee.sources.catalog import TABLES
+
+    root = tempfile.mkdtemp(prefix="marquee-sites-")
+    for name in TABLES:
+        table = spark.read.parquet(f"{SAMPLE}/{name}.parquet")
+        table.withColumn("site", F.lit("north")).write.partitionBy("site").parquet(f"{root}/{name}.parquet")
+    site = load_catalog(spark, root, site="north", strict=True)
+    whole = load_catalog(spark, SAMPLE)
+    assert normalise(tr.tax_return(site, PERIOD).collect()) == normalise(tr.tax_return(whole, PERIOD).collect())
+
+
+def test_reports_write_as_csv(spark):
+    import csv
+    import glob
+    import tempfile
+
+    from marquee.sources import sinks
+
+    out = tempfile.mkdtemp(prefix="marquee-csv-") + "/calendar"
+    cal = spark.createDataFrame([(1, "046725")], "fiscal_period int, screen_code string")
+    sinks.write_table(cal, out, fmt="csv")
+    files = [list(csv.reader(open(f))) for f in glob.glob(f"{out}/*.csv")]
+    assert files and all(f[0] == ["fiscal_period", "screen_code"] for f in files)
+    assert [r for f in files for r in f[1:]] == [["1", "046725"]]
