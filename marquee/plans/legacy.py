@@ -329,21 +329,47 @@ def screen_days(cat: Catalog, period: Period, pairing: str) -> DataFrame:
     ).withColumn("fiscal_period", fiscal_period(F.col("report_date")))
 
 
+# Copies of each screen-day when pairing with any screen: the join key is then
+# (day, salt) instead of the day alone, which spreads one day's offers over
+# this many tasks.
+ANY_PAIRING_SALTS = 32
+
+
 def schedule(days: DataFrame, offers: DataFrame, pairing: str) -> DataFrame:
     """Each screen-day left-joined to the offers it is paired with; unpaired days keep null offers.
 
     An equi-join: on the day, plus the venue or the offer's own screen code
-    depending on ``pairing``.
+    depending on ``pairing``. Pairing with any screen joins on the day alone,
+    a key with one value per day; there the offers are salted over
+    ``ANY_PAIRING_SALTS`` buckets and each screen-day is copied once per
+    bucket, the matches are an inner join on (day, salt), and screen-days of
+    days without offers are added back with null offers.
     """
     o = offers.withColumn("offer_date", F.to_date("starts_at")).alias("o")
     d = days.alias("d")
+    offer_cols = [F.col(f"o.{c}") for c in offers.columns]
+    day_cols = ["d.fiscal_period", "d.screen_code", "d.report_date"]
+    if pairing == "any":
+        salted_o = o.withColumn(
+            "salt", F.pmod(F.xxhash64("showing_location_id", "tariff_price_id", "screen_id", "film_id"), F.lit(ANY_PAIRING_SALTS))
+        ).alias("o")
+        salted_d = d.select("*", F.explode(F.sequence(F.lit(0), F.lit(ANY_PAIRING_SALTS - 1))).alias("salt")).alias("d")
+        matched = salted_d.join(
+            salted_o,
+            (F.col("d.report_date") == F.col("o.offer_date")) & (F.col("d.salt") == F.col("o.salt")),
+        ).select(*day_cols, *offer_cols)
+        offer_days = offers.select(F.to_date("starts_at").alias("report_date")).distinct()
+        dark = days.join(offer_days, "report_date", "left_anti").select(
+            "fiscal_period", "screen_code", "report_date",
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in offers.schema.fields],
+        )
+        return matched.unionByName(dark)
     cond = F.col("d.report_date") == F.col("o.offer_date")
     if pairing == "venue":
         cond = cond & (F.col("d.venue_id") == F.col("o.venue_id"))
     elif pairing == "screen":
         cond = cond & (F.col("d.screen_code") == F.col("o.offer_screen_code"))
-    offer_cols = [F.col(f"o.{c}") for c in offers.columns]
-    return d.join(o, cond, "left").select("d.fiscal_period", "d.screen_code", "d.report_date", *offer_cols)
+    return d.join(o, cond, "left").select(*day_cols, *offer_cols)
 
 
 def legacy_schedule(cat: Catalog, period: Period, pairing: str = "venue") -> DataFrame:

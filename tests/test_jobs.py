@@ -219,3 +219,18 @@ def test_legacy_counts_equal_grouped_movements(spark, folder):
     )
     fast = legacy.legacy_movement_counts(cat, period)
     assert normalise(fast.select(*keys, "n", "top").collect()) == normalise(brute.collect())
+
+
+def test_salted_any_screen_pairing_equals_plain_left_join(spark):
+    from marquee.plans import legacy
+
+    cat = load_catalog(spark, SAMPLE)
+    period = Period.of("2024-11-25", "2024-12-31")
+    days = legacy.screen_days(cat, period, "any")
+    offers = legacy.offer_rows(cat, period)
+    salted = legacy.schedule(days, offers, "any")
+    o = offers.withColumn("offer_date", F.to_date("starts_at")).alias("o")
+    plain = days.alias("d").join(o, F.col("d.report_date") == F.col("o.offer_date"), "left").select(
+        "d.fiscal_period", "d.screen_code", "d.report_date", *[F.col(f"o.{c}") for c in offers.columns]
+    )
+    assert normalise(salted.collect()) == normalise(plain.collect())
