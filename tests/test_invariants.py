@@ -133,3 +133,12 @@ def test_reports_write_as_csv(spark):
     files = [list(csv.reader(open(f))) for f in glob.glob(f"{out}/*.csv")]
     assert files and all(f[0] == ["fiscal_period", "screen_code"] for f in files)
     assert [r for f in files for r in f[1:]] == [["1", "046725"]]
+
+
+def test_reversed_period_gives_no_rows(spark):
+    from marquee.plans import legacy
+
+    cat = load_catalog(spark, SAMPLE)
+    backwards = Period.of("2024-12-31", "2024-11-01")
+    assert tr.tax_return(cat, backwards).count() == 0
+    assert legacy.published(legacy.legacy_tax_return(cat, backwards)).count() == 0
