@@ -118,3 +118,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str | None]:
+    """Values of a partition column under ``path``, read from the folder names (None for null)."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    values: list[str | None] = []
+    for status in fs.listStatus(hpath):
+        name = str(status.getPath().getName())
+        if status.isDirectory() and name.startswith(prefix):
+            value = name[len(prefix):]
+            values.append(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
+    return values
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, the record that a step finished."""
+    hpath, fs = _fs(spark, path)
+    fs.create(hpath, True).close()

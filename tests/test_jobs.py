@@ -75,14 +75,21 @@ def test_distinct_carts_within_five_percent(spark):
 def test_summary_merge_is_idempotent_and_resumes(spark):
     cat = load_catalog(spark, SAMPLE)
     root = tempfile.mkdtemp(prefix="marquee-summary-")
-    partials = upserts.daily_partials(cat)
+    sinks.write_table(upserts.daily_partials(cat), f"{root}/_partials", partition_by=["sold_date", "show_month"])
+    partials = spark.read.parquet(f"{root}/_partials")
     days = sorted(r["sold_date"] for r in partials.select("sold_date").distinct().collect())
     # merge the first few days, as a run that stopped would have
     for day in days[:5]:
         assert upserts.merge_sales_day(spark, root, partials, day)
-    before = versioned.current(spark, root)
+    before = normalise(upserts.read_summary(spark, root).collect())
     assert not upserts.merge_sales_day(spark, root, partials, days[2])
-    assert versioned.current(spark, root) == before
+    assert normalise(upserts.read_summary(spark, root).collect()) == before
+    # a merge that replaced its partitions but stopped before recording the day
+    assert upserts.merge_sales_day(spark, root, partials, days[5])
+    after_day = normalise(upserts.read_summary(spark, root).collect())
+    os.remove(f"{root}/_merged/day={days[5].isoformat()}")
+    assert upserts.merge_sales_day(spark, root, partials, days[5])
+    assert normalise(upserts.read_summary(spark, root).collect()) == after_day
     final = upserts.run_summary_backfill(spark, cat, root)
     from marquee import sqlcheck
 
