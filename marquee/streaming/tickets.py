@@ -96,17 +96,45 @@ def _run_complete(aggregate: DataFrame, folder: str, table: str) -> None:
     query.awaitTermination()
 
 
-def run_day_totals(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Bring the running day totals up to date with every ticket file present, and return them.
+# Buckets of the stored ticket lines; a micro-batch is hash-partitioned into
+# as many parts to meet them.
+LINE_BUCKETS = 64
+
 
-    The static ticket lines are written once per folder as a table, so each
-    micro-batch joins its tickets to stored rows instead of recomputing the
-    link, cart and showing joins.
+def stored_line_days(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The static ticket lines, written once per stream folder as a table bucketed by ticket_id.
+
+    Each micro-batch joins its tickets to these rows. Because the stored
+    table is already hash-partitioned by ticket_id, only the micro-batch is
+    shuffled; the ticket-sized static side is read in place, batch after
+    batch, instead of being recomputed or reshuffled. The files live in the
+    stream's shared folder; the catalog entry is recreated over them after
+    a restart.
     """
-    lines_path = f"{folder}/ticket_line_days"
-    if not sinks.is_committed(spark, lines_path):
-        sinks.write_table(ticket_line_days(load_catalog(spark, root)), lines_path)
-    line_days = spark.read.parquet(lines_path)
+    path = f"{folder}/ticket_line_days_bucketed"
+    table = f"marquee_line_days_{sinks.source_tag(folder)}"
+    if not sinks.is_committed(spark, path):
+        (
+            ticket_line_days(load_catalog(spark, root))
+            .write.format("parquet")
+            .bucketBy(LINE_BUCKETS, "ticket_id")
+            .sortBy("ticket_id")
+            .mode("overwrite")
+            .option("path", path)
+            .saveAsTable(table)
+        )
+    elif not spark.catalog.tableExists(table):
+        spark.sql(
+            f"CREATE TABLE {table} (ticket_id BIGINT, report_date DATE, list_price DECIMAL(18,2)) "
+            f"USING parquet CLUSTERED BY (ticket_id) SORTED BY (ticket_id) INTO {LINE_BUCKETS} BUCKETS "
+            f"LOCATION '{path}'"
+        )
+    return spark.table(table)
+
+
+def run_day_totals(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Bring the running day totals up to date with every ticket file present, and return them."""
+    line_days = stored_line_days(spark, root, folder)
     _run_complete(day_totals(ticket_stream(spark, root, max_files_per_trigger), line_days), folder, "day_totals")
     return _read_or_empty(spark, f"{folder}/day_totals", day_totals_schema())
 
