@@ -419,37 +419,44 @@ def legacy_tax_return(
     return legacy.sort_legacy_return(legacy.legacy_tax_return(cat, period, event_id, pairing=pairing))
 
 
-def _legacy_ranks(spark: SparkSession, path: str, period: Period, pairing: str):
+def _legacy_ranks(spark: SparkSession, path: str, period: Period, pairing: str, event_id: int | None = None):
     cat = _cat(spark, path)
-    ret = sinks.checkpointed(legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing)))
-    return legacy.settlement_inputs(cat, period, ret)
+    ret = sinks.checkpointed(legacy.published(legacy.legacy_tax_return(cat, period, event_id, pairing=pairing)))
+    return legacy.settlement_inputs(cat, period, ret, event_id)
 
 
-def net_by_tariff(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+def net_by_tariff(
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue", event_id: int | None = None
+) -> DataFrame:
     """Quantity and revenue net of refunds per event and tariff, by day and over the period."""
-    cat = _cat(spark, path)
-    return legacy.net_by_tariff(legacy.captured_legacy_return(legacy.legacy_tax_return(cat, period, pairing=pairing)))
+    ret = legacy.published(legacy.legacy_tax_return(_cat(spark, path), period, event_id, pairing=pairing))
+    return legacy.net_by_tariff(legacy.settled_rows(ret, event_id))
 
 
-def legacy_tariff_ranks(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+def legacy_tariff_ranks(
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue", event_id: int | None = None
+) -> DataFrame:
     """Tariffs ranked by latest price per event and day, and per event over the period."""
-    ranks, _ = _legacy_ranks(spark, path, period, pairing)
+    ranks, _ = _legacy_ranks(spark, path, period, pairing, event_id)
     return ranks
 
 
 def legacy_daily_settlement(
-    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue", event_id: int | None = None
 ) -> DataFrame:
-    """Legacy daily settlement per film event: five tariff slots, totals and royalties."""
-    ranks, rates = _legacy_ranks(spark, path, period, pairing)
+    """Legacy daily settlement per film event: five tariff slots, totals and royalties.
+
+    With ``event_id`` only that event is settled, over every event sharing its code.
+    """
+    ranks, rates = _legacy_ranks(spark, path, period, pairing, event_id)
     return settlement.sort_totals(legacy.legacy_daily_settlement(ranks, rates), "event_id", "report_date")
 
 
 def legacy_period_summary(
-    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue", event_id: int | None = None
 ) -> DataFrame:
     """Legacy period summary per film event: three lines by tariff rank 1-5."""
-    ranks, _ = _legacy_ranks(spark, path, period, pairing)
+    ranks, _ = _legacy_ranks(spark, path, period, pairing, event_id)
     return settlement.sort_totals(legacy.legacy_period_summary(ranks), "event_id", "line_no")
 
 

@@ -711,8 +711,24 @@ def captured_legacy_return(ret: DataFrame) -> DataFrame:
     return captured_return(published(ret))
 
 
-def settlement_inputs(cat: Catalog, period: Period, ret: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Tariff ranks (with net figures) and royalty rates for the legacy settlements."""
-    net = net_by_tariff(captured_legacy_return(ret))
+def settled_rows(ret: DataFrame, event_id: int | None = None) -> DataFrame:
+    """The captured legacy return, with every row assigned to ``event_id`` when one event is settled."""
+    captured = captured_legacy_return(ret)
+    if event_id is None:
+        return captured
+    return captured.withColumn("event_id", F.lit(event_id).cast("bigint"))
+
+
+def settlement_inputs(
+    cat: Catalog, period: Period, ret: DataFrame, event_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Tariff ranks (with net figures) and royalty rates for the legacy settlements.
+
+    Without ``event_id`` every film event is settled on its own rows. With
+    it, the whole return (built for that event, so covering every event that
+    shares its code, dark days included) is settled as that one event: its
+    latest prices rank the tariffs and its code's rates give the royalties.
+    """
+    net = net_by_tariff(settled_rows(ret, event_id))
     latest = latest_tariff_prices(cat, period.start)
     return legacy_tariff_ranks(net, latest), _event_royalty_rates(cat)

@@ -203,3 +203,13 @@ def test_merge_equal_prices_credits_a_shared_price_once(spark, cat):
 
     assert sold_at_5000(filed) == 6
     assert sold_at_5000(merged) == 3
+
+
+def test_legacy_settlement_for_one_event_keeps_dark_days(cat):
+    ret = legacy.published(legacy.legacy_tax_return(cat, PERIOD, event_id=10))
+    ranks, rates = legacy.settlement_inputs(cat, PERIOD, ret, event_id=10)
+    daily = {r["report_date"]: r for r in legacy.legacy_daily_settlement(ranks, rates).collect()}
+    assert set(daily) == {dt.date(2024, 11, 7), dt.date(2024, 11, 8), dt.date(2024, 11, 9)}
+    d8 = daily[dt.date(2024, 11, 8)]
+    assert (d8["total_quantity"], d8["total_revenue"], d8["author_royalty"]) == (0, D("0"), D("0"))
+    assert daily[dt.date(2024, 11, 7)]["total_revenue"] == D("12501")
