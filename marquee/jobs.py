@@ -149,9 +149,11 @@ def captured_return(spark: SparkSession, path: str, period: Period = RETURN_PERI
     return tr.captured_return(tr.tax_return(_cat(spark, path), period))
 
 
-def _captured(spark: SparkSession, path: str, period: Period, exact_prices: bool = False) -> DataFrame:
+def _captured(
+    spark: SparkSession, path: str, period: Period, exact_prices: bool = False, event_id: int | None = None
+) -> DataFrame:
     """The captured return, stored once in the checkpoint folder: later reports read it in several branches."""
-    return sinks.checkpointed(tr.captured_return(tr.tax_return(_cat(spark, path), period), exact_prices))
+    return sinks.checkpointed(tr.captured_return(tr.tax_return(_cat(spark, path), period, event_id), exact_prices))
 
 
 def price_ranks(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
@@ -160,11 +162,15 @@ def price_ranks(spark: SparkSession, path: str, period: Period = RETURN_PERIOD)
 
 
 def daily_settlement(
-    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, exact_prices: bool = False
+    spark: SparkSession,
+    path: str,
+    period: Period = RETURN_PERIOD,
+    exact_prices: bool = False,
+    event_id: int | None = None,
 ) -> DataFrame:
-    """Daily settlement in day order; ``exact_prices`` settles at unrounded prices."""
+    """Daily settlement in day order; ``exact_prices`` settles at unrounded prices, ``event_id`` one film."""
     return settlement.sort_totals(
-        settlement.daily_settlement(_captured(spark, path, period, exact_prices)), "report_date"
+        settlement.daily_settlement(_captured(spark, path, period, exact_prices, event_id)), "report_date"
     )
 
 
@@ -174,9 +180,10 @@ def period_summary(
     period: Period = RETURN_PERIOD,
     exact_prices: bool = False,
     aligned_slots: bool = False,
+    event_id: int | None = None,
 ) -> DataFrame:
     """Period summary by line; ``aligned_slots`` prints price ranks 1-5 on every line."""
-    captured = _captured(spark, path, period, exact_prices)
+    captured = _captured(spark, path, period, exact_prices, event_id)
     ranks = settlement.price_ranks(captured)
     summary = settlement.period_summary(ranks, settlement.daily_settlement(captured, ranks), aligned_slots)
     return settlement.sort_totals(summary, "line_no")
