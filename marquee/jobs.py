@@ -467,38 +467,33 @@ def legacy_period_summary(
     return settlement.sort_totals(legacy.legacy_period_summary(ranks), "event_id", "line_no")
 
 
-def admissions_by_price(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
-    """Paid admissions per (start time or screen), day, film, event and list price: the feeds' core."""
+def _legacy_published(spark: SparkSession, path: str, period: Period, pairing: str, event_id: int | None):
     cat = _cat(spark, path)
-    ret = legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing))
+    return cat, legacy.published(legacy.legacy_tax_return(cat, period, event_id, pairing=pairing))
+
+
+def admissions_by_price(
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue", event_id: int | None = None
+) -> DataFrame:
+    """Paid admissions per (start time or screen), day, film, event and list price: the feeds' core."""
+    cat, ret = _legacy_published(spark, path, period, pairing, event_id)
     return legacy.admissions_by_price_both(ret, cat)
 
 
-def showing_sales_feed(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+def showing_sales_feed(
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue", event_id: int | None = None
+) -> DataFrame:
     """Sales feed per showing time, film, event and list price, with title and format."""
-    cat = _cat(spark, path)
-    return legacy.showing_sales_feed(legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing)), cat)
+    cat, ret = _legacy_published(spark, path, period, pairing, event_id)
+    return legacy.showing_sales_feed(ret, cat)
 
 
 def screen_day_sales_feed(
-    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue"
+    spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue", event_id: int | None = None
 ) -> DataFrame:
     """Sales feed per screen code and day, with title and format."""
-    cat = _cat(spark, path)
-    return legacy.screen_day_sales_feed(legacy.published(legacy.legacy_tax_return(cat, period, pairing=pairing)), cat)
-
-
-# --- Load-time validation -----------------------------------------------------------
-
-
-def catalog_load_validation(spark: SparkSession, path: str) -> DataFrame:
-    """Validate and clean the twelve tables into a fresh run folder; returns the per-table counts."""
-    return validation.catalog_load_validation(spark, path, sinks.run_folder(spark, "catalog_load_validation"))
-
-
-def referential_integrity_audit(spark: SparkSession, path: str) -> DataFrame:
-    """Count dangling references and quarantine the rows holding them in a fresh run folder."""
-    return validation.referential_integrity_audit(spark, path, sinks.run_folder(spark, "referential_integrity_audit"))
+    cat, ret = _legacy_published(spark, path, period, pairing, event_id)
+    return legacy.screen_day_sales_feed(ret, cat)
 
 
 # --- Streaming reports --------------------------------------------------------------
