@@ -241,3 +241,18 @@ def test_salted_any_screen_pairing_equals_plain_left_join(spark):
         "d.fiscal_period", "d.screen_code", "d.report_date", *[F.col(f"o.{c}") for c in offers.columns]
     )
     assert normalise(salted.collect()) == normalise(plain.collect())
+
+
+def test_command_line_runs_a_report(spark, capsys):
+    import glob
+
+    from marquee.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "tax_return" in capsys.readouterr().out
+    out = tempfile.mkdtemp(prefix="marquee-cli-") + "/letters"
+    assert main(["tariff_letters", SAMPLE, "--out", out, "--format", "csv"]) == 0
+    assert glob.glob(f"{out}/*.csv")
+    month = tempfile.mkdtemp(prefix="marquee-cli-") + "/calendar"
+    assert main(["screen_calendar", SAMPLE, "--start", "2024-12-01", "--end", "2024-12-31", "--out", month]) == 0
+    assert spark.read.parquet(month).select("report_date").distinct().count() == 31
