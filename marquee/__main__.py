@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--start", help="first day of the period (reports that take one)")
     parser.add_argument("--end", help="last day of the period")
     parser.add_argument("--event", type=int, help="film event to report on (reports that take one)")
+    parser.add_argument("--site", help="run on one cinema's site=<name> partition of the tables")
     parser.add_argument("--out", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
@@ -64,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["event_id"] = args.event
 
     spark = build_session(app_name=f"marquee-{args.report}")
+    if args.site:
+        spark.conf.set(jobs.SITE_CONF, args.site)
     result = job(spark, args.folder, **kwargs)
     if args.out:
         sinks.write_table(result, args.out, fmt=args.format)

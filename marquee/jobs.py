@@ -4,6 +4,10 @@ tables, runs one report over the whole tables and returns it as a DataFrame.
 Reports whose job is to publish a table write it under the session's work
 folder (see ``marquee.sources.sinks``) and return what was written.
 
+Setting ``marquee.site`` on the session runs the reports that read through
+the catalog on one cinema's ``site=<name>`` partition of the tables (the
+streaming and load-validation jobs read the folders as they are).
+
 Default periods are the ones the box office files: the November-December
 return, the reconciliation window ending on the 30th, and so on; every job
 takes its period as a keyword to run any other.
@@ -28,8 +32,12 @@ RECONCILE_PERIOD = Period.of("2024-11-01", "2024-12-30")
 AUDIT_DAY = Period.of("2024-12-14", "2024-12-14")
 
 
+SITE_CONF = "marquee.site"
+
+
 def _cat(spark: SparkSession, path: str, strict: bool = False):
-    return load_catalog(spark, path, strict=strict)
+    """The sales tables under ``path``; only one cinema's partition when the session names a site."""
+    return load_catalog(spark, path, site=spark.conf.get(SITE_CONF, None) or None, strict=strict)
 
 
 # --- Current rules: programme side -------------------------------------------------

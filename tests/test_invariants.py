@@ -142,3 +142,21 @@ def test_reversed_period_gives_no_rows(spark):
     backwards = Period.of("2024-12-31", "2024-11-01")
     assert tr.tax_return(cat, backwards).count() == 0
     assert legacy.published(legacy.legacy_tax_return(cat, backwards)).count() == 0
+
+
+def test_jobs_run_on_the_session_site(spark):
+    import tempfile
+
+    from marquee import jobs
+    from marquee.sources.catalog import TABLES
+
+    root = tempfile.mkdtemp(prefix="marquee-sites-")
+    for name in TABLES:
+        table = spark.read.parquet(f"{SAMPLE}/{name}.parquet")
+        table.withColumn("site", F.lit("south")).write.partitionBy("site").parquet(f"{root}/{name}.parquet")
+    try:
+        spark.conf.set(jobs.SITE_CONF, "south")
+        on_site = jobs.venue_daily_box_office(spark, root).collect()
+    finally:
+        spark.conf.unset(jobs.SITE_CONF)
+    assert normalise(on_site) == normalise(jobs.venue_daily_box_office(spark, SAMPLE).collect())
