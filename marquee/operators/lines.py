@@ -1,12 +1,15 @@
 """Ticket lines: a ticket joined to the cart line it paid for.
 
-Link rows sent twice are collapsed first, so a ticket counts once per cart
-line. The three tables involved are the largest in the catalog; they meet in
-two id-keyed shuffles (ticket_id, then item_id) whose keys are unique or
-nearly so, so these joins are never skewed. The skew sits in
-``showing_location_id`` (a premiere can hold a tenth of all lines); reports
-that aggregate pre-aggregate lines by (showing_location_id, tariff_id) before
-touching any showing table, so the hot key collapses map-side.
+Link rows sent twice are collapsed, so a ticket counts once per cart line.
+The three tables involved are the largest in the catalog; they meet in two
+id-keyed shuffles (ticket_id and item_id) whose keys are unique or nearly
+so, so these joins are never skewed. A report over a period first keeps the
+cart lines of the period's showing-locations, then meets links on item_id
+and tickets on ticket_id, so only that period's lines are shuffled. The skew
+sits in ``showing_location_id`` (a premiere can hold a tenth of all lines);
+reports that aggregate pre-aggregate lines by (showing_location_id,
+tariff_id) before touching any showing table, so the hot key collapses
+map-side.
 """
 
 from __future__ import annotations
