@@ -173,7 +173,8 @@ def legacy_movements(cat: Catalog, period: Period, events: DataFrame | None = No
     a film, a venue and a screen, and semi-joined, so it never multiplies
     ticket rows.
     """
-    scope = _movement_scope(cat, period, events)
+    # Used to restrict the cart lines and again to place the counts: stored once.
+    scope = checkpointed(_movement_scope(cat, period, events))
     lines = ticket_lines(cat, cart_cols=("showing_location_id", "tariff_id"), scope=scope).join(
         scope, "showing_location_id"
     )
@@ -226,7 +227,8 @@ def legacy_movement_counts(cat: Catalog, period: Period, events: DataFrame | Non
     programme, so a premiere holding a large share of all lines is combined
     map-side and never joined row by row.
     """
-    scope = _movement_scope(cat, period, events)
+    # Used to restrict the cart lines and again to place the counts: stored once.
+    scope = checkpointed(_movement_scope(cat, period, events))
     lines = ticket_lines(cat, cart_cols=("showing_location_id", "tariff_id"), scope=scope)
     per_ticket = lines.groupBy("showing_location_id", "ticket_id").agg(
         F.first(_strict(F.col("is_comp") == F.lit(False))).alias("paid_kind"),
