@@ -17,7 +17,7 @@ import sys
 from marquee import jobs
 from marquee.period import Period
 from marquee.session import build_session
-from marquee.sources import sinks
+from marquee.sources import layout, sinks
 
 
 def available() -> dict:
@@ -40,9 +40,24 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
+    parser.add_argument(
+        "--prepare-layout",
+        metavar="LAYOUT_DIR",
+        help="write a bucketed copy of the folder's ticket-sized tables under LAYOUT_DIR and exit",
+    )
+    parser.add_argument("--buckets", type=int, default=256, help="buckets of the prepared layout")
+    parser.add_argument("--layout", help="read the ticket-sized tables from a prepared LAYOUT_DIR")
     args = parser.parse_args(argv)
 
     reports = available()
+    if args.prepare_layout:
+        if not args.folder and args.report:
+            args.folder = args.report
+        spark = build_session(app_name="marquee-layout")
+        folder = layout.folder_for(args.prepare_layout, args.folder, args.buckets)
+        layout.prepare(spark, args.folder, folder, args.buckets)
+        print(folder)
+        return 0
     if args.list or not args.report:
         for name, fn in sorted(reports.items()):
             print(f"{name:36s} {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
@@ -67,6 +82,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"marquee-{args.report}")
     if args.site:
         spark.conf.set(jobs.SITE_CONF, args.site)
+    if args.layout:
+        spark.conf.set(layout.LAYOUT_CONF, args.layout)
     result = job(spark, args.folder, **kwargs)
     if args.out:
         sinks.write_table(result, args.out, fmt=args.format)

@@ -23,7 +23,7 @@ from marquee.operators import ledger, lines, schedule, scope
 from marquee.period import Period
 from marquee.plans import audits, box_office, compare, legacy, monthly, reconcile, settlement, upserts
 from marquee.plans import tax_return as tr
-from marquee.sources import sinks, validation
+from marquee.sources import layout, sinks, validation
 from marquee.streaming import tickets as ticket_streams
 from marquee.sources.catalog import load_catalog, read_with_arrival
 
@@ -36,8 +36,19 @@ SITE_CONF = "marquee.site"
 
 
 def _cat(spark: SparkSession, path: str, strict: bool = False):
-    """The sales tables under ``path``; only one cinema's partition when the session names a site."""
-    return load_catalog(spark, path, site=spark.conf.get(SITE_CONF, None) or None, strict=strict)
+    """The sales tables under ``path``.
+
+    Only one cinema's partition when the session names a site. When the
+    session names a layout folder (``marquee.layout.dir``) holding a finished
+    bucketed copy of this source's ticket-sized tables, those are read from it.
+    """
+    site = spark.conf.get(SITE_CONF, None) or None
+    layout_root = spark.conf.get(layout.LAYOUT_CONF, None)
+    if layout_root and site is None:
+        found = layout.prepared(spark, layout_root, path)
+        if found is not None:
+            return layout.load(spark, path, found[0], found[1])
+    return load_catalog(spark, path, site=site, strict=strict)
 
 
 # --- Current rules: programme side -------------------------------------------------

@@ -32,7 +32,11 @@ def distinct_links(cat: Catalog) -> DataFrame:
     the following join with tickets needs, so the largest link table is
     shuffled once instead of twice.
     """
-    return cat.ticket_items.select("ticket_id", "item_id").repartition("ticket_id").distinct()
+    links = cat.ticket_items.select("ticket_id", "item_id")
+    if cat.ticket_buckets:
+        # Stored bucketed by ticket_id: already partitioned as the dedup and the join need.
+        return links.distinct()
+    return links.repartition("ticket_id").distinct()
 
 
 def ticket_items_dedup(cat: Catalog) -> DataFrame:
@@ -65,7 +69,12 @@ def ticket_lines(
         # Links meet the (restricted) cart lines first; duplicates are dropped
         # after, on the ticket_id partitioning the tickets join needs.
         linked = cat.ticket_items.select("ticket_id", "item_id").join(carts, "item_id")
-        lines = linked.repartition("ticket_id").distinct().join(t, "ticket_id")
+        by_ticket = (
+            linked.repartition(cat.ticket_buckets, "ticket_id")
+            if cat.ticket_buckets
+            else linked.repartition("ticket_id")
+        )
+        lines = by_ticket.distinct().join(t, "ticket_id")
     return lines.select("ticket_id", "item_id", *ticket_cols, *cart_cols)
 
 

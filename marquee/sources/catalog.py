@@ -132,6 +132,9 @@ class Catalog:
     cart_items: DataFrame
     tickets: DataFrame
     ticket_items: DataFrame
+    # Number of buckets when tickets and ticket_items are stored bucketed by
+    # ticket_id (and cart_items by item_id); None for plain files.
+    ticket_buckets: int | None = None
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "Catalog":
@@ -148,7 +151,8 @@ class Catalog:
         return getattr(self, name)
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        """(name, DataFrame) for each sales table."""
+        return [(f.name, getattr(self, f.name)) for f in fields(self) if f.name in SCHEMAS]
 
 
 def table_path(root: str, name: str) -> str:
