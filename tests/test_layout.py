@@ -60,3 +60,17 @@ def test_jobs_use_a_prepared_layout(spark, bucketed):
     finally:
         spark.conf.unset(layout.LAYOUT_CONF)
     assert normalise(on_layout) == normalise(plain)
+
+
+def test_command_line_prepares_and_uses_a_layout(spark):
+    from marquee.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="marquee-layout-cli-")
+    assert main(["--prepare-layout", root, SAMPLE, "--buckets", "4"]) == 0
+    assert layout.prepared(spark, root, SAMPLE) == (layout.folder_for(root, SAMPLE, 4), 4)
+    out = tempfile.mkdtemp(prefix="marquee-layout-cli-") + "/box"
+    try:
+        assert main(["venue_daily_box_office", SAMPLE, "--layout", root, "--out", out]) == 0
+    finally:
+        spark.conf.unset(layout.LAYOUT_CONF)
+    assert normalise(spark.read.parquet(out).collect()) == normalise(jobs.venue_daily_box_office(spark, SAMPLE).collect())
