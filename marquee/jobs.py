@@ -258,7 +258,7 @@ def ticket_items_dedup(spark: SparkSession, path: str) -> DataFrame:
 
 def current_tariff_prices(spark: SparkSession, path: str) -> DataFrame:
     """Merge newly entered tariff rows into the current-price table kept for this source; returns it."""
-    root = f"{sinks.work_dir(spark)}/current_tariff_prices/source={sinks.source_tag(path)}"
+    root = f"{sinks.work_dir(spark)}/current_tariff_prices/format={upserts.PRICES_FORMAT}/source={sinks.source_tag(path)}"
     return upserts.upsert_current_prices(spark, _cat(spark, path), root)
 
 
@@ -548,7 +548,7 @@ def streaming_void_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def showing_location_summary_upsert(spark: SparkSession, path: str) -> DataFrame:
     """Merge every sales day not yet merged into the showing-location summary; returns it."""
-    root = f"{sinks.work_dir(spark)}/showing_location_summary/source={sinks.source_tag(path)}"
+    root = f"{sinks.work_dir(spark)}/showing_location_summary/format={upserts.SUMMARY_FORMAT}/source={sinks.source_tag(path)}"
     return upserts.run_summary_backfill(spark, _cat(spark, path), root)
 
 
@@ -560,7 +560,10 @@ FILED_MONTHS = [Period.month(2024, 11), Period.month(2024, 12), Period.month(202
 
 def monthly_reports_run(spark: SparkSession, path: str, month: Period = FILING_MONTH) -> DataFrame:
     """Build and write the month's return and every report on it; rerunning keeps finished reports."""
-    root = f"{sinks.work_dir(spark)}/monthly_reports/source={sinks.source_tag(path)}/month={month.label()}"
+    root = (
+        f"{sinks.work_dir(spark)}/monthly_reports/format={monthly.RUN_FORMAT}"
+        f"/source={sinks.source_tag(path)}/month={month.label()}"
+    )
     return monthly.run_month(spark, _cat(spark, path, strict=True), month, root)
 
 

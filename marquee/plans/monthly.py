@@ -29,6 +29,9 @@ from marquee.sources import sinks
 from marquee.sources.catalog import Catalog
 
 FILING_LAG_DAYS = 5
+# Version of the month-end run's report set and their folders; a run resumes
+# only folders written by the same version.
+RUN_FORMAT = 2
 STATUS_SCHEMA = "report string, path string, status string, rows bigint"
 
 

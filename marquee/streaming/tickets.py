@@ -38,9 +38,14 @@ def ticket_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+# Format of a stream's checkpoint and stored tables; a query restarts only
+# from a checkpoint of the same format.
+STREAM_FORMAT = 2
+
+
 def stream_folder(spark: SparkSession, name: str, root: str) -> str:
     """Checkpoint and output folder of one streaming report over one source folder."""
-    return f"{sinks.work_dir(spark)}/streaming/{name}/source={sinks.source_tag(root)}"
+    return f"{sinks.work_dir(spark)}/streaming/{name}/format={STREAM_FORMAT}/source={sinks.source_tag(root)}"
 
 
 def ticket_line_days(cat: Catalog) -> DataFrame:
