@@ -26,7 +26,11 @@ SLOT = ["showing_location_id", "tariff_id"]
 
 
 def priced_slots(
-    cat: Catalog, period: Period, events: DataFrame | None = None, prog: DataFrame | None = None
+    cat: Catalog,
+    period: Period,
+    events: DataFrame | None = None,
+    prog: DataFrame | None = None,
+    with_venue: bool = False,
 ) -> DataFrame:
     """Every (showing_location_id, tariff_id) a ticket can be matched to, with its showing key.
 
@@ -36,6 +40,7 @@ def priced_slots(
     """
     prog = programme(cat, period, events) if prog is None else prog
     return prog.where(F.col("tariff_listed")).select(
+        *(["venue_id"] if with_venue else []),
         "showing_location_id",
         "tariff_id",
         "starts_at",
@@ -95,12 +100,14 @@ def movement_counts(
     prog: DataFrame | None = None,
     offers: DataFrame | None = None,
     include_flat_price: bool = False,
+    by_venue: bool = False,
 ) -> DataFrame:
     """Tickets and lowest ticket id per showing key, price and movement.
 
     As filed, a ticket on a showing-location without tariff rows has no
     priced slot and is not counted. ``include_flat_price`` counts such
     tickets at the showing-location's flat price, whatever their line's tariff.
+    ``by_venue`` keeps each cinema's counts apart (a leading venue_id).
     """
     prog = shared_programme(cat, period, events) if prog is None else prog
     offers = showing_offers(cat, period, events, prog) if offers is None else offers
@@ -112,10 +119,11 @@ def movement_counts(
         .groupBy(*SLOT, "movement")
         .agg(F.count(F.lit(1)).alias("quantity"), F.min("ticket_id").alias("first_ticket"))
     )
-    matched = per_slot.join(priced_slots(cat, period, events, prog), SLOT)
+    venue = ["venue_id"] if by_venue else []
+    matched = per_slot.join(priced_slots(cat, period, events, prog, with_venue=by_venue), SLOT)
     if include_flat_price:
         flat_slots = prog.where(F.col("tariff_price_id").isNull()).select(
-            "showing_location_id", *SHOWING_KEY, F.col("flat_price").alias("price")
+            "showing_location_id", *venue, *SHOWING_KEY, F.col("flat_price").alias("price")
         )
         per_location = per_slot.groupBy("showing_location_id", "movement").agg(
             F.sum("quantity").alias("quantity"), F.min("first_ticket").alias("first_ticket")
@@ -127,9 +135,9 @@ def movement_counts(
     general = general_price(offers)
     return (
         _repriced(matched, general)
-        .groupBy(*SHOWING_KEY, "price", "movement")
+        .groupBy(*venue, *SHOWING_KEY, "price", "movement")
         .agg(F.sum("quantity").cast("bigint").alias("quantity"), F.min("first_ticket").alias("first_ticket"))
-        .select(*SHOWING_KEY, "price", "movement", "quantity", "first_ticket")
+        .select(*venue, *SHOWING_KEY, "price", "movement", "quantity", "first_ticket")
     )
 
 

@@ -82,6 +82,7 @@ def assemble_return(
         "o.tariff_letter",
     )
     cnt = counts.select(
+        *([F.col("venue_id").alias("k_venue")] if by_venue else []),
         F.col("distributor_code").alias("k_dist"),
         F.col("film_code").alias("k_film"),
         F.col("screen_code").alias("k_screen"),
@@ -91,9 +92,11 @@ def assemble_return(
         "quantity",
         "first_ticket",
     )
+    count_cond = (F.col("venue_id") == F.col("k_venue")) if by_venue else F.lit(True)
     rows = with_offers.join(
         cnt,
-        (F.col("distributor_code") == F.col("k_dist"))
+        count_cond
+        & (F.col("distributor_code") == F.col("k_dist"))
         & (F.col("film_code") == F.col("k_film"))
         & (F.col("offer_screen") == F.col("k_screen"))
         & (F.col("starts_at") == F.col("k_start"))
@@ -177,6 +180,7 @@ def tax_return(
         prog=prog,
         offers=offers,
         include_flat_price=include_flat_price,
+        by_venue=by_venue,
     )
     return assemble_return(
         screen_calendar(cat, period, by_venue), offers, counts, showing_numbers(offers, by_venue), by_venue
