@@ -160,3 +160,13 @@ def test_jobs_run_on_the_session_site(spark):
     finally:
         spark.conf.unset(jobs.SITE_CONF)
     assert normalise(on_site) == normalise(jobs.venue_daily_box_office(spark, SAMPLE).collect())
+
+
+def test_return_for_one_film_covers_its_code_only(spark):
+    cat = load_catalog(spark, SAMPLE)
+    row = cat.films.orderBy("film_id").select("event_id", "film_code").first()
+    ret = tr.tax_return(cat, PERIOD, event_id=row["event_id"])
+    codes = {r["film_code"] for r in ret.select("film_code").distinct().collect()}
+    assert codes <= {row["film_code"], None} and row["film_code"] in codes
+    unknown = tr.tax_return(cat, PERIOD, event_id=0)
+    assert unknown.count() == tr.tax_return(cat, PERIOD).count()
