@@ -170,3 +170,15 @@ def test_return_for_one_film_covers_its_code_only(spark):
     assert codes <= {row["film_code"], None} and row["film_code"] in codes
     unknown = tr.tax_return(cat, PERIOD, event_id=0)
     assert unknown.count() == tr.tax_return(cat, PERIOD).count()
+
+
+def test_legacy_return_for_one_film_covers_its_code_number(spark):
+    from marquee.functions.codes import code_number
+    from marquee.plans import legacy
+
+    cat = load_catalog(spark, SAMPLE)
+    row = cat.films.orderBy("film_id").select("event_id", code_number(F.col("film_code")).alias("n")).first()
+    ret = legacy.published(legacy.legacy_tax_return(cat, PERIOD, event_id=row["event_id"]))
+    events = {r["event_id"] for r in ret.select("event_id").distinct().collect()} - {None}
+    same = {r["event_id"] for r in cat.films.where(code_number(F.col("film_code")) == row["n"]).collect()}
+    assert events and events <= same
