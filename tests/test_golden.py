@@ -213,3 +213,12 @@ def test_legacy_settlement_for_one_event_keeps_dark_days(cat):
     d8 = daily[dt.date(2024, 11, 8)]
     assert (d8["total_quantity"], d8["total_revenue"], d8["author_royalty"]) == (0, D("0"), D("0"))
     assert daily[dt.date(2024, 11, 7)]["total_revenue"] == D("12501")
+
+
+def test_current_settlement_royalties_for_one_event(cat):
+    from marquee.operators.scope import royalty_rates
+
+    captured = tr.captured_return(tr.tax_return(cat, PERIOD, event_id=10))
+    paid = settlement.event_royalty_settlement(settlement.daily_settlement(captured), royalty_rates(cat), 10)
+    d7 = {r["report_date"]: r for r in paid.collect()}[dt.date(2024, 11, 7)]
+    assert (d7["total_revenue"], d7["author_royalty"], d7["performer_royalty"]) == (D("12501"), D("190.855"), D("95.427"))
