@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, near_duplicates, packing, tokens
+from marquee.llm import decontamination, near_duplicates, packing, personal_data, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = tokens.token_pieces(_table(spark, folder, "documents"), file)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: how much of each fixed format, and where all of it stands."""
+    found = personal_data.personal_data(_table(spark, folder, "documents"))
+    written = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind))
+    fixed = F.filter("spans", lambda s: s["kind"].isin(*personal_data.FORMATS))
+    return found.select(
+        "doc_id",
+        *(number(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.FORMATS),
+        F.sha2(written(fixed).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +63,18 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, (text if b"<" in text else text.lower()).split()))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(file: str) -> WordTokenizer:
+    """Kept by a worker process from one task to the next, with the words it knows."""
+    return WordTokenizer(file)
+
+
 def _pieces(file: str, capacity: int, end: int) -> Callable:
     def pieces(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(SparkFiles.get(file))
+        tokenizer = _tokenizer(SparkFiles.get(file))
         last, size = np.array([end], "<u4").tobytes(), 4 * capacity
         for part in batches(parts, BATCH_BYTES):
             texts = part.column("text").fill_null("").cast(pa.binary()).to_pylist()
