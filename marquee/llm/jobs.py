@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, near_duplicates, packing, personal_data, tokens
+from marquee.llm import decontamination, near_duplicates, packing, personal_data, quality, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(fixed).cast("binary"), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of each document, and whether it is fit for training.
+
+    Documents of fewer than 10 words, or with more than a fifth of their words in repeated passages, fail
+    without regard to the model.
+    """
+    docs = _table(spark, folder, "documents")
+    found = quality.quality(docs, quality.train(docs, _table(spark, folder, "labels")))
+    failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
+    return found.select("doc_id", *quality.COUNTS, failed.alias("base_failed"), (~failed & F.col("fit")).alias("kept"))

@@ -1,7 +1,7 @@
 """Words of a column of texts as 64-bit keys, computed for a whole Arrow batch at once.
 
-A word is a maximal run of bytes that are no separators, with A-Z lower-cased;
-bytes of non-ASCII characters always belong to words. The key of a word is a
+A word is a maximal run of bytes that are no separators, with A-Z lower-cased unless
+asked otherwise; bytes of non-ASCII characters always belong to words. The key of a word is a
 polynomial over random per-byte codes, so equal words have equal keys in every
 task, and different words collide with a chance of about 2**-60 a pair.
 """
@@ -23,7 +23,8 @@ NOT_ALPHANUMERIC = bytes(c for c in range(0x80) if not chr(c).isalnum())
 STEP = 1 << 19
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _CODES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64)
-_CODES[0x41:0x5B] = _CODES[0x61:0x7B]
+_FOLDED = _CODES.copy()
+_FOLDED[0x41:0x5B] = _CODES[0x61:0x7B]
 
 
 def translation(separators: bytes) -> bytes:
@@ -70,7 +71,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Hasher:
-    def __init__(self, separators: bytes = WHITE_SPACE):
+    """Finds words between ``separators``; ``fold`` lower-cases A-Z."""
+
+    def __init__(self, separators: bytes = WHITE_SPACE, fold: bool = True):
+        self.codes = _FOLDED if fold else _CODES
         self.in_word = np.ones(256, bool)
         self.in_word[list(separators)] = False
         self._grow(STEP)
@@ -114,7 +118,7 @@ class Hasher:
             self._grow(len(data))
         first, end = self.spans(data, starts)
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * self.powers[: len(data)], out=sums[1:])
+        np.cumsum(self.codes[data] * self.powers[: len(data)], out=sums[1:])
         keys = (sums[end] - sums[first]) * self.inverses[first]
         return mixed(keys), np.diff(np.searchsorted(first, starts))
 
