@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, near_duplicates, packing, personal_data, quality, tokens
+from marquee.llm import decontamination, language_model, near_duplicates, packing, personal_data, quality, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = quality.quality(docs, quality.train(docs, _table(spark, folder, "labels")))
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     return found.select("doc_id", *quality.COUNTS, failed.alias("base_failed"), (~failed & F.col("fit")).alias("kept"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model of nine tenths of them; the others are held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    found = language_model.text_scores(_table(spark, folder, "documents"), ~held_out)
+    held_out = (~F.col("learn")).alias("held_out")
+    return found.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
