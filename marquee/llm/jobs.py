@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, language_model, near_duplicates, packing, personal_data, quality, tokens
+from marquee.llm import decontamination, language_model, licences, near_duplicates, packing, personal_data, quality, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,21 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     found = language_model.text_scores(_table(spark, folder, "documents"), ~held_out)
     held_out = (~F.col("learn")).alias("held_out")
     return found.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes; ``score`` is the largest share of a notice, 1 for a phrase."""
+    found = licences.licence_notices(_table(spark, folder, "documents"))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    starts, phrases = F.col("places.start"), F.col("places.label")
+    covered = F.coalesce(F.array_max("notices.covered"), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        listed(phrases).alias("base_labels"),
+        listed(F.concat(phrases, F.col("notices.label"))).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(covered).alias("score"),
+    )
