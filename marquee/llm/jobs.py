@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, language_model, licences, near_duplicates, packing, personal_data, quality, tokens
+from marquee.llm import (
+    chats,
+    decontamination,
+    language_model,
+    languages,
+    licences,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    tokens,
+    url_rules,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +108,41 @@ def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.concat(phrases, F.col("notices.label"))).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(covered).alias("score"),
     )
+
+
+#: Addresses that are not to be crawled, and exceptions.
+URL_RULES = (
+    ("block", "net/"),
+    ("allow", "example.net/en/"),
+    ("block", "example.com/de/"),
+    ("allow", "org/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, and the rule for addresses that says so."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judged_urls(pages, url_rules.rule_table(spark, URL_RULES)).drop("url")
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and every page; rows of documents have a ``doc_id``, of pages a ``page_id``.
+
+    A document declares its language in ``lang`` and comes from a source, as a page does from a host.
+    """
+    docs, pages = _table(spark, folder, "documents"), _table(spark, folder, "pages")
+    model = languages.train(docs)
+    none = F.lit(None).cast("long")
+    texts = docs.select("doc_id", none.alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    visible = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    stated = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1)
+    sites = pages.select(
+        none.alias("doc_id"), "page_id", visible.alias("text"), stated.alias("declared"), url_rules.host_of("url").alias("host")
+    )
+    found = languages.identified(texts.union(sites), model, keys=["doc_id", "page_id"])
+    return found.withColumn("kept", F.col("language").isNotNull())
+
+
+def training_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged conversations as training text, without snapshots of longer ones."""
+    return chats.rendered_conversations(_table(spark, folder, "conversations"))
