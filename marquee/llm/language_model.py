@@ -12,8 +12,8 @@ are smoothed so that the probabilities of all continuations of a state sum to on
 The model of a large corpus fits no single machine, so no task ever has all of it.
 Texts are dealt into blocks of bounded size. Each block counts its own words and
 pairs; the counts are summed over all blocks, by shares of the keys; and each block
-gets back the sums that differ from its own counts. That is the part of the automaton
-that its texts can reach, with exactly the weights of the whole.
+gets back what the others add to its own counts, in the order of its keys. That is the
+part of the automaton that its texts can reach, with exactly the weights of the whole.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from marquee.llm.storage import stored
 from marquee.llm.words import Hasher, mixed
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _END = np.uint64(0x5851F42D4C957F2D) & ~np.uint64(1)
 _PAIR = np.uint64(1)  # the last bit tells keys of pairs from those of words
 
@@ -58,14 +58,25 @@ class Block:
         self.arc_counts = np.bincount(self.arc[learned[at]], minlength=len(pairs))
 
 
+    def order(self) -> np.ndarray:
+        """Places of the words' and then the pairs' keys in the order in which blocks exchange counts."""
+        return np.argsort(np.concatenate([self.word_keys, self.arc_keys]))
+
+    def add(self, more: np.ndarray) -> None:
+        """Add the counts of all other blocks, given in the order of ``order``."""
+        every = np.empty(len(more), np.int64)
+        every[self.order()] = more
+        self.word_counts = self.word_counts + every[: len(self.word_counts)]
+        self.arc_counts = self.arc_counts + every[len(self.word_counts) :]
+
+
 def _count(shares: int) -> Callable:
     def count(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
         block = Block(texts["text"].chunk(0), np.asarray(texts["learn"]).astype(bool))
-        keys = np.concatenate([block.word_keys, block.arc_keys])
-        counts = np.concatenate([block.word_counts, block.arc_counts])
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.uint32)
+        order = block.order()
+        keys = np.concatenate([block.word_keys, block.arc_keys])[order]
+        counts = np.concatenate([block.word_counts, block.arc_counts])[order].astype(np.uint32)
         limits = np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)
         cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
         parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
@@ -82,25 +93,24 @@ def _count(shares: int) -> Callable:
 
 
 def _sum(parts: pa.Table) -> pa.Table:
-    """For each block, its keys whose sums over all blocks differ from its own counts; and figures of the share."""
+    """For each block, what the others add to the counts of its keys; and figures of the share in its first row."""
     keys = [np.frombuffer(x.as_py(), np.uint64) for x in parts["keys"]]
     counts = [np.frombuffer(x.as_py(), np.uint32) for x in parts["counts"]]
     every, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(at, np.concatenate(counts), len(every)).astype(np.int64)
+    sums = np.zeros(len(every), np.int64)
+    np.add.at(sums, at, np.concatenate(counts))
     trained = sums[every & _PAIR == 0]
-    out_keys, out_sums, start = [], [], 0
-    for own_keys, own_counts in zip(keys, counts, strict=True):
-        total = sums[at[start : start + len(own_keys)]]
-        start += len(own_keys)
-        differ = total != own_counts
-        out_keys.append(own_keys[differ].tobytes())
-        out_sums.append(total[differ].tobytes())
+    more, start = [], 0
+    for own in counts:
+        more.append((sums[at[start : start + len(own)]] - own).astype("<u8" if sums.max() >> 32 else "<u4").tobytes())
+        start += len(own)
     rest = [0] * (len(keys) - 1)
     return pa.table(
         {
+            "share": parts["share"],
             "block": parts["block"],
-            "keys": pa.array(out_keys, pa.binary()),
-            "sums": pa.array(out_sums, pa.binary()),
+            "more": pa.array(more, pa.binary()),
+            "width": pa.array([8 if sums.max() >> 32 else 4] * len(more), pa.int32()),
             "types": pa.array([int((trained > 0).sum()), *rest], pa.int64()),
             "tokens": pa.array([int(trained.sum()), *rest], pa.int64()),
         }
@@ -108,27 +118,26 @@ def _sum(parts: pa.Table) -> pa.Table:
 
 
 def _score(types: int, tokens: int, weight: float) -> Callable:
-    def updated(counts: np.ndarray, keys: np.ndarray, known: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-        return np.where(known[at] == keys, sums[at], counts) if len(known) else counts
-
     def score(texts: pa.Table, parts: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
         if not texts.num_rows:
             return pa.table({n: pa.array([], t) for n, t in _SCORES.items()})
         block = Block(texts["text"].chunk(0), np.asarray(texts["learn"]).astype(bool))
-        known = np.frombuffer(b"".join(x.as_py() for x in parts["keys"]), np.uint64)
-        sums = np.frombuffer(b"".join(x.as_py() for x in parts["sums"]), np.int64)
-        order = np.argsort(known)
-        known, sums = known[order], sums[order]
-        words = updated(block.word_counts, block.word_keys, known, sums)
-        arcs = updated(block.arc_counts, block.arc_keys, known, sums)
-
+        parts = parts.sort_by("share")
+        block.add(
+            np.concatenate(
+                [
+                    np.frombuffer(more.as_py(), f"<u{width.as_py()}")
+                    for more, width in zip(parts["more"], parts["width"], strict=True)
+                ]
+            )
+        )
+        words = block.word_counts
         root = (words + 0.1) / (tokens + 0.1 * (types + 1))
         base = np.log10(root)[block.word]
         seen = words[block.state]
         failure = weight / (seen + weight)
-        own = arcs[block.arc] / (seen + weight)
+        own = block.arc_counts[block.arc] / (seen + weight)
         taken = base.copy()
         taken[block.inner] = np.log10(own + failure * root[block.word[block.inner]])
         add = lambda x: np.add.reduceat(x, block.starts[:-1])
@@ -183,11 +192,11 @@ def text_scores(
     by_block = texts.groupBy("block")
     counted = by_block.applyInArrow(_count(blocks), "share int, block long, keys binary, counts binary")
     parts = counted.groupBy("share").applyInArrow(
-        _sum, "block long, keys binary, sums binary, types long, tokens long"
+        _sum, "share int, block long, more binary, width int, types long, tokens long"
     )
     parts = stored(parts)
     types, tokens = parts.agg(F.sum("types"), F.sum("tokens")).first()
-    scored = by_block.cogroup(parts.select("block", "keys", "sums").groupBy("block")).applyInArrow(
+    scored = by_block.cogroup(parts.select("share", "block", "more", "width").groupBy("block")).applyInArrow(
         _score(types or 0, tokens or 0, weight),
         "id long, learn boolean, n_tokens long, n_known long, base_score double, score double",
     )
