@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marquee.llm.words import batches
 
 BATCH_BYTES = 4 << 20
-#: Words whose ids a task remembers; when it has more, it starts afresh.
-REMEMBERED = 1_000_000
+#: After so many new words a task forgets those that it hasn't met since the last time.
+REMEMBERED = 400_000
 
 
 #: Letters with one lower-case form and no decomposition to undo, then ASCII marks other than apostrophes.
@@ -42,22 +42,34 @@ class WordTokenizer(dict):
         self.tokenizer = Tokenizer.from_file(file)
         self.model = self.tokenizer.model
         self.remembered = remembered
+        self.older: dict[bytes, bytes] = {}
+        self.marks = {"": b""}
 
-    def _plain(self, part: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(_LETTERS))] if part else []
+    def _plain(self, part: str) -> bytes:
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(_LETTERS)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(part)])
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if plain := _PLAIN.fullmatch(text):
-            ids = self._plain(plain[1]) + self._plain(plain[2])
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        found = self.older.get(word)
+        if found is None:
+            text = word.decode()
+            if plain := _PLAIN.fullmatch(text):
+                letters, marks = plain.groups()
+                if marks not in self.marks:
+                    if len(self.marks) > 10_000:
+                        self.marks = {"": b""}
+                    self.marks[marks] = self._plain(marks)
+                found = self._plain(letters) + self.marks[marks]
+            else:
+                found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
         return found
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
         if len(self) > self.remembered:
+            self.older = dict(self)
             self.clear()
         # Names of special tokens, such as <|end|>, are told by their case.
         return b"".join(map(self.__getitem__, (text if b"<" in text else text.lower()).split()))
