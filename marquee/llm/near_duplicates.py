@@ -191,7 +191,8 @@ def near_duplicates(
     open_rows = open_rows.select(
         "id", "component", "band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
     )
-    late = (
+    # Written here, so that no task has to run the Python of two steps at once.
+    late = checkpointed(
         open_rows.join(sets, "id")
         .groupBy("band", "key", "i", "j")
         .applyInArrow(_joining(threshold), "a long, b long")

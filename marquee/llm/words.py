@@ -148,7 +148,10 @@ def distinct(words: Words) -> Words:
 
 
 def batches(column_batches: Iterator[pa.RecordBatch], bytes_at_once: int, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds at most so many bytes of text, or one row."""
+    """Cut Arrow batches so that each holds at most so many bytes of text, or one row.
+
+    At the end, memory that Arrow holds in reserve goes back to the system, since worker processes live on.
+    """
     for batch in column_batches:
         if not batch.num_rows:
             continue
@@ -158,3 +161,4 @@ def batches(column_batches: Iterator[pa.RecordBatch], bytes_at_once: int, text:
             last = max(first + 1, int(np.searchsorted(starts, starts[first] + bytes_at_once, "right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()
