@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         if not args.folder and args.report:
             args.folder = args.report
         spark = build_session(app_name="marquee-layout")
-        folder = layout.folder_for(args.prepare_layout, args.folder, args.buckets)
+        folder = layout.folder_for(spark, args.prepare_layout, args.folder, args.buckets)
         layout.prepare(spark, args.folder, folder, args.buckets)
         print(folder)
         return 0

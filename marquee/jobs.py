@@ -16,6 +16,7 @@ takes its period as a keyword to run any other.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ from marquee.plans import audits, box_office, compare, legacy, monthly, reconcil
 from marquee.plans import tax_return as tr
 from marquee.sources import layout, sinks, validation
 from marquee.streaming import tickets as ticket_streams
-from marquee.sources.catalog import load_catalog, read_with_arrival
+from marquee.sources.catalog import TABLES, load_catalog, read_with_arrival
 
 RETURN_PERIOD = Period.of("2024-11-01", "2024-12-31")
 RECONCILE_PERIOD = Period.of("2024-11-01", "2024-12-30")
@@ -51,6 +52,21 @@ def _cat(spark: SparkSession, path: str, strict: bool = False):
     return load_catalog(spark, path, site=site, strict=strict)
 
 
+def _kept(spark: SparkSession, job: str, path: str, tables: Iterable[str] = TABLES) -> str:
+    """Folder for a job's state over the present content of its tables, apart for each source and site.
+
+    A stopped run resumes there. Once a table has new, late or corrected rows, the job starts afresh.
+    """
+    tag = sinks.data_tag(spark, path, tables, spark.conf.get(SITE_CONF, None) or None)
+    return f"{sinks.work_dir(spark)}/{job}/data={tag}"
+
+
+def _filing(spark: SparkSession, report: str, path: str, period: Period) -> str:
+    """A new folder for each run of a filed report, so earlier filings stay as they are."""
+    site = spark.conf.get(SITE_CONF, None) or "all"
+    return sinks.run_folder(spark, f"{report}/source={sinks.source_tag(path)}/site={site}/period={period.label()}")
+
+
 # --- Current rules: programme side -------------------------------------------------
 
 
@@ -145,7 +161,7 @@ def tax_return(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, e
     """Build the return and file it as a table for the period; returns the filed rows."""
     cat = _cat(spark, path, strict=True)
     ret = tr.tax_return(cat, period, event_id)
-    out = f"{sinks.work_dir(spark)}/tax_return/source={sinks.source_tag(path)}/period={period.label()}"
+    out = _filing(spark, "tax_return", path, period)
     return sinks.write_and_read(spark, tr.sort_return(ret), out)
 
 
@@ -154,7 +170,7 @@ def venue_tax_returns(spark: SparkSession, path: str, period: Period = RETURN_PE
     as one table partitioned by venue so every cinema reads its own; returns the filed rows."""
     cat = _cat(spark, path, strict=True)
     ret = tr.sort_return(tr.tax_return(cat, period, by_venue=True))
-    out = f"{sinks.work_dir(spark)}/venue_tax_returns/source={sinks.source_tag(path)}/period={period.label()}"
+    out = _filing(spark, "venue_tax_returns", path, period)
     return sinks.write_and_read(spark, ret, out, partition_by=["venue_id"])
 
 
@@ -219,14 +235,14 @@ def return_daily_totals(spark: SparkSession, path: str, period: Period = RETURN_
 def source_daily_totals(spark: SparkSession, path: str, period: Period = RECONCILE_PERIOD) -> DataFrame:
     """Daily totals from the sales tables, written as a table."""
     totals = settlement.sort_totals(reconcile.source_daily_totals(_cat(spark, path, strict=True), period), "report_date")
-    out = f"{sinks.work_dir(spark)}/source_daily_totals/source={sinks.source_tag(path)}/period={period.label()}"
+    out = _filing(spark, "source_daily_totals", path, period)
     return sinks.write_and_read(spark, totals, out)
 
 
 def venue_daily_totals(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
     """Per-cinema daily totals, written partitioned by venue so each site reads its own."""
     totals = reconcile.venue_daily_totals(_cat(spark, path), period)
-    out = f"{sinks.work_dir(spark)}/venue_daily_totals/source={sinks.source_tag(path)}/period={period.label()}"
+    out = _filing(spark, "venue_daily_totals", path, period)
     return sinks.write_and_read(spark, totals, out, partition_by=["venue_id"])
 
 
@@ -258,7 +274,7 @@ def ticket_items_dedup(spark: SparkSession, path: str) -> DataFrame:
 
 def current_tariff_prices(spark: SparkSession, path: str) -> DataFrame:
     """Merge newly entered tariff rows into the current-price table kept for this source; returns it."""
-    root = f"{sinks.work_dir(spark)}/current_tariff_prices/format={upserts.PRICES_FORMAT}/source={sinks.source_tag(path)}"
+    root = _kept(spark, f"current_tariff_prices/format={upserts.PRICES_FORMAT}", path, ["tariff_prices"])
     return upserts.upsert_current_prices(spark, _cat(spark, path), root)
 
 
@@ -548,7 +564,7 @@ def streaming_void_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def showing_location_summary_upsert(spark: SparkSession, path: str) -> DataFrame:
     """Merge every sales day not yet merged into the showing-location summary; returns it."""
-    root = f"{sinks.work_dir(spark)}/showing_location_summary/format={upserts.SUMMARY_FORMAT}/source={sinks.source_tag(path)}"
+    root = _kept(spark, f"showing_location_summary/format={upserts.SUMMARY_FORMAT}", path)
     return upserts.run_summary_backfill(spark, _cat(spark, path), root)
 
 
@@ -560,10 +576,7 @@ FILED_MONTHS = [Period.month(2024, 11), Period.month(2024, 12), Period.month(202
 
 def monthly_reports_run(spark: SparkSession, path: str, month: Period = FILING_MONTH) -> DataFrame:
     """Build and write the month's return and every report on it; rerunning keeps finished reports."""
-    root = (
-        f"{sinks.work_dir(spark)}/monthly_reports/format={monthly.RUN_FORMAT}"
-        f"/source={sinks.source_tag(path)}/month={month.label()}"
-    )
+    root = f"{_kept(spark, f'monthly_reports/format={monthly.RUN_FORMAT}', path)}/month={month.label()}"
     return monthly.run_month(spark, _cat(spark, path, strict=True), month, root)
 
 

@@ -180,7 +180,9 @@ def film_runs(cat: Catalog) -> DataFrame:
         .groupBy("film_code")
         .agg(F.sum("paid").cast("bigint").alias("paid"), _gross().alias("gross"))
     )
-    return schedule.join(sales, "film_code", "left").select(
+    # A missing film code is a group like any other.
+    sales = sales.withColumnRenamed("film_code", "sold_code")
+    return schedule.join(sales, schedule["film_code"].eqNullSafe(sales["sold_code"]), "left").select(
         "film_code",
         "first_day",
         "last_day",

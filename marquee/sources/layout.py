@@ -61,14 +61,18 @@ def load(spark: SparkSession, root: str, layout: str, buckets: int) -> Catalog:
     return Catalog(**frames, ticket_buckets=buckets)
 
 
-def folder_for(layout_root: str, root: str, buckets: int) -> str:
-    """Where the bucketed copy of the tables under ``root`` lives."""
-    return f"{layout_root.rstrip('/')}/source={sinks.source_tag(root)}/buckets={buckets}"
+def _base(spark: SparkSession, layout_root: str, root: str) -> str:
+    return f"{layout_root.rstrip('/')}/data={sinks.data_tag(spark, root, BUCKET_KEYS)}"
+
+
+def folder_for(spark: SparkSession, layout_root: str, root: str, buckets: int) -> str:
+    """Where a bucketed copy of the present content of the tables under ``root`` lives."""
+    return f"{_base(spark, layout_root, root)}/buckets={buckets}"
 
 
 def prepared(spark: SparkSession, layout_root: str, root: str) -> tuple[str, int] | None:
-    """The folder and bucket count of a finished copy for ``root``, if one exists."""
-    base = f"{layout_root.rstrip('/')}/source={sinks.source_tag(root)}"
+    """The folder and bucket count of a finished copy of what ``root`` holds now, if one exists."""
+    base = _base(spark, layout_root, root)
     for value in sorted((v for v in sinks.partition_values(spark, base, "buckets") if v), key=int, reverse=True):
         folder = f"{base}/buckets={value}"
         if all(sinks.is_committed(spark, f"{folder}/{name}") for name in BUCKET_KEYS):

@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_CONF = "marquee.output.dir"
 
@@ -80,8 +82,8 @@ def write_and_read(
 ) -> DataFrame:
     """Write a report and return it as read back, keeping the written column order."""
     write_table(df, path, partition_by=partition_by)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+    # With the declared schema, since the types of partition columns are otherwise guessed from folder names.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -110,6 +112,21 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
 
 
+def data_tag(spark: SparkSession, root: str, tables: Iterable[str], site: str | None = None) -> str:
+    """Short name for the present content of some tables of a source folder, or of one site's part of them.
+
+    It changes whenever a file is added, replaced or removed, so state kept under it is never read for
+    data it was not made from. Only the files' names, sizes and times are read, by Spark.
+    """
+    part = f"/site={site}" if site else ""
+    paths = [f"{root.rstrip('/')}/{name}.parquet{part}" for name in sorted(tables)]
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    state = files.agg(
+        F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20, 0)"))
+    ).first()
+    return hashlib.sha1(f"{root.rstrip('/')}|{site or ''}|{state[0]}|{state[1]}".encode()).hexdigest()[:16]
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the session's checkpoint folder, lineage cut.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.functions.flags import is_true, not_true
 from marquee.operators.lines import distinct_links, showing_location_facts, slot_list_prices
 from marquee.sources import sinks
-from marquee.sources.catalog import SCHEMAS, Catalog, load_catalog, table_path
+from marquee.sources.catalog import SCHEMAS, TABLES, Catalog, load_catalog, table_path
 
 
 def ticket_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -107,7 +107,7 @@ LINE_BUCKETS = 64
 
 
 def stored_line_days(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The static ticket lines, written once per stream folder as a table bucketed by ticket_id.
+    """The static ticket lines, written once per state of their tables as a table bucketed by ticket_id.
 
     Each micro-batch joins its tickets to these rows. Because the stored
     table is already hash-partitioned by ticket_id, only the micro-batch is
@@ -138,7 +138,13 @@ def stored_line_days(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 
 def run_day_totals(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Bring the running day totals up to date with every ticket file present, and return them."""
+    """Bring the running day totals up to date with every ticket file present, and return them.
+
+    New ticket files are added to the totals. When links, cart lines or prices have changed, tickets that
+    were counted before may have got a line or another price, so all tickets are counted anew.
+    """
+    others = sinks.data_tag(spark, root, [name for name in TABLES if name != "tickets"])
+    folder = f"{folder}/lines={others}"
     line_days = stored_line_days(spark, root, folder)
     _run_complete(day_totals(ticket_stream(spark, root, max_files_per_trigger), line_days), folder, "day_totals")
     return _read_or_empty(spark, f"{folder}/day_totals", day_totals_schema())

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from pathlib import Path
 import tempfile
 from decimal import Decimal
 
@@ -187,10 +188,7 @@ def test_jobs_write_their_tables(spark):
     assert dedup.agg(F.sum("copies")).first()[0] == load_catalog(spark, SAMPLE).ticket_items.count()
     jobs.venue_daily_totals(spark, SAMPLE)
     source_dir = f"{work}/venue_daily_totals/source={sinks.source_tag(SAMPLE)}"
-    folders = os.listdir(source_dir)
-    assert any(name.startswith("period=") for name in folders)
-    period_dir = f"{source_dir}/{folders[0]}"
-    assert any(name.startswith("venue_id=") for name in os.listdir(period_dir))
+    assert any(Path(source_dir).glob("site=all/period=*/run-*/venue_id=*"))
 
 
 def test_royalties_round_once(spark):

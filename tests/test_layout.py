@@ -23,7 +23,7 @@ PERIOD = Period.of("2024-11-01", "2024-12-31")
 @pytest.fixture(scope="module")
 def bucketed(spark):
     root = tempfile.mkdtemp(prefix="marquee-layout-")
-    folder = layout.folder_for(root, SAMPLE, 8)
+    folder = layout.folder_for(spark, root, SAMPLE, 8)
     layout.prepare(spark, SAMPLE, folder, 8)
     return root, layout.load(spark, SAMPLE, folder, 8)
 
@@ -67,7 +67,7 @@ def test_command_line_prepares_and_uses_a_layout(spark):
 
     root = tempfile.mkdtemp(prefix="marquee-layout-cli-")
     assert main(["--prepare-layout", root, SAMPLE, "--buckets", "4"]) == 0
-    assert layout.prepared(spark, root, SAMPLE) == (layout.folder_for(root, SAMPLE, 4), 4)
+    assert layout.prepared(spark, root, SAMPLE) == (layout.folder_for(spark, root, SAMPLE, 4), 4)
     out = tempfile.mkdtemp(prefix="marquee-layout-cli-") + "/box"
     try:
         assert main(["venue_daily_box_office", SAMPLE, "--layout", root, "--out", out]) == 0
