@@ -33,8 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marquee", description="Run one box-office report.")
     parser.add_argument("report", nargs="?", help="report name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding the sales tables")
-    parser.add_argument("--start", help="first day of the period (reports that take one)")
+    parser.add_argument("--start", help="first day of the period, month or day (reports that take one)")
     parser.add_argument("--end", help="last day of the period")
+    parser.add_argument("--film", help="film code to report on (reports that take one)")
     parser.add_argument("--event", type=int, help="film event to report on (reports that take one)")
     parser.add_argument("--site", help="run on one cinema's site=<name> partition of the tables")
     parser.add_argument("--out", help="folder to write the result to")
@@ -71,9 +72,20 @@ def main(argv: list[str] | None = None) -> int:
     params = inspect.signature(job).parameters
     kwargs = {}
     if args.start or args.end:
-        if "period" not in params:
+        taken = next((name for name in ("period", "month", "day", "months") if name in params), None)
+        if taken is None:
             parser.error(f"{args.report} takes no period")
-        kwargs["period"] = Period.of(args.start or args.end, args.end or args.start)
+        period = Period.of(args.start or args.end, args.end or args.start)
+        if taken in ("month", "months"):
+            whole = Period.month(period.start.year, period.start.month)
+            if period not in (whole, Period.of(str(period.start), str(period.start))):
+                parser.error(f"{args.report} takes one month: give its first and last day, or any one day of it")
+            period = whole
+        kwargs[taken] = [period] if taken == "months" else period
+    if args.film is not None:
+        if "film_code" not in params:
+            parser.error(f"{args.report} takes no film code")
+        kwargs["film_code"] = args.film
     if args.event is not None:
         if "event_id" not in params:
             parser.error(f"{args.report} takes no film event")

@@ -58,8 +58,16 @@ def _kept(lines: DataFrame, keep_voided_comps: bool) -> DataFrame:
 
 
 def _repriced(df: DataFrame, general: DataFrame) -> DataFrame:
-    """Comps take the showing's general price when it has one, else keep their own."""
-    return df.join(general, SHOWING_KEY, "left").withColumn(
+    """Comps take the showing's general price when it has one, else keep their own.
+
+    If ``general`` has a ``venue_id``, it is each cinema's own price; locations without one are a cinema too.
+    """
+    keys = [c for c in general.columns if c != "general_price"]
+    general = general.withColumnsRenamed({c: f"general_{c}" for c in keys})
+    same = [
+        F.col(c).eqNullSafe(F.col(f"general_{c}")) if c == "venue_id" else F.col(c) == F.col(f"general_{c}") for c in keys
+    ]
+    return df.join(general, same, "left").drop(*(f"general_{c}" for c in keys)).withColumn(
         "price",
         F.when(
             (F.col("movement") == F.lit(COMP)) & F.col("general_price").isNotNull(),
@@ -132,7 +140,7 @@ def movement_counts(
             "tariff_id", F.lit(None).cast("bigint")
         )
         matched = matched.unionByName(flat.select(*matched.columns))
-    general = general_price(offers)
+    general = general_price(offers, by_venue)
     return (
         _repriced(matched, general)
         .groupBy(*venue, *SHOWING_KEY, "price", "movement")

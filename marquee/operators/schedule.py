@@ -154,13 +154,15 @@ def showing_offers(
     ).select(*venue, *SHOWING_KEY, "price", "is_default", "tariff_letter")
 
 
-def general_price(offers: DataFrame) -> DataFrame:
+def general_price(offers: DataFrame, by_venue: bool = False) -> DataFrame:
     """Per showing, the highest default-tariff price, else the highest price.
 
+    With ``by_venue`` each cinema has its own, even where two share a screen code, film and start.
     Two maxima in one aggregate instead of a ranking window, so it combines
     map-side and never holds a showing's offers in one task.
     """
-    return offers.groupBy(*SHOWING_KEY).agg(
+    venue = ["venue_id"] if by_venue else []
+    return offers.groupBy(*venue, *SHOWING_KEY).agg(
         F.coalesce(
             F.max(F.when(F.col("is_default") == F.lit(True), F.col("price"))),
             F.max("price"),

@@ -67,7 +67,7 @@ def assemble_return(
     cal = calendar.alias("c")
     cond = (F.col("c.screen_code") == F.col("o.screen_code")) & (F.col("c.report_date") == F.col("o.offer_date"))
     if by_venue:
-        cond = cond & (F.col("c.venue_id") == F.col("o.venue_id"))
+        cond = cond & F.col("c.venue_id").eqNullSafe(F.col("o.venue_id"))
     venue = [F.col("c.venue_id").alias("venue_id")] if by_venue else []
     with_offers = cal.join(offer_rows.alias("o"), cond, "left").select(
         *venue,
@@ -92,7 +92,7 @@ def assemble_return(
         "quantity",
         "first_ticket",
     )
-    count_cond = (F.col("venue_id") == F.col("k_venue")) if by_venue else F.lit(True)
+    count_cond = F.col("venue_id").eqNullSafe(F.col("k_venue")) if by_venue else F.lit(True)
     rows = with_offers.join(
         cnt,
         count_cond
@@ -102,11 +102,12 @@ def assemble_return(
         & (F.col("starts_at") == F.col("k_start"))
         & (F.col("price") == F.col("k_price")),
         "left",
-    ).join(
-        numbers.select(*(["venue_id"] if by_venue else []), "starts_at", "showing_number"),
-        (["venue_id"] if by_venue else []) + ["starts_at"],
-        "left",
     )
+    number = numbers.select(
+        *([F.col("venue_id").alias("n_venue")] if by_venue else []), F.col("starts_at").alias("n_start"), "showing_number"
+    )
+    same_venue = F.col("venue_id").eqNullSafe(F.col("n_venue")) if by_venue else F.lit(True)
+    rows = rows.join(number, same_venue & (F.col("starts_at") == F.col("n_start")), "left")
 
     dark = F.col("price").isNull()
     is_comp = F.col("movement") == F.lit(COMP)

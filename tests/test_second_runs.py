@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee import jobs
+from marquee.__main__ import main
 from marquee.operators.lines import current_tariff_prices
-from marquee.plans import box_office
+from marquee.period import Period
+from marquee.plans import box_office, tax_return
 from marquee.sources import layout
 from marquee.sources.catalog import TABLES, load_catalog
 from marquee.streaming import tickets as streams
@@ -95,3 +99,33 @@ def test_a_missing_film_code_keeps_its_sales(spark, source):
     runs = box_office.film_runs(load_catalog(spark, source))
     assert runs.where("film_code IS NULL").first()["paid"] > 0
     assert runs.agg(F.sum("paid")).first()[0] == before
+
+
+def test_cinemas_that_share_a_screen_code_or_have_no_id_lose_no_ticket(spark, source):
+    period = Period.of("2024-12-01", "2024-12-10")
+    cat = load_catalog(spark, str(data_root() / "sf0.001"))
+    # Made-up catalogue: every cinema has the same screen codes, and one cinema's locations have lost its id.
+    place = cat.locations.select("location_id", F.row_number().over(Window.partitionBy("venue_id").orderBy("location_id")).alias("n"))
+    screens = cat.screens.join(place, "location_id").withColumn("screen_code", F.format_string("%06d", "n")).drop("n")
+    one = cat.locations.agg(F.min("venue_id")).first()[0]
+    locations = cat.locations.withColumn("venue_id", F.when(F.col("venue_id") != one, F.col("venue_id")))
+    _store(spark, source, "screens", screens.select(*cat.screens.columns))
+    _store(spark, source, "locations", locations.select(*cat.locations.columns))
+    returns = tax_return.tax_return(load_catalog(spark, source), period, by_venue=True)
+    own = tax_return.tax_return(cat, period, by_venue=True)
+    total = lambda df: df.agg(F.sum("quantity")).first()[0]
+    assert total(returns) == total(own) > 0
+    assert total(returns.where("venue_id IS NULL")) == total(own.where(F.col("venue_id") == one))
+
+
+def test_the_command_line_chooses_month_and_day(source):
+    out = tempfile.mkdtemp(prefix="marquee-second-run-cli-")
+    calls = {}
+    for report, options in (("monthly_reports_run", ["--start", "2024-11-01", "--end", "2024-11-30"]), ("ticket_audit", ["--start", "2024-11-20"])):
+        with patch.object(jobs, report, autospec=True) as job:
+            job.__module__ = jobs.__name__
+            with patch("marquee.__main__.available", return_value={report: job}), patch("marquee.__main__.sinks.write_table"):
+                assert main([report, source, *options, "--out", out]) == 0
+            calls[report] = job.call_args.kwargs
+    assert calls["monthly_reports_run"] == {"month": Period.month(2024, 11)}
+    assert calls["ticket_audit"] == {"day": Period.of("2024-11-20", "2024-11-20")}
