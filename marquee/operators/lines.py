@@ -56,8 +56,8 @@ def ticket_lines(
     Inner joins: links to missing tickets or missing cart lines drop out.
     ``tickets`` may be a filtered or streaming tickets frame. ``scope`` is a
     frame of showing_location_id values (the showing-locations of a
-    reporting period): cart lines are restricted to it before anything is
-    shuffled, so a monthly report moves that month's lines, not the history.
+    reporting period): cart lines are restricted to it before they meet
+    links and tickets, which are still shuffled whole unless stored bucketed.
     """
     t = (cat.tickets if tickets is None else tickets).select("ticket_id", *ticket_cols)
     carts = cat.cart_items.select("item_id", *dict.fromkeys(("showing_location_id",) + tuple(cart_cols)))
