@@ -34,15 +34,16 @@ _FOLD[:0x80] = [ord(chr(c).lower()) if chr(c).isalpha() else 0x20 for c in range
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket of each trigram, whether it has a letter and lies in one text, and where texts start."""
+    """Bucket of the trigram at each byte, whether it has a letter, and where texts start."""
     data, starts = text_bytes(texts)
     folded = np.concatenate([_FOLD[data], np.full(2, 0x20, np.uint32)])
     code = folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:]
-    valid = code != 0x202020
-    for back in (1, 2):
-        ends = starts[1:] - back
-        valid[ends[ends >= starts[:-1]]] = False
-    return (code * np.uint32(2654435761)) >> np.uint32(17), valid, starts
+    # Spaces follow the end of a text, not the next one.
+    for back, kept in ((2, 0xFFFF00), (1, 0xFF0000)):
+        last = starts[1:] - back
+        last = last[last >= starts[:-1]]
+        code[last] = code[last] & np.uint32(kept) | np.uint32(0x202020 & ~kept)
+    return (code * np.uint32(2654435761)) >> np.uint32(17), code != 0x202020, starts
 
 
 @dataclass(frozen=True)
