@@ -86,8 +86,8 @@ def train(
                 ["language", "bucket", "n"],
             )
 
-    texts = docs.join(F.broadcast(chosen), F.col(id) == F.col("label_id"))
-    texts = texts.select(F.col(text).cast("string").alias("text"), chosen["language"])
+    texts = docs.select(F.col(id).alias("own_id"), F.col(text).cast("string").alias("text"))
+    texts = texts.join(F.broadcast(chosen), F.col("own_id") == F.col("label_id")).select("text", "language")
     usual = chosen.groupBy("language").count().orderBy(F.desc("count"), "language").limit(100).collect()
     languages = tuple(sorted(r[0] for r in usual if 100 * r[1] >= sum(u[1] for u in usual)))
     counts = texts.filter(F.col("language").isin(*languages)).mapInArrow(counted, "language string, bucket long, n long")

@@ -210,4 +210,4 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates; its columns are unchanged."""
     dropped = near_duplicates(docs, id=id, text=text, **options).filter("NOT kept").select(F.col(id).alias("dropped_id"))
-    return docs.join(dropped, docs[id] == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs[id] == dropped["dropped_id"], "left_anti")

@@ -123,22 +123,23 @@ def pack(pieces: DataFrame, *, length: str = "length", capacity: int = 2048) ->
 
     ``length`` is a column of whole numbers from 1 to ``capacity``. Sequences are numbered from 0 and have
     no gaps between their pieces. All other columns are kept; ``sequence_id`` and ``offset`` are replaced.
+    Names that start with ``packed_`` are taken.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     # The part of the table a piece was computed in, and its number there among those of its length, name it.
     parts = stored(pieces.select(*columns, F.spark_partition_id().alias("packed_part")))
     parts = parts.withColumn("packed_length", F.col(length).cast("int"))
-    own = parts.groupBy("packed_length", "packed_part").agg(F.count("*").alias("n"))
+    own = parts.groupBy("packed_length", "packed_part").agg(F.count("*").alias("packed_here"))
     before = Window.partitionBy("packed_length").orderBy("packed_part").rowsBetween(Window.unboundedPreceding, -1)
-    own = own.select("*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    counts = {r[0]: r[1] for r in own.groupBy("packed_length").agg(F.sum("n")).collect()}
+    own = own.select("*", F.coalesce(F.sum("packed_here").over(before), F.lit(0)).alias("packed_before"))
+    counts = {r[0]: r[1] for r in own.groupBy("packed_length").agg(F.sum("packed_here")).collect()}
     table = np.array(
         [(p.length, p.first, p.pieces, p.sequence, p.offset, p.each) for p in plan(counts, capacity)], np.int64
     ).reshape(-1, 6)
     table = table[np.lexsort((table[:, 1], table[:, 0]))].T
     number = F.row_number().over(Window.partitionBy("packed_length", "packed_part").orderBy(*_orderable(parts, columns)))
-    ranked = parts.withColumn("number", number).join(own.drop("n"), ["packed_length", "packed_part"])
-    ranked = ranked.select(*columns, "packed_length", (F.col("before") + F.col("number") - 1).alias("packed_rank"))
+    ranked = parts.withColumn("packed_number", number).join(own.drop("packed_here"), ["packed_length", "packed_part"])
+    ranked = ranked.select(*columns, "packed_length", (F.col("packed_before") + F.col("packed_number") - 1).alias("packed_rank"))
     schema = pieces.select(*columns).schema.add("sequence_id", "long").add("offset", "long")
     return ranked.mapInArrow(_placed(pieces.sparkSession.sparkContext.broadcast(table), columns), schema)
 

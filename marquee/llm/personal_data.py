@@ -193,6 +193,14 @@ def train(docs: DataFrame, *, text: str = "text") -> SpanClassifier | None:
     return fit(sorted((tuple(r[0]), float(r[1])) for r in counts.collect()))
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def personal_data(docs: DataFrame, *, text: str = "text", spans: str = "spans") -> DataFrame:
     """``docs`` with a column of the personal data in each text, which replaces one of that name.
 
@@ -202,6 +210,7 @@ def personal_data(docs: DataFrame, *, text: str = "text", spans: str = "spans")
     """
     classifier = train(docs, text=text)
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    searched, given = _unused("text_searched", docs), _unused("spans_fixed", docs)
     order = {kind: n for n, kind in enumerate((*FORMATS, *LEARNED))}
 
     def listed(kind: str, found: Column) -> Column:
@@ -210,21 +219,21 @@ def personal_data(docs: DataFrame, *, text: str = "text", spans: str = "spans")
         )
 
     def fixed(kind: str) -> Column:
-        return listed(kind, F.filter(_found("text_searched", kind), lambda s: _valid(kind, s)))
+        return listed(kind, F.filter(_found(searched, kind), lambda s: _valid(kind, s)))
 
     def learned(kind: str) -> Column:
-        apart = lambda s: ~F.exists("spans_fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
+        apart = lambda s: ~F.exists(given, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
         accepted = lambda s: classifier.accepts(_evidence(kind, s)) & apart(s)
-        return listed(kind, F.filter(_found("text_searched", kind), accepted))
+        return listed(kind, F.filter(_found(searched, kind), accepted))
 
-    named = docs.withColumn("text_searched", body).withColumn("spans_fixed", F.concat(*map(fixed, FORMATS)))
-    every = F.concat("spans_fixed", *map(learned, LEARNED)) if classifier else F.col("spans_fixed")
+    named = docs.withColumn(searched, body).withColumn(given, F.concat(*map(fixed, FORMATS)))
+    every = F.concat(given, *map(learned, LEARNED)) if classifier else F.col(given)
     names = F.array(*map(F.lit, order))
     tidy = F.transform(
         F.array_sort(every),
         lambda s: F.struct(names[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
-    return named.withColumn(spans, tidy).drop("text_searched", "spans_fixed")
+    return named.withColumn(spans, tidy).drop(searched, given)
 
 
 def redacted(text: str, spans: str) -> Column:
@@ -247,5 +256,6 @@ def redacted(text: str, spans: str) -> Column:
 
 def without_personal_data(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """``docs`` with personal data in the texts replaced by its kind; other columns and their order are unchanged."""
-    found = personal_data(docs, text=text, spans="spans_found")
-    return found.withColumn(text, redacted(text, "spans_found")).select(*(F.col(f"`{c}`") for c in docs.columns))
+    spans = _unused("spans_found", docs)
+    found = personal_data(docs, text=text, spans=spans)
+    return found.withColumn(text, redacted(text, spans)).select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -172,8 +172,9 @@ def train(
         F.col(id).alias("label_id"), fit_label.alias("fit")
     )
     chosen = chosen.orderBy(F.xxhash64("label_id"), "label_id").limit(sample)
-    texts = docs.join(F.broadcast(chosen), F.col(id) == F.col("label_id"))
-    texts = texts.select(F.col(text).cast("string").alias("text"), "fit", F.expr("pmod(hash(label_id), 2)").alias("half"))
+    texts = docs.select(F.col(id).alias("own_id"), F.col(text).cast("string").alias("text"))
+    texts = texts.join(F.broadcast(chosen), F.col("own_id") == F.col("label_id"))
+    texts = texts.select("text", "fit", F.expr("pmod(hash(label_id), 2)").alias("half"))
     words = texts.filter("half = 0").select("text", "fit").mapInArrow(_words_by_label, "key long, fit long, unfit long")
     totals = texts.filter("half = 0").agg(F.sum("fit"), F.sum(1 - F.col("fit"))).first()
     if not totals[0] or not totals[1]:

@@ -76,5 +76,9 @@ def judged_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", otherwi
     rank = F.struct(F.char_length("rule"), F.col("verdict") == "block", F.col("rule"))
     found = found.agg(F.max_by(F.struct("rule", "verdict"), rank).alias("best"))
     return placed.join(found, ["host", "path"], "left").select(
-        *columns, "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
+        *(placed[c] for c in columns),
+        "host",
+        "path",
+        found["best"]["rule"].alias("rule"),
+        F.coalesce(found["best"]["verdict"], F.lit(otherwise)).alias("verdict"),
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from marquee.llm import chats, languages, url_rules
 
 RULES = [("block", "net/"), ("allow", "a.net/en/"), ("block", "a.net/en/x"), ("allow", "org/fr/")]
@@ -15,7 +17,7 @@ def test_the_longest_rule_decides(spark):
         "http://a.net/en/1", "http://A.NET/en/xy?q", "https://b.a.net/en", "http://anet/en/", "http://net", "http://net/",
         "x://w.org/fr/#a", "x://org/FR/", "no address", "", None, "http://c.net?u=http://w.org/fr/", "http://c.net/", "http://c.net/",
     ]  # made-up addresses
-    pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, host string")
+    pages = spark.createDataFrame([(i, u, "x", "x") for i, u in enumerate(urls)], "page_id long, url string, host string, best string")
     found = url_rules.judged_urls(pages, url_rules.rule_table(spark, RULES)).collect()
     assert len(found) == len(urls)
     for r in found:
@@ -66,7 +68,8 @@ def test_the_pipeline_keeps_clean_documents(spark, tmp_path):
     docs += [(100, docs[0][1], "en", "s", 1), (101, f"{words(20)} {item}", "en", "s", 1), (102, None, "en", "s", None)]
     docs += [(103, f"{words(50)} joe@x.org", "en", "s", 1)]
     kinds = "doc_id long, text string, lang string, source string, n_chars long"
-    spark.createDataFrame(docs, kinds).write.parquet(f"{tmp_path}/documents.parquet")
+    clashing = {name: F.lit("x") for name in ("id", "language", "label_id", "dropped_id", "spans_found", "text_searched")}
+    spark.createDataFrame(docs, kinds).withColumns(clashing).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in found} == {*range(30), 103}
