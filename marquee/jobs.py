@@ -22,11 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import ledger, lines, schedule, scope
 from marquee.period import Period
-from marquee.plans import audits, box_office, compare, legacy, monthly, reconcile, settlement, upserts
+from marquee.plans import (
+    audits,
+    box_office,
+    cash_up,
+    compare,
+    corrections,
+    distributor_returns as by_distributor,
+    legacy,
+    monthly,
+    reconcile,
+    settlement,
+    upserts,
+)
 from marquee.plans import tax_return as tr
-from marquee.sources import layout, sinks, validation
+from marquee.sources import layout, sales_lines, sinks, validation
 from marquee.streaming import tickets as ticket_streams
-from marquee.sources.catalog import TABLES, load_catalog, read_with_arrival
+from marquee.sources.catalog import TABLES, load_catalog, read_late_arrivals
 
 RETURN_PERIOD = Period.of("2024-11-01", "2024-12-31")
 RECONCILE_PERIOD = Period.of("2024-11-01", "2024-12-30")
@@ -445,11 +457,12 @@ def legacy_movements(spark: SparkSession, path: str, period: Period = RETURN_PER
 
 def legacy_last_ticket(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
     """The legacy 'first ticket': highest ticket id per showing, event, tariff row, tariff and kind."""
-    return legacy.legacy_last_ticket(legacy.legacy_movements(_cat(spark, path), period))
+    cat = _cat(spark, path)
+    return legacy.legacy_last_ticket(cat, legacy.legacy_movements(cat, period))
 
 
-def legacy_schedule(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "any") -> DataFrame:
-    """Screen-days paired with every offer of their day at any screen of the data set, as the rule reads."""
+def legacy_schedule(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, pairing: str = "venue") -> DataFrame:
+    """Screen-days paired with every offer of their day at any screen of their cinema."""
     return legacy.legacy_schedule(_cat(spark, path), period, pairing)
 
 
@@ -583,10 +596,36 @@ def monthly_reports_run(spark: SparkSession, path: str, month: Period = FILING_M
 def tax_return_restatement(spark: SparkSession, path: str, months: list[Period] | None = None) -> DataFrame:
     """Lines of filed months' returns changed by late syncs and late voids; restated returns are written."""
     root = sinks.run_folder(spark, "tax_return_restatement")
-    arrivals = read_with_arrival(spark, path, "tickets")
+    arrivals = read_late_arrivals(spark, path, site=spark.conf.get(SITE_CONF, None) or None)
     return monthly.restatement(spark, _cat(spark, path), arrivals, months or FILED_MONTHS, root)
 
 
+def tax_return_corrections(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Per screen and day, the tax the return leaves out for flat-price tickets or counts twice, and the tax due."""
+    return corrections.tax_return_corrections(_cat(spark, path), period)
+
+
+def distributor_returns(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """Write each distributor's part of the return as a return of its own; gives a control total for each."""
+    root = _filing(spark, "distributor_returns", path, period)
+    lines = by_distributor.write_distributor_returns(tr.tax_return(_cat(spark, path), period), root)
+    return by_distributor.distributor_totals(lines)
+
+
+# --- Sales --------------------------------------------------------------------------
+
+
+def terminal_cash_up(spark: SparkSession, path: str) -> DataFrame:
+    """Takings, refunds and the net to account for, per selling terminal and day."""
+    return cash_up.terminal_cash_up(_cat(spark, path))
+
+
+def sales_lines_load(spark: SparkSession, path: str) -> DataFrame:
+    """Write every resolved ticket line by showing month, and quarantine the rest; gives the lines."""
+    root = _kept(spark, "sales_lines/format=1", path)
+    return sales_lines.load_sales_lines(_cat(spark, path), root)
+
+
 # --- Rule sets side by side ----------------------------------------------------------
 
 

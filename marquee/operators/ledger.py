@@ -99,6 +99,45 @@ def ticket_movements(
     )
 
 
+def slot_counts(cat: Catalog, prog: DataFrame, keep_voided_comps: bool = False) -> DataFrame:
+    """Tickets and lowest ticket id per (showing_location_id, tariff_id, movement) of the programme."""
+    lines = _kept(ticket_lines(cat, scope=prog), keep_voided_comps)
+    return (
+        lines.select(
+            "ticket_id", *SLOT, F.explode(movements(F.col("is_voided"), F.col("is_comp"))).alias("movement")
+        )
+        .groupBy(*SLOT, "movement")
+        .agg(F.count(F.lit(1)).alias("quantity"), F.min("ticket_id").alias("first_ticket"))
+    )
+
+
+def _flat_matched(per_slot: DataFrame, prog: DataFrame, venue: list[str]) -> DataFrame:
+    """Counts at showing-locations without tariff rows, with their showing key and flat price."""
+    flat_slots = prog.where(F.col("tariff_price_id").isNull()).select(
+        "showing_location_id", *venue, *SHOWING_KEY, F.col("flat_price").alias("price")
+    )
+    per_location = per_slot.groupBy("showing_location_id", "movement").agg(
+        F.sum("quantity").alias("quantity"), F.min("first_ticket").alias("first_ticket")
+    )
+    return per_location.join(flat_slots, "showing_location_id").withColumn("tariff_id", F.lit(None).cast("bigint"))
+
+
+def _per_price(matched: DataFrame, offers: DataFrame, by_venue: bool = False) -> DataFrame:
+    """Matched counts at their taxable price, summed per showing key, price and movement."""
+    key = [*(["venue_id"] if by_venue else []), *SHOWING_KEY, "price", "movement"]
+    return (
+        _repriced(matched, general_price(offers, by_venue))
+        .groupBy(*key)
+        .agg(F.sum("quantity").cast("bigint").alias("quantity"), F.min("first_ticket").alias("first_ticket"))
+        .select(*key, "quantity", "first_ticket")
+    )
+
+
+def flat_price_counts(per_slot: DataFrame, prog: DataFrame, offers: DataFrame) -> DataFrame:
+    """``movement_counts`` of the tickets that it leaves out: those sold at a flat price."""
+    return _per_price(_flat_matched(per_slot, prog, []), offers)
+
+
 def movement_counts(
     cat: Catalog,
     period: Period,
@@ -109,6 +148,7 @@ def movement_counts(
     offers: DataFrame | None = None,
     include_flat_price: bool = False,
     by_venue: bool = False,
+    per_slot: DataFrame | None = None,
 ) -> DataFrame:
     """Tickets and lowest ticket id per showing key, price and movement.
 
@@ -116,37 +156,16 @@ def movement_counts(
     priced slot and is not counted. ``include_flat_price`` counts such
     tickets at the showing-location's flat price, whatever their line's tariff.
     ``by_venue`` keeps each cinema's counts apart (a leading venue_id).
+    ``per_slot`` are the programme's ``slot_counts``, if they exist already.
     """
     prog = shared_programme(cat, period, events) if prog is None else prog
     offers = showing_offers(cat, period, events, prog) if offers is None else offers
-    lines = _kept(ticket_lines(cat, scope=prog), keep_voided_comps)
-    per_slot = (
-        lines.select(
-            "ticket_id", *SLOT, F.explode(movements(F.col("is_voided"), F.col("is_comp"))).alias("movement")
-        )
-        .groupBy(*SLOT, "movement")
-        .agg(F.count(F.lit(1)).alias("quantity"), F.min("ticket_id").alias("first_ticket"))
-    )
+    per_slot = slot_counts(cat, prog, keep_voided_comps) if per_slot is None else per_slot
     venue = ["venue_id"] if by_venue else []
     matched = per_slot.join(priced_slots(cat, period, events, prog, with_venue=by_venue), SLOT)
     if include_flat_price:
-        flat_slots = prog.where(F.col("tariff_price_id").isNull()).select(
-            "showing_location_id", *venue, *SHOWING_KEY, F.col("flat_price").alias("price")
-        )
-        per_location = per_slot.groupBy("showing_location_id", "movement").agg(
-            F.sum("quantity").alias("quantity"), F.min("first_ticket").alias("first_ticket")
-        )
-        flat = per_location.join(flat_slots, "showing_location_id").withColumn(
-            "tariff_id", F.lit(None).cast("bigint")
-        )
-        matched = matched.unionByName(flat.select(*matched.columns))
-    general = general_price(offers, by_venue)
-    return (
-        _repriced(matched, general)
-        .groupBy(*venue, *SHOWING_KEY, "price", "movement")
-        .agg(F.sum("quantity").cast("bigint").alias("quantity"), F.min("first_ticket").alias("first_ticket"))
-        .select(*venue, *SHOWING_KEY, "price", "movement", "quantity", "first_ticket")
-    )
+        matched = matched.unionByName(_flat_matched(per_slot, prog, venue).select(*matched.columns))
+    return _per_price(matched, offers, by_venue)
 
 
 def unsold_offers(offers: DataFrame, counts: DataFrame) -> DataFrame:

@@ -13,9 +13,6 @@ offers when many cinemas share one data set:
 * ``"venue"`` (default): any screen of the same cinema, which is what each
   cinema's own database produces; totals are multiplied by the number of
   screen codes of the cinema, as there.
-* ``"any"``: any screen of the whole data set, the rule read literally.
-  Its output grows with screens × offers of the whole chain, so use it on
-  one site only.
 * ``"screen"``: only the offer's own screen code, the corrected rule.
 
 The ticket side is reduced before it meets the programme: movements are
@@ -41,7 +38,7 @@ from marquee.plans.tax_return import RETURN_COLUMNS, captured_return
 from marquee.sources.catalog import Catalog
 from marquee.sources.sinks import checkpointed
 
-PAIRINGS = ("venue", "any", "screen")
+PAIRINGS = ("venue", "screen")
 SLOTS = 5
 KIND_BASE, KIND_REFUND, KIND_COMP = "BASE", "DEVO", "CORT"
 # Letter printed for complimentary tickets, and for flat-price offers.
@@ -197,21 +194,18 @@ def legacy_movements(cat: Catalog, period: Period, events: DataFrame | None = No
     return tariffed.unionByName(flat).unionByName(comps).distinct()
 
 
-def legacy_last_ticket(moves: DataFrame) -> DataFrame:
-    """Highest ticket id per (showing, event, tariff row, tariff, kind) as text; '' for flat-price groups."""
-    flat_group = (F.col("tariff_price_id") == F.lit(0)) & (F.col("kind") != F.lit(KIND_COMP))
-    return (
-        moves.groupBy("showing_id", "event_id", "tariff_price_id", "tariff_id", "kind")
-        .agg(F.max("ticket_id").alias("top"))
-        .select(
-            "showing_id",
-            "event_id",
-            "tariff_price_id",
-            "tariff_id",
-            "kind",
-            F.when(flat_group, F.lit("")).otherwise(F.col("top").cast("string")).alias("last_ticket"),
-        )
-    )
+def legacy_last_ticket(cat: Catalog, moves: DataFrame) -> DataFrame:
+    """Highest ticket id per (showing, event, tariff row, tariff, kind) as text.
+
+    Tickets at showing-locations without tariff rows give no number; a group of only such tickets has ''.
+    """
+    key = ["showing_id", "event_id", "tariff_price_id", "tariff_id", "kind"]
+    # Reduced first, so that a busy showing-location meets the price list as a few rows.
+    tops = moves.groupBy("showing_location_id", *key).agg(F.max("ticket_id").alias("top"))
+    listed = cat.tariff_prices.select("showing_location_id").distinct().withColumn("listed", F.lit(True))
+    top = F.max(F.when(F.col("listed"), F.col("top"))).cast("string")
+    tops = tops.join(listed, "showing_location_id", "left")
+    return tops.groupBy(*key).agg(F.coalesce(top, F.lit("")).alias("last_ticket"))
 
 
 def legacy_movement_counts(cat: Catalog, period: Period, events: DataFrame | None = None) -> DataFrame:
@@ -321,55 +315,35 @@ def screen_days(cat: Catalog, period: Period, pairing: str) -> DataFrame:
     ).withColumn("fiscal_period", fiscal_period(F.col("report_date")))
 
 
-# Copies of each screen-day when pairing with any screen: the join key is then
-# (day, salt) instead of the day alone, which spreads one day's offers over
-# this many tasks.
-ANY_PAIRING_SALTS = 32
-
-
 def schedule(days: DataFrame, offers: DataFrame, pairing: str) -> DataFrame:
     """Each screen-day left-joined to the offers it is paired with; unpaired days keep null offers.
 
-    An equi-join: on the day, plus the venue or the offer's own screen code
-    depending on ``pairing``. Pairing with any screen joins on the day alone,
-    a key with one value per day; there the offers are salted over
-    ``ANY_PAIRING_SALTS`` buckets and each screen-day is copied once per
-    bucket, the matches are an inner join on (day, salt), and screen-days of
-    days without offers are added back with null offers.
+    An equi-join on the day and the venue, or the offer's own screen code, depending on ``pairing``.
     """
     o = offers.withColumn("offer_date", F.to_date("starts_at")).alias("o")
     d = days.alias("d")
-    offer_cols = [F.col(f"o.{c}") for c in offers.columns]
-    day_cols = ["d.fiscal_period", "d.screen_code", "d.report_date"]
-    if pairing == "any":
-        salted_o = o.withColumn(
-            "salt", F.pmod(F.xxhash64("showing_location_id", "tariff_price_id", "screen_id", "film_id"), F.lit(ANY_PAIRING_SALTS))
-        ).alias("o")
-        salted_d = d.select("*", F.explode(F.sequence(F.lit(0), F.lit(ANY_PAIRING_SALTS - 1))).alias("salt")).alias("d")
-        matched = salted_d.join(
-            salted_o,
-            (F.col("d.report_date") == F.col("o.offer_date")) & (F.col("d.salt") == F.col("o.salt")),
-        ).select(*day_cols, *offer_cols)
-        offer_days = offers.select(F.to_date("starts_at").alias("report_date")).distinct()
-        dark = days.join(offer_days, "report_date", "left_anti").select(
-            "fiscal_period", "screen_code", "report_date",
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in offers.schema.fields],
-        )
-        return matched.unionByName(dark)
-    cond = F.col("d.report_date") == F.col("o.offer_date")
-    if pairing == "venue":
-        cond = cond & (F.col("d.venue_id") == F.col("o.venue_id"))
-    elif pairing == "screen":
-        cond = cond & (F.col("d.screen_code") == F.col("o.offer_screen_code"))
-    return d.join(o, cond, "left").select(*day_cols, *offer_cols)
+    same = (
+        F.col("d.venue_id") == F.col("o.venue_id")
+        if pairing == "venue"
+        else F.col("d.screen_code") == F.col("o.offer_screen_code")
+    )
+    return d.join(o, same & (F.col("d.report_date") == F.col("o.offer_date")), "left").select(
+        "d.fiscal_period", "d.screen_code", "d.report_date", *[F.col(f"o.{c}") for c in offers.columns]
+    )
 
 
 def legacy_schedule(cat: Catalog, period: Period, pairing: str = "venue") -> DataFrame:
-    """Screen-days paired with the offers of their day; distinct rows."""
+    """Screen-days paired with the offers of their day; distinct rows.
+
+    A screen code that several cinemas use has a row without an offer only on days when none of them has any.
+    """
+    columns = ["showing_location_id", "tariff_price_id", "tariff_id", "starts_at", "price"]
     paired = schedule(screen_days(cat, period, pairing), offer_rows(cat, period), pairing)
-    return paired.select(
-        "screen_code", "report_date", "showing_location_id", "tariff_price_id", "tariff_id", "starts_at", "price"
-    ).distinct()
+    paired = checkpointed(paired.select("screen_code", "report_date", *columns).distinct())
+    unpaired = F.col("showing_location_id").isNull()
+    busy = paired.where(~unpaired).select(F.col("screen_code").alias("code"), F.col("report_date").alias("day")).distinct()
+    same = F.col("screen_code").eqNullSafe(F.col("code")) & (F.col("report_date") == F.col("day"))
+    return paired.where(~unpaired).unionByName(paired.where(unpaired).join(busy, same, "left_anti"))
 
 
 # --- The legacy tax return ----------------------------------------------------------

@@ -1,4 +1,5 @@
 -- needs: legacy_movements
 SELECT showing_id, event_id, tariff_price_id, tariff_id, kind,
-       CASE WHEN tariff_price_id = 0 AND kind <> 'CORT' THEN '' ELSE CAST(max(ticket_id) AS VARCHAR) END AS last_ticket
+       coalesce(CAST(max(ticket_id) FILTER (WHERE showing_location_id IN (SELECT showing_location_id FROM tariff_prices))
+                     AS VARCHAR), '') AS last_ticket
 FROM legacy_movements GROUP BY 1, 2, 3, 4, 5

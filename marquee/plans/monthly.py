@@ -8,10 +8,8 @@ where it stopped and a finished month reruns as a no-op.
 ``restatement`` answers what changed since filing. A month is filed a few
 days after it ends; tickets synced later by offline box offices, and voids
 recorded after filing, change its return. The filed state of the tables is
-derived from the tables themselves: tickets are appended in the order they
-reach the system, so the tickets on file at filing time are those stored
-before the first ticket sold after it; a void recorded after filing was not
-yet known then.
+derived from the tables themselves: when each ticket was sold, when an offline
+one was first synced, and when it was voided.
 """
 
 from __future__ import annotations
@@ -89,25 +87,17 @@ def filed_at(month: Period, lag_days: int = FILING_LAG_DAYS) -> dt.datetime:
     return dt.datetime.combine(month.end + dt.timedelta(days=lag_days + 1), dt.time())
 
 
-def tables_as_filed(cat: Catalog, tickets_arrival: DataFrame, at: dt.datetime) -> Catalog:
+def tables_as_filed(cat: Catalog, late_arrivals: DataFrame, at: dt.datetime) -> Catalog:
     """The sales tables as they stood at ``at``.
 
-    ``tickets_arrival`` is the tickets table with its ``arrival`` order (see
-    ``read_with_arrival``). Tickets on file are those that arrived before the
-    first ticket sold after ``at``; tickets synced late by offline box
-    offices arrive after it and are not yet there. A void recorded after
-    ``at`` is undone: the ticket was still valid and active then.
+    On file were the tickets sold by then, without those that reached the system only later
+    (``late_arrivals``, see ``read_late_arrivals``). A void recorded after ``at`` is undone: the ticket
+    was still valid and active then.
     """
     cut = wall_clock(at)
-    # One value: the arrival position at ``at``, read on the driver as a report
-    # parameter and applied to the scan as a literal.
-    first_after = tickets_arrival.where(F.col("sold_at") > cut).agg(F.min("arrival")).first()[0]
-    on_file = tickets_arrival
-    if first_after is not None:
-        position = F.struct(*[F.lit(first_after[k]).alias(k) for k in first_after.asDict()])
-        on_file = tickets_arrival.where(F.col("arrival") < position)
+    missing = late_arrivals.where(F.col("arrived_at") > cut).select("ticket_id")
     late_void = F.coalesce(F.col("voided_at") > cut, F.lit(False))
-    tickets = on_file.select(
+    tickets = cat.tickets.where(F.col("sold_at") <= cut).join(missing, "ticket_id", "left_anti").select(
         "ticket_id",
         "serial",
         F.when(late_void, F.lit(False)).otherwise(F.col("is_voided")).alias("is_voided"),
@@ -117,7 +107,7 @@ def tables_as_filed(cat: Catalog, tickets_arrival: DataFrame, at: dt.datetime) -
         F.when(late_void, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("voided_at")).alias("voided_at"),
         "terminal",
     )
-    return dataclasses.replace(cat, tickets=tickets)
+    return dataclasses.replace(cat, tickets=tickets, ticket_buckets=None)
 
 
 LINE_KEY = [
@@ -184,7 +174,7 @@ def return_changes(filed: DataFrame, restated: DataFrame) -> DataFrame:
 def restatement(
     spark: SparkSession,
     cat: Catalog,
-    tickets_arrival: DataFrame,
+    late_arrivals: DataFrame,
     months: list[Period],
     root: str,
     lag_days: int = FILING_LAG_DAYS,
@@ -196,9 +186,10 @@ def restatement(
     are read from that small table.
     """
     changes = None
+    restated_returns = {}
     for month in months:
-        filed = tr.tax_return(tables_as_filed(cat, tickets_arrival, filed_at(month, lag_days)), month)
-        restated = tr.tax_return(cat, month)
+        filed = tr.tax_return(tables_as_filed(cat, late_arrivals, filed_at(month, lag_days)), month)
+        restated = restated_returns[month.start] = sinks.checkpointed(tr.tax_return(cat, month))
         diff = return_changes(filed, restated).select(F.lit(month.start).alias("month_start"), "*")
         changes = diff if changes is None else changes.unionByName(diff)
     path = f"{root}/changes"
@@ -207,5 +198,5 @@ def restatement(
     touched = {r["month_start"] for r in written.select("month_start").distinct().collect()}
     for month in months:
         if month.start in touched:
-            sinks.write_table(tr.sort_return(tr.tax_return(cat, month)), f"{root}/month={month.label()}")
+            sinks.write_table(tr.sort_return(restated_returns[month.start]), f"{root}/month={month.label()}")
     return written

@@ -8,7 +8,7 @@ programme, never by tickets: tickets only enter through ``movement_counts``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.codes import COMP_LETTER
@@ -188,21 +188,17 @@ def tax_return(
     )
 
 
+def filing_order() -> list[Column]:
+    """Period, screen, date, time, film, distributor, then base price, letter and series descending;
+    line kind breaks the tie between a sale and its refund."""
+    rising = ("fiscal_period", "screen_code", "report_date", "starts_at", "film_code", "distributor_code")
+    falling = ("base_price", "tariff_letter", "series")
+    return [*map(F.asc_nulls_first, rising), *map(F.desc_nulls_last, falling), F.asc("line_kind")]
+
+
 def sort_return(ret: DataFrame) -> DataFrame:
-    """Filing order: period, screen, date, time, film, distributor, then base price,
-    letter and series descending; line kind breaks the tie between a sale and its refund."""
-    return ret.orderBy(
-        F.asc_nulls_first("fiscal_period"),
-        F.asc_nulls_first("screen_code"),
-        F.asc_nulls_first("report_date"),
-        F.asc_nulls_first("starts_at"),
-        F.asc_nulls_first("film_code"),
-        F.asc_nulls_first("distributor_code"),
-        F.desc_nulls_last("base_price"),
-        F.desc_nulls_last("tariff_letter"),
-        F.desc_nulls_last("series"),
-        F.asc("line_kind"),
-    )
+    """The return in filing order."""
+    return ret.orderBy(*filing_order())
 
 
 def captured_return(ret: DataFrame, exact_prices: bool = False) -> DataFrame:

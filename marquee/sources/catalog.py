@@ -234,18 +234,11 @@ def load_catalog(
     )
 
 
-def read_with_arrival(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table with each row's arrival order as a sortable ``arrival`` struct.
+def read_late_arrivals(spark: SparkSession, root: str, *, site: str | None = None) -> DataFrame:
+    """When each ticket sold at an offline box office first reached the system: ``ticket_id`` and ``arrived_at``.
 
-    Rows reach a table by appends, so their arrival order is the file's
-    modification time, then its path, then the row's position in the file
-    (Parquet's ``_metadata.row_index``). Rows synced late by offline box
-    offices sit after rows sold later than they were.
+    A ticket that isn't listed arrived when it was sold.
     """
-    raw = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    arrival = F.struct(
-        F.unix_micros(F.col("_metadata.file_modification_time")).alias("file_time"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.row_index").alias("row_index"),
-    )
-    return raw.select(*[F.col(f.name) for f in SCHEMAS[name].fields], arrival.alias("arrival"))
+    path = table_path(root, "ticket_syncs") + (f"/site={site}" if site else "")
+    syncs = spark.read.schema("ticket_id long, synced_at timestamp_ntz").parquet(path)
+    return syncs.groupBy("ticket_id").agg(F.min("synced_at").alias("arrived_at"))

@@ -10,7 +10,7 @@ import pytest
 from marquee.operators import schedule
 from marquee.operators.scope import legacy_event_scope
 from marquee.period import Period
-from marquee.plans import audits, settlement
+from marquee.plans import audits, corrections, legacy, settlement
 from marquee.plans import tax_return as tr
 from marquee.sources.catalog import SCHEMAS, Catalog
 
@@ -94,3 +94,29 @@ def test_day_with_only_comps_has_no_totals(spark, with_sale):
     else:
         assert daily[DAY]["total_quantity"] is None and daily[DAY]["total_revenue"] is None
     assert daily[dt.date(2024, 11, 8)]["total_quantity"] == 0
+
+
+def test_a_price_of_two_offers_is_declared_twice_and_due_once(spark):
+    cat = _catalog(
+        spark,
+        tariff_prices=[(1, 1, 1, D("5000")), (2, 1, 3, D("5000"))],
+        cart_items=[(1, 1, 1, 1, None, None)],
+        tickets=[(7, None, False, True, False, T(2024, 11, 7, 19), None, None)],
+        ticket_items=[(7, 1)],
+    )
+    [row] = corrections.tax_return_corrections(cat, Period.of("2024-11-07", "2024-11-07")).collect()
+    assert (row["missing_tickets"], row["surplus_tickets"], row["surplus_tax"]) == (0, 1, D("454.546"))
+    assert (row["declared_tax"], row["tax_due"]) == (D("909.092"), D("454.546"))
+
+
+def test_a_shared_screen_code_is_dark_only_if_every_cinema_is(spark):
+    cat = _catalog(
+        spark,
+        venues=[(1, "Cine", None), (2, "Otro", None)],
+        locations=[(1, 1, None), (2, 2, None), (3, None, None)],
+        screens=[(1, 1, "046725"), (2, 2, "046_725"), (3, 3, "9")],
+        tariff_prices=[],
+    )
+    found = legacy.legacy_schedule(cat, Period.of("2024-11-07", "2024-11-08")).collect()
+    seen = sorted((r["screen_code"], r["report_date"].day, r["showing_location_id"]) for r in found)
+    assert seen == [("046725", 7, 1), ("046725", 8, None), ("9", 7, None), ("9", 8, None)]

@@ -8,14 +8,17 @@ flat-price showing and a dark day.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import tempfile
 from decimal import Decimal as D
 
 import pytest
 
 from marquee.period import Period
-from marquee.plans import legacy, reconcile, settlement
+from marquee.plans import cash_up, corrections, distributor_returns, legacy, reconcile, settlement
 from marquee.plans import tax_return as tr
+from marquee.sources import sales_lines
 from marquee.sources.catalog import SCHEMAS, Catalog
 
 T = dt.datetime
@@ -222,3 +225,56 @@ def test_current_settlement_royalties_for_one_event(cat):
     paid = settlement.event_royalty_settlement(settlement.daily_settlement(captured), royalty_rates(cat), 10)
     d7 = {r["report_date"]: r for r in paid.collect()}[dt.date(2024, 11, 7)]
     assert (d7["total_revenue"], d7["author_royalty"], d7["performer_royalty"]) == (D("12501"), D("190.855"), D("95.427"))
+
+
+def test_terminal_cash_up(cat):
+    found = cash_up.terminal_cash_up(cat)
+    expected = [
+        ("BOX-01", dt.date(2024, 11, 7), 4, D("17500.50"), 1, D("5000"), D("12500.50")),
+        (None, dt.date(2024, 11, 9), 1, D("4000"), 0, D("0"), D("4000")),
+    ]
+    assert _canon(found.collect()) == _canon(expected)
+
+
+def test_corrections_list_the_flat_price_ticket(cat):
+    found = corrections.tax_return_corrections(cat, PERIOD)
+    expected = [("046725", dt.date(2024, 11, 9), 1, D("363.636"), 0, D("0"), D("0"), D("363.636"))]
+    assert _canon(found.collect()) == _canon(expected)
+
+
+def test_distributor_return_has_all_lines_of_its_films(cat):
+    root = tempfile.mkdtemp(prefix="marquee-distributors-")
+    lines = distributor_returns.write_distributor_returns(tr.tax_return(cat, PERIOD), root)
+    expected = [("D01", 7, 4, 1, 2, D("12500.5"), D("1863.682"))]
+    assert _canon(distributor_returns.distributor_totals(lines).collect()) == _canon(expected)
+    assert cat.tickets.sparkSession.read.parquet(f"{root}/filed_for=code-D01").count() == 7
+
+
+def test_sales_lines_and_their_quarantine(spark, cat):
+    def load(**tables):
+        now = dataclasses.replace(cat, **tables)
+        root = tempfile.mkdtemp(prefix="marquee-sales-lines-") + "/load"
+        lines = sales_lines.load_sales_lines(now, root).select("ticket_id", "venue_id", "show_month", "list_price")
+        return _canon(lines.collect()), _canon(sales_lines.quarantined(now, root).collect())
+
+    prices = ["5000"] * 5 + ["2500.50"] * 2 + ["4000"]
+    whole = _canon((101 + i, 1, dt.date(2024, 11, 1), D(p)) for i, p in enumerate(prices))
+    assert load() == (whole, [])
+    lines, rest = load(
+        tickets=cat.tickets.where("ticket_id <> 101"),
+        ticket_items=cat.ticket_items.where("ticket_id <> 102"),
+        cart_items=cat.cart_items.where("item_id <> 1003"),
+        showing_locations=cat.showing_locations.where("showing_location_id <> 2"),
+        showings=cat.showings.where("showing_id <> 3"),
+    )
+    assert len(lines) == 2
+    assert rest == _canon(
+        [
+            (101, 1001, "unknown ticket"),
+            (102, None, "ticket without a cart line"),
+            (103, 1003, "unknown cart line"),
+            (106, 1006, "unknown showing-location"),
+            (107, 1007, "unknown showing-location"),
+            (108, 1008, "unknown showing"),
+        ]
+    )

@@ -21,7 +21,7 @@ from marquee import jobs
 from marquee.period import Period
 from marquee.plans import monthly, upserts
 from marquee.sources import sinks, versioned
-from marquee.sources.catalog import load_catalog, read_with_arrival
+from marquee.sources.catalog import load_catalog, read_late_arrivals
 
 from conftest import data_root, duck_rows, normalise
 
@@ -136,7 +136,7 @@ def test_monthly_run_resumes(spark):
 
 def test_restatement_after_everything_arrived_is_empty(spark):
     cat = load_catalog(spark, SAMPLE)
-    arrivals = read_with_arrival(spark, SAMPLE, "tickets")
+    arrivals = read_late_arrivals(spark, SAMPLE)
     root = tempfile.mkdtemp(prefix="marquee-restate-")
     late = monthly.restatement(spark, cat, arrivals, [Period.month(2024, 11)], root, lag_days=3650)
     assert late.count() == 0
@@ -144,14 +144,14 @@ def test_restatement_after_everything_arrived_is_empty(spark):
 
 def test_filed_tables_leave_out_late_arrivals(spark):
     cat = load_catalog(spark, SAMPLE)
-    arrivals = read_with_arrival(spark, SAMPLE, "tickets")
+    arrivals = read_late_arrivals(spark, SAMPLE)
     at = dt.datetime(2024, 12, 6)
     filed = monthly.tables_as_filed(cat, arrivals, at).tickets
     _, rows = duck_rows(
         SAMPLE,
-        "SELECT count(*) FROM read_parquet('" + SAMPLE + "/tickets.parquet', file_row_number=true) "
-        "WHERE file_row_number < (SELECT min(file_row_number) FROM read_parquet('" + SAMPLE
-        + "/tickets.parquet', file_row_number=true) WHERE sold_at > TIMESTAMP '2024-12-06 00:00:00')",
+        f"""SELECT count(*) FROM tickets t
+        LEFT JOIN (SELECT ticket_id, min(synced_at) AS at FROM '{SAMPLE}/ticket_syncs.parquet' GROUP BY 1) s USING (ticket_id)
+        WHERE greatest(t.sold_at, s.at) <= TIMESTAMP '2024-12-06 00:00:00'""",
     )
     assert filed.count() == rows[0][0]
     assert filed.where(F.col("voided_at") > F.lit(at)).count() == 0
@@ -226,21 +226,6 @@ def test_legacy_counts_equal_grouped_movements(spark, folder):
     assert normalise(fast.select(*keys, "n", "top").collect()) == normalise(brute.collect())
 
 
-def test_salted_any_screen_pairing_equals_plain_left_join(spark):
-    from marquee.plans import legacy
-
-    cat = load_catalog(spark, SAMPLE)
-    period = Period.of("2024-11-25", "2024-12-31")
-    days = legacy.screen_days(cat, period, "any")
-    offers = legacy.offer_rows(cat, period)
-    salted = legacy.schedule(days, offers, "any")
-    o = offers.withColumn("offer_date", F.to_date("starts_at")).alias("o")
-    plain = days.alias("d").join(o, F.col("d.report_date") == F.col("o.offer_date"), "left").select(
-        "d.fiscal_period", "d.screen_code", "d.report_date", *[F.col(f"o.{c}") for c in offers.columns]
-    )
-    assert normalise(salted.collect()) == normalise(plain.collect())
-
-
 def test_command_line_runs_a_report(spark, capsys):
     import glob
 

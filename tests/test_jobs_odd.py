@@ -39,6 +39,7 @@ REPORTS = [
     "daily_settlement",
     "default_tariff_conflicts",
     "distributor_monthly_gross",
+    "distributor_returns",
     "double_sold_seats",
     "event_scope",
     "feed_film_details",
@@ -78,6 +79,7 @@ REPORTS = [
     "screen_calendar",
     "screen_code_aliases",
     "screen_day_sales_feed",
+    "sales_lines_load",
     "screen_day_schedule",
     "screen_monthly_tax",
     "shared_price_tariffs",
@@ -92,8 +94,10 @@ REPORTS = [
     "tariff_letters",
     "tariff_monthly_prices",
     "tax_return",
+    "tax_return_corrections",
     "tax_return_prerelease",
     "tax_return_restatement",
+    "terminal_cash_up",
     "terminal_void_rates",
     "ticket_audit",
     "ticket_classes",

@@ -51,6 +51,17 @@ def test_day_totals_count_tickets_whose_links_come_later(spark, source):
     assert half < whole.agg(F.sum("admitted")).first()[0]
 
 
+def test_sales_lines_take_in_late_tickets_and_corrected_prices(spark, source):
+    whole = normalise(jobs.sales_lines_load(spark, source).collect())
+    cat = load_catalog(spark, str(data_root() / "sf0.001"))
+    _store(spark, source, "tickets", cat.tickets.where("ticket_id % 3 > 0").withColumn("is_voided", F.lit(False)))
+    _store(spark, source, "tariff_prices", cat.tariff_prices.withColumn("price", F.lit(1).cast("decimal(18,2)")))
+    assert len(jobs.sales_lines_load(spark, source).collect()) < len(whole)
+    _store(spark, source, "tickets", cat.tickets)
+    _store(spark, source, "tariff_prices", cat.tariff_prices)
+    assert normalise(jobs.sales_lines_load(spark, source).collect()) == whole
+
+
 def test_current_prices_follow_a_correction(spark, source):
     prices = spark.read.parquet(str(data_root() / "sf0.001" / "tariff_prices.parquet"))
     jobs.current_tariff_prices(spark, source).collect()
