@@ -5,7 +5,7 @@ only the number of pieces of each length reaches the driver, at most one number
 for each length up to the capacity. Pieces above a third of the capacity go
 first; at most two of them share a sequence, each longest one with the longest
 partner that fits. Smaller pieces follow, longest first, each into the smallest
-gap that holds it. The tasks then look up the place of every piece by its rank
+gap that holds it. A join then finds the place of every piece by its rank
 among those of its length.
 """
 
@@ -13,11 +13,8 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,26 +95,6 @@ def plan(counts: dict[int, int], capacity: int) -> list[Places]:
     return places
 
 
-def _placed(places: object, columns: list[str]) -> Callable:
-    def placed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = places.value
-        for part in parts:
-            length, rank = (part.column(c).to_numpy().astype(np.int64) for c in ("packed_length", "packed_rank"))
-            row = np.empty(len(length), np.int64)
-            for n in np.unique(length):
-                own = length == n
-                lo, hi = np.searchsorted(table[0], [n, n + 1])
-                row[own] = lo + np.searchsorted(table[1, lo:hi], rank[own], "right") - 1
-            _, first, _, sequence, offset, each = table[:, row]
-            more, at = np.divmod(rank - first, each)
-            found = [pa.array(sequence + more), pa.array(offset + at * length)]
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in columns), *found], [*columns, "sequence_id", "offset"]
-            )
-
-    return placed
-
-
 def pack(pieces: DataFrame, *, length: str = "length", capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each row stands in which training sequence.
 
@@ -133,15 +110,22 @@ def pack(pieces: DataFrame, *, length: str = "length", capacity: int = 2048) ->
     before = Window.partitionBy("packed_length").orderBy("packed_part").rowsBetween(Window.unboundedPreceding, -1)
     own = own.select("*", F.coalesce(F.sum("packed_here").over(before), F.lit(0)).alias("packed_before"))
     counts = {r[0]: r[1] for r in own.groupBy("packed_length").agg(F.sum("packed_here")).collect()}
-    table = np.array(
-        [(p.length, p.first, p.pieces, p.sequence, p.offset, p.each) for p in plan(counts, capacity)], np.int64
-    ).reshape(-1, 6)
-    table = table[np.lexsort((table[:, 1], table[:, 0]))].T
+    # Each length has a few runs of places; together they are bounded by the capacity, not by the pieces.
+    runs = [(p.length, p.first, p.first + p.pieces, p.sequence, p.offset, p.each) for p in plan(counts, capacity)]
+    names = ("run_length", "first", "end", "sequence", "offset", "each")
+    table = pieces.sparkSession.createDataFrame(runs, ", ".join(f"packed_{n} long" for n in names))
     number = F.row_number().over(Window.partitionBy("packed_length", "packed_part").orderBy(*_orderable(parts, columns)))
     ranked = parts.withColumn("packed_number", number).join(own.drop("packed_here"), ["packed_length", "packed_part"])
     ranked = ranked.select(*columns, "packed_length", (F.col("packed_before") + F.col("packed_number") - 1).alias("packed_rank"))
-    schema = pieces.select(*columns).schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(_placed(pieces.sparkSession.sparkContext.broadcast(table), columns), schema)
+    placed = ranked.join(
+        F.broadcast(table),
+        F.expr("packed_length = packed_run_length AND packed_rank >= packed_first AND packed_rank < packed_end"),
+    )
+    return placed.select(
+        *columns,
+        F.expr("packed_sequence + (packed_rank - packed_first) div packed_each").alias("sequence_id"),
+        F.expr("packed_offset + (packed_rank - packed_first) % packed_each * packed_length").alias("offset"),
+    )
 
 
 def _orderable(df: DataFrame, columns: list[str]) -> list[str]:
