@@ -128,7 +128,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document and every page; rows of documents have a ``doc_id``, of pages a ``page_id``.
 
-    A document declares its language in ``lang`` and comes from a source, as a page does from a host.
+    A document declares its language in ``lang`` and comes from a source, as a page does from a host. ``kept``
+    marks texts that read like labelled ones of their language, or all if none are labelled.
     """
     docs, pages = _table(spark, folder, "documents"), _table(spark, folder, "pages")
     model = languages.train(docs)
@@ -140,7 +141,7 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
         none.alias("doc_id"), "page_id", visible.alias("text"), stated.alias("declared"), url_rules.host_of("url").alias("host")
     )
     found = languages.identified(texts.union(sites), model, keys=["doc_id", "page_id"])
-    return found.withColumn("kept", F.col("language").isNotNull())
+    return found.withColumn("kept", F.coalesce("fits", F.lit(True))).drop("fits")
 
 
 def training_conversations(spark: SparkSession, folder: str) -> DataFrame:

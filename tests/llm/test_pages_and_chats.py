@@ -58,6 +58,18 @@ def test_languages_of_held_out_texts_and_weak_ones(spark):
     assert not wrong
 
 
+def test_rare_languages_keep_their_name(spark):
+    pick = random.Random(5)
+    sounds = {"en": ["the", "ing", "sh", "wh"], "fi": ["yk", "ää", "tt", "uo"]}  # invented words
+    text = lambda name, n: " ".join("".join(pick.choices(sounds[name], k=2)) for _ in range(n))
+    known = [(i, text(name, 40), name) for i, name in enumerate(["en"] * 600 + ["fi"] * 3)]
+    model = languages.train(spark.createDataFrame(known, "doc_id long, text string, lang string"), sample=200)
+    rows = [(i, text(name, 40), name, "a.org", name) for i, name in enumerate(["en"] * 40 + ["fi"] * 2)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string, truth string")
+    found = languages.identified(rows, model, keys=["doc_id", "truth"]).collect()
+    assert len(found) == 42 and all(r["language"] == r["text_language"] == r["truth"] and r["fits"] for r in found)
+
+
 def test_the_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
