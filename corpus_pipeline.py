@@ -21,10 +21,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with text in a language that can be told."""
+    """Documents that read like labelled texts of their language; all documents if none are labelled."""
     texts = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     found = languages.identified(texts, languages.train(docs), keys=["doc_id"])
-    return without_ids(docs, "doc_id", found.filter("language IS NULL").select("doc_id"))
+    return without_ids(docs, "doc_id", found.filter("NOT fits").select("doc_id"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -70,6 +70,21 @@ def test_rare_languages_keep_their_name(spark):
     assert len(found) == 42 and all(r["language"] == r["text_language"] == r["truth"] and r["fits"] for r in found)
 
 
+def test_only_texts_unlike_all_labelled_ones_are_dropped(spark):
+    import corpus_pipeline
+
+    pick = random.Random(7)
+    text = lambda sounds, n: " ".join("".join(pick.choices(sounds, k=2)) for _ in range(n))
+    docs = [(i, text(["the", "ing", "sh", "wh"], 40), "en", "s") for i in range(60)]  # invented words
+    # Made-up gibberish, and words of a language without labels, both declared as English.
+    docs += [(100, "".join(pick.choices("bcdfgjkmpqvxz  ", k=300)), "en", "s"), (101, text(["дом", "ля", "ку"], 40), "en", "s")]
+    docs += [(102, "12 !", "en", "s"), (103, "the", None, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    kept = lambda rows: {r["doc_id"] for r in corpus_pipeline.known_language(spark, rows, "").collect()}
+    assert kept(docs) == {*range(60), 103}
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(60), 100, 101, 102, 103}
+
+
 def test_the_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
