@@ -71,8 +71,10 @@ class WordTokenizer(dict):
         if len(self) > self.remembered:
             self.older = dict(self)
             self.clear()
-        # Names of special tokens, such as <|end|>, are told by their case.
-        return b"".join(map(self.__getitem__, (text if b"<" in text else text.lower()).split()))
+        # Names of special tokens, such as <|end|>, are told by their case. Some letters compose with a mark only
+        # in lower case; all such marks, from U+0300 to U+036F, begin with one of two bytes.
+        cased = b"<" in text or b"\xcc" in text or b"\xcd" in text
+        return b"".join(map(self.__getitem__, (text if cased else text.lower()).split()))
 
 
 @lru_cache(maxsize=1)

@@ -101,6 +101,7 @@ def test_packed_pieces_hold_the_tokens_without_gaps(texts, tokenizer_file):
 
     rows = [(i, prose(i, 5 + 40 * (i % 9))) for i in range(60)] + [r for r in ODD if r[0] is not None]
     rows += [(300, "it's <|endoftext|> A~B don't ... a.b,c 123 İ ﬁ"), (301, "<|ENDOFTEXT|>")]
+    rows += [(302, "J\u030cx H\u0331a T\u0308 W\u030a Y\u030a T\u0344 E\u0301")]  # composed only in lower case, but for the last
     got = packing.pack(tokens.token_pieces(texts(rows), tokenizer_file, capacity=64), capacity=64).collect()
     tokenizer, own, bins = Tokenizer.from_file(tokenizer_file), collections.defaultdict(list), collections.defaultdict(list)
     for r in got:
