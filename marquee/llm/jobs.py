@@ -93,11 +93,15 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The licences that each document names or quotes; ``score`` is the largest share of a notice, 1 for a phrase."""
+    """The licences that each document names or quotes; ``score`` is the largest share of a notice, 1 for a phrase.
+
+    A phrase within a notice, such as the end of a longer name, says nothing more than the notice.
+    """
     found = licences.licence_notices(_table(spark, folder, "documents"))
     listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     starts, phrases = F.col("places.start"), F.col("places.label")
     covered = F.coalesce(F.array_max("notices.covered"), F.lit(0.0))
+    own = F.expr("filter(places, p -> NOT exists(notices, n -> n.start <= p.start AND p.start < n.`end`)).label")
     return found.select(
         "doc_id",
         "n_words",
@@ -105,7 +109,7 @@ def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         listed(phrases).alias("base_labels"),
-        listed(F.concat(phrases, F.col("notices.label"))).alias("labels"),
+        listed(F.concat(own, F.col("notices.label"))).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(covered).alias("score"),
     )
 

@@ -7,6 +7,45 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
+#: Short names of licences that begin or end like the name of another one.
+NAMES = {
+    "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
+    "cc by nc": "cc-by-nc",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
+    "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
+    "affero general public license": "agpl",
+    "mozilla public license": "mpl-2.0",
+    "eclipse public license": "epl-2.0",
+}
+
+#: Words that tell a licence from its relatives; a notice with and one without such a word are never the same.
+TELLING = frozenset(
+    "sharealike alike noncommercial noderivatives noderivs derivative lesser library affero sa nc nd".split()
+)
+
+_CREATIVE_COMMONS = {
+    "cc-by": ["Attribution"],
+    "cc-by-sa": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "cc-by-nd": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"],
+    "cc-by-nc": ["Attribution-NonCommercial"],
+    "cc-by-nc-sa": ["Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-Share Alike"],
+    "cc-by-nc-nd": [
+        "Attribution-NonCommercial-NoDerivatives",
+        "Attribution-NonCommercial-NoDerivs",
+        "Attribution-NonCommercial-No Derivative Works",
+    ],
+}
+
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
+    "later version. This {} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+    "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+)
+
 #: The usual notices and statements of each licence.
 NOTICES = {
     "mit": [
@@ -49,12 +88,50 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
-    "cc-by": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0.",
+    "lgpl": [
+        _GNU.format("library", "Lesser", "2.1", "library"),
+        _GNU.format("program", "Lesser", "3", "program"),
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+    ],
+    "agpl": [
+        _GNU.format("program", "Affero", "3", "program"),
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+    ],
+    "epl-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ],
+    "zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software. Permission is granted to anyone to use this "
+        "software for any purpose, including commercial applications, and to alter it and redistribute it freely, "
+        "subject to the following restrictions: The origin of this software must not be misrepresented; you must not "
+        "claim that you wrote the original software.",
+        "Released under the zlib License.",
+    ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code "
+        "form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "Released under the Unlicense.",
+    ],
+    "bsl-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, "
+        "execute, and transmit the Software, and to prepare derivative works of the Software.",
     ],
-    "cc-by-nc": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under CC BY-NC 4.0.",
+    "cc0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+        "work.",
+        "This work is licensed under a Creative Commons Zero v1.0 Universal License.",
+        "This work is marked with CC0 1.0 Universal.",
+        "Licensed under CC0 1.0.",
     ],
+} | {
+    label: [
+        *(f"This work is licensed under a Creative Commons {name} 4.0 International License." for name in names),
+        f"Licensed under {label.upper().replace('-', ' ', 1)} 4.0.",
+    ]
+    for label, names in _CREATIVE_COMMONS.items()
 }

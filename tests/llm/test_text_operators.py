@@ -11,7 +11,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, language_model, licences, near_duplicates, packing, personal_data, quality, tokens
+from marquee.llm import decontamination, jobs, language_model, licences, near_duplicates, packing, personal_data, quality, tokens
 
 # Invented words; none of the texts below is real.
 WORDS = [a + b for a in ("ba", "Ce", "do", "fi", "gu", "é", "ñu") for b in ("l", "m,", "n", "r.", "st", "", "x2")]
@@ -253,6 +253,27 @@ def test_licence_notices_survive_small_changes(texts):
     assert not found[3]["notices"] and not found[900]["places"]
 
 
+def test_each_licence_is_told_from_its_relatives(spark, tmp_path):
+    creative = "This work is licensed under a Creative Commons {} International License"
+    gnu = licences.NOTICES["gpl"][0]
+    rows = [
+        (creative.format("Attribution 4.0"), "cc-by"),
+        (creative.format("Attribution-ShareAlike 4.0"), "cc-by-sa"),
+        (creative.format("Attribution-NonCommercial 4.0"), "cc-by-nc"),
+        (creative.format("Attribution-NonCommercial-NoDerivatives 4.0"), "cc-by-nc-nd"),
+        ("Text under CC BY-SA, pictures under CC BY.", "cc-by,cc-by-sa"),
+        (gnu, "gpl"),
+        (gnu.replace("GNU", "GNU Lesser"), "lgpl"),
+        (gnu.replace("GNU", "GNU Affero"), "agpl"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", "apache-2.0,mit"),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["labels"] for r in jobs.licence_labels(spark, str(tmp_path)).collect()}
+    assert [found[i] for i in range(len(rows))] == [labels for _, labels in rows]
+
+
 def test_empty_tables_give_empty_results(spark, texts, tokenizer_file):
     none = texts([(1, "x")]).filter("doc_id > 1")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
