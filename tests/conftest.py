@@ -1,25 +1,13 @@
-"""Shared fixtures: one local Spark session, the test tables, and result comparison."""
+"""The local Spark session that all tests share."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from marquee.session import build_session
-from marquee.sources.catalog import TABLES
-
-CINEMA_TABLES = TABLES
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
@@ -34,49 +22,3 @@ def spark() -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    import duckdb
-
-    con = duckdb.connect()
-    for name in CINEMA_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
-
-
-def _norm(v):
-    if v is None:
-        return (0, "")
-    if isinstance(v, bool):
-        return (1, str(v))
-    if isinstance(v, float):
-        if math.isnan(v):
-            return (2, "nan")
-        return (2, f"{v:.6g}")
-    if isinstance(v, Decimal):
-        return (3, str(v.normalize()) if v != 0 else "0")
-    if isinstance(v, int):
-        return (3, str(Decimal(v)))
-    if isinstance(v, (dt.datetime, dt.date)):
-        return (4, v.isoformat())
-    return (5, str(v))
-
-
-def normalise(rows) -> list[tuple]:
-    return sorted(tuple(_norm(v) for v in r) for r in rows)
-
-
-def assert_same_rows(spark_df, folder: str, sql: str) -> None:
-    cols, expected = duck_rows(folder, sql)
-    assert [c.lower() for c in cols] == [c.lower() for c in spark_df.columns]
-    got = spark_df.collect()
-    a, b = normalise(got), normalise(expected)
-    if a != b:
-        extra = [r for r in a if r not in set(b)][:5]
-        missing = [r for r in b if r not in set(a)][:5]
-        raise AssertionError(
-            f"{len(a)} rows vs {len(b)} expected; unexpected {extra}; missing {missing}"
-        )

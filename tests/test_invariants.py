@@ -9,7 +9,7 @@ from marquee.plans import settlement
 from marquee.plans import tax_return as tr
 from marquee.sources.catalog import load_catalog
 
-from conftest import data_root, normalise
+from comparing import data_root, normalise
 
 PERIOD = Period.of("2024-11-01", "2024-12-31")
 SAMPLE = str(data_root() / "sf0.001")

@@ -23,7 +23,7 @@ from marquee.plans import monthly, upserts
 from marquee.sources import sinks, versioned
 from marquee.sources.catalog import load_catalog, read_late_arrivals
 
-from conftest import data_root, duck_rows, normalise
+from comparing import data_root, duck_rows, normalise
 
 SAMPLE = str(data_root() / "sf0.001")
 LEAD_SQL = """

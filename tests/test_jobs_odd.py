@@ -8,7 +8,7 @@ import pytest
 
 from marquee import jobs
 
-from conftest import data_root
+from comparing import data_root
 
 JOBS = sorted(
     name

@@ -14,7 +14,7 @@ from marquee.plans import tax_return as tr
 from marquee.sources import layout
 from marquee.sources.catalog import load_catalog
 
-from conftest import data_root, normalise
+from comparing import data_root, normalise
 
 SAMPLE = str(data_root() / "sf0.001")
 PERIOD = Period.of("2024-11-01", "2024-12-31")

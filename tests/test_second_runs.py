@@ -19,7 +19,7 @@ from marquee.sources import layout
 from marquee.sources.catalog import TABLES, load_catalog
 from marquee.streaming import tickets as streams
 
-from conftest import data_root, normalise
+from comparing import data_root, normalise
 
 
 @pytest.fixture

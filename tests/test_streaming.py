@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.sources.catalog import TABLES, load_catalog
 from marquee.streaming import tickets as ts
 
-from conftest import data_root, normalise
+from comparing import data_root, normalise
 
 
 def _split_source(spark, parts: int = 3) -> tuple[str, list[str]]:
