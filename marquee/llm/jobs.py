@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
+    alignment,
     chats,
     decontamination,
     language_model,
@@ -21,9 +22,15 @@ from marquee.llm import (
     packing,
     personal_data,
     quality,
+    token_counts,
     tokens,
     url_rules,
 )
+from marquee.llm.storage import stored
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,8 +57,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document's tokens stands in which training sequence."""
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokens.token_pieces(_table(spark, folder, "documents"), file)
+    pieces = tokens.token_pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces)
 
@@ -95,13 +101,12 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or quotes; ``score`` is the largest share of a notice, 1 for a phrase.
 
-    A phrase within a notice, such as the end of a longer name, says nothing more than the notice.
+    A phrase always gives its label, also within a longer notice: the text of CC BY-NC names CC BY, too.
     """
     found = licences.licence_notices(_table(spark, folder, "documents"))
     listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     starts, phrases = F.col("places.start"), F.col("places.label")
     covered = F.coalesce(F.array_max("notices.covered"), F.lit(0.0))
-    own = F.expr("filter(places, p -> NOT exists(notices, n -> n.start <= p.start AND p.start < n.`end`)).label")
     return found.select(
         "doc_id",
         "n_words",
@@ -109,7 +114,7 @@ def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         listed(phrases).alias("base_labels"),
-        listed(F.concat(own, F.col("notices.label"))).alias("labels"),
+        listed(F.concat(phrases, F.col("notices.label"))).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(covered).alias("score"),
     )
 
@@ -151,3 +156,22 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
 def training_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The logged conversations as training text, without snapshots of longer ones."""
     return chats.rendered_conversations(_table(spark, folder, "conversations"))
+
+
+#: Tokens that fit the context of the models that documents are counted for.
+TOKEN_LIMIT = 1024
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it is too long for one context."""
+    found = token_counts.token_counts(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual its links are in all of them."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    found = alignment.token_alignments(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = stored(found.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+    return alignment.with_link_counts(found, alignment.link_counts(found)).drop("links")

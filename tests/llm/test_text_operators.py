@@ -253,25 +253,49 @@ def test_licence_notices_survive_small_changes(texts):
     assert not found[3]["notices"] and not found[900]["places"]
 
 
-def test_each_licence_is_told_from_its_relatives(spark, tmp_path):
+def test_each_licence_is_told_from_its_relatives(texts):
     creative = "This work is licensed under a Creative Commons {} International License"
     gnu = licences.NOTICES["gpl"][0]
     rows = [
-        (creative.format("Attribution 4.0"), "cc-by"),
-        (creative.format("Attribution-ShareAlike 4.0"), "cc-by-sa"),
-        (creative.format("Attribution-NonCommercial 4.0"), "cc-by-nc"),
-        (creative.format("Attribution-NonCommercial-NoDerivatives 4.0"), "cc-by-nc-nd"),
-        ("Text under CC BY-SA, pictures under CC BY.", "cc-by,cc-by-sa"),
-        (gnu, "gpl"),
-        (gnu.replace("GNU", "GNU Lesser"), "lgpl"),
-        (gnu.replace("GNU", "GNU Affero"), "agpl"),
-        ("This is free and unencumbered software released into the public domain.", "unlicense"),
-        ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", "apache-2.0,mit"),
+        (creative.format("Attribution 4.0"), {"cc-by"}),
+        (creative.format("Attribution-ShareAlike 4.0"), {"cc-by-sa"}),
+        (creative.format("Attribution-NonCommercial 4.0"), {"cc-by-nc"}),
+        (creative.format("Attribution-NonCommercial-NoDerivatives 4.0"), {"cc-by-nc-nd"}),
+        ("Text under CC BY-SA, pictures under CC BY.", {"cc-by-sa"}),
+        (gnu, {"gpl"}),
+        (gnu.replace("GNU", "GNU Lesser"), {"lgpl"}),
+        (gnu.replace("GNU", "GNU Affero"), {"agpl"}),
+        ("This is free and unencumbered software released into the public domain.", {"unlicense"}),
+        ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", {"apache-2.0", "mit"}),
     ]
-    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    found = licences.licence_notices(texts([(i, text) for i, (text, _) in enumerate(rows)])).collect()
+    assert {r["doc_id"]: {n["label"] for n in r["notices"]} for r in found} == {i: own for i, (_, own) in enumerate(rows)}
+
+
+def test_licence_labels_keep_every_phrase(spark, tmp_path):
+    """Places and labels against a search for each phrase; labels of notices come on top."""
+    pick = random.Random(12)
+    words = "CC by by-NC General public, license! all rights reserved é x2 \n".split(" ")
+    rows = [(i, " ".join(pick.choices(words, k=pick.randrange(60)))) for i in range(300)] + ODD
+    rows += [(400, "CC BY-NC 4.0"), (401, "GNU Lesser General Public License"), (402, licences.NOTICES["mit"][0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    found = {r["doc_id"]: r["labels"] for r in jobs.licence_labels(spark, str(tmp_path)).collect()}
-    assert [found[i] for i in range(len(rows))] == [labels for _, labels in rows]
+    text_of, labels_of = dict(rows), {400: "cc-by,cc-by-nc", 401: "gpl,lgpl", 402: "mit"}
+    for r in jobs.licence_labels(spark, str(tmp_path)).collect():
+        own = alphanumeric(text_of[r["doc_id"]])
+        places = [
+            (i, label)
+            for phrase, label in licences.PHRASES.items()
+            for i in range(len(own))
+            if own[i : i + len(phrase.split())] == phrase.split()
+        ]
+        base = {label for _, label in places}
+        starts = [i for i, _ in places] or [None]
+        assert (r["n_words"], r["n_base"]) == (len(own), len(places))
+        assert (r["first_word"], r["last_word"]) == (min(starts), max(starts))
+        assert r["base_labels"] == ",".join(sorted(base))
+        assert base <= set(r["labels"].split(",")) and 0 <= r["score"] <= 1
+        assert r["labels"] == labels_of.get(r["doc_id"], r["labels"])
 
 
 def test_empty_tables_give_empty_results(spark, texts, tokenizer_file):
