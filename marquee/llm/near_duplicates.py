@@ -6,14 +6,16 @@ similarity of at least 0.75, and grouped if links lead from one to the other.
 1. Each text is read once for the size of its shingle set, a fingerprint of the
    set and its band keys. Documents with equal sets form one class, and only a
    class's smallest id goes on, so copies cost nothing further.
-2. Classes that share a band are candidates. Each is compared with the smallest
+   Small sets are too coarse for bands. They are filed under their rarest shingles
+   instead, so many that two similar sets always have one of them in common.
+2. Classes that share a band (or a rare shingle) are candidates. Each is compared with the smallest
    class of the band, on full sets; that alone settles most bands.
 3. In the bands that still hold several groups, all classes of different groups
    are compared, in blocks of bounded size. No pair is written out but for links
    that join two groups.
 
-At the default 32 bands of 4 values, a pair at the threshold shares no band with
-a chance of 5e-6.
+At the default 32 bands of 4 values, a pair of larger sets at the threshold shares
+no band with a chance of 5e-6. No link of a small set is lost.
 """
 
 from __future__ import annotations
@@ -34,13 +36,24 @@ from marquee.sources.sinks import checkpointed
 BATCH_BYTES = 4 << 20
 #: Classes of one band that are compared in one block.
 BLOCK = 512
+#: Sets of up to so many shingles are compared by their rarest ones.
+SMALL = 32
+#: Counters for how common shingles are; several shingles share one.
+COUNTERS = 1 << 20
+#: The number of the band that rare shingles stand for.
+RARE = -1
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _profiles(shingle: int, slots: int, rows: int) -> Callable:
+def _some(sets: Words, chosen: np.ndarray) -> Words:
+    """The chosen sets alone."""
+    return Words(sets.keys[np.repeat(chosen, sets.counts())], np.concatenate([[0], np.cumsum(sets.counts()[chosen])]))
+
+
+def _profiles(shingle: int, slots: int, rows: int, listed: int) -> Callable:
     def profile(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for part in batches(parts, BATCH_BYTES):
@@ -49,20 +62,51 @@ def _profiles(shingle: int, slots: int, rows: int) -> Callable:
             for salt, total in enumerate(sums):
                 np.cumsum(mixed(sets.keys + np.uint64(salt + 1)), out=total[1:])
             prints = [(s[sets.offsets[1:]] - s[sets.offsets[:-1]]).view(np.int64) for s in sums]
-            keys = bands(signatures(sets, slots), rows)
+            sizes = sets.counts()
+            large, few = sizes > SMALL, sizes <= listed
+            keys = bands(signatures(_some(sets, large), slots), rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id"),
-                    pa.array(sets.counts()),
+                    pa.array(sizes),
                     *map(pa.array, prints),
-                    _lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]),
+                    _lists(keys.ravel(), np.concatenate([[0], np.cumsum(large * keys.shape[1])])),
+                    _lists(_some(sets, few).keys, np.concatenate([[0], np.cumsum(few * sizes)])),
                 ],
-                ["id", "size", "print_a", "print_b", "bands"],
+                ["id", "size", "print_a", "print_b", "bands", "keys"],
             )
 
     return profile
 
 
+def _rarest(known, threshold: float) -> Callable:
+    percent = round(threshold * 100)
+
+    def rarest(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """As many of each set's rarest shingles as it can have beyond those that any similar set shares, and one more."""
+        common: np.ndarray = known.value
+        for part in parts:
+            sizes = np.asarray(part.column("keys").value_lengths()).astype(np.int64)
+            keys = np.asarray(part.column("keys").flatten())
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((keys, common[keys % COUNTERS], owner))
+            place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            shared = -(-percent * sizes // 100)
+            kept = order[place < np.repeat(sizes - shared + 1, sizes)]
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner[kept])), pa.array(keys[kept])], ["id", "key"])
+
+    return rarest
+
+
+def _by_rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and ``key`` of small ``sets``, so that any two similar ones have a key in common."""
+    counts = sets.select(F.explode("keys").alias("key")).groupBy(F.expr(f"pmod(key, {COUNTERS})").alias("cell")).count().toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    known = sets.sparkSession.sparkContext.broadcast(common)
+    return sets.select("id", "keys").mapInArrow(_rarest(known, threshold), "id long, key long")
+
+
 def _sets(shingle: int) -> Callable:
     def sets_of(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -157,19 +201,20 @@ def near_duplicates(
     null component. Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    profiles = checkpointed(
-        texts.mapInArrow(
-            _profiles(shingle, slots, rows), "id long, size long, print_a long, print_b long, bands array<long>"
-        )
-    )
+    listed = int(SMALL / threshold)  # no larger set is similar to a small one
+    schema = "id long, size long, print_a long, print_b long, bands array<long>, keys array<long>"
+    profiles = checkpointed(texts.mapInArrow(_profiles(shingle, slots, rows, listed), schema))
     prints = ["size", "print_a", "print_b"]
     filled = profiles.filter("size > 0 AND id IS NOT NULL")
     classes = filled.groupBy(*prints).agg(F.min("id").alias("class"))
     copies = filled.select("id", *prints).join(classes, prints).filter("id <> class").select("id", "class")
 
-    # A class can only be linked with another through a band that both have.
+    # A class can only be linked with another through a band or a rare shingle that both have.
     members = filled.join(classes.withColumnRenamed("class", "id"), [*prints, "id"], "left_semi")
     members = members.select("id", F.posexplode("bands").alias("band", "key"))
+    rare = _by_rare_shingles(filled.filter(F.col("size") <= listed), threshold)
+    rare = rare.join(classes.select(F.col("class").alias("id")), "id", "left_semi").distinct()
+    members = members.union(rare.select("id", F.lit(RARE).alias("band"), "key"))
     buckets = members.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = checkpointed(members.join(buckets.filter("low < high"), ["band", "key"]).select("id", "band", "key", "low"))
 

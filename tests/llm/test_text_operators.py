@@ -67,6 +67,21 @@ def test_near_duplicates_equal_all_pairs(texts):
     assert {r[0] for r in left.select("doc_id").collect()} == {None, *group.values()}
 
 
+def test_no_link_of_a_short_text_is_lost(texts):
+    """Thousands of pairs that share just enough of a few shingles, and a shingle that all of them have."""
+    pick, rows = random.Random(6), []
+    for n in range(2_000):
+        size = pick.randint(7, 45)
+        words = [f"w{n}x{i}" for i in range(size)]
+        if pick.random() < 0.5:
+            words[:5] = "all of these begin alike".split()
+        shared = size - 4  # shingles; words added at the end make new ones
+        more = [f"more{n}x{i}" for i in range(shared // 3)]
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(words + more))]
+    found = near_duplicates.near_duplicates(texts(rows)).collect()
+    assert all(r["component_id"] == r["doc_id"] - r["doc_id"] % 2 for r in found)
+
+
 def test_benchmark_passages_equal_a_search_for_every_window(spark, texts):
     items = [(1, prose(50, 40)), (2, prose(51, 14)), (3, "Only FOUR words, here"), (4, None), (5, ""), (6, prose(50, 40))]
     rows = [(i, prose(60 + i, 50)) for i in range(10)] + ODD + [(20, "a only four words here b only four")]
