@@ -16,7 +16,7 @@ from marquee.llm.words import batches
 
 BATCH_BYTES = 4 << 20
 #: After so many new words a task forgets those that it hasn't met since the last time.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 #: Letters with one lower-case form and no decomposition to undo, then ASCII marks other than apostrophes.
@@ -76,10 +76,14 @@ class WordTokenizer(dict):
         cased = b"<" in text or b"\xcc" in text or b"\xcd" in text
         return b"".join(map(self.__getitem__, (text if cased else text.lower()).split()))
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
 
 @lru_cache(maxsize=1)
 def _tokenizer(file: str) -> WordTokenizer:
-    """Kept by a worker process from one task to the next, with the words it knows."""
+    """Kept by a worker process from one task to the next, but not the words it knows: other stages need the memory."""
     return WordTokenizer(file)
 
 
@@ -102,6 +106,7 @@ def _pieces(file: str, capacity: int, end: int) -> Callable:
                 [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
                 ["id", "piece", "start", "length", "ids"],
             )
+        tokenizer.forget()
 
     return pieces
 
