@@ -13,6 +13,7 @@ different links as both vocabularies have bytes, whatever the corpus, so their c
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marquee.llm.token_counts import BYTE_LETTERS
+from marquee.llm.token_counts import BYTE_LETTERS, LONG, REMEMBERED, MergeTable
 from marquee.llm.words import batches
 
 BATCH_BYTES = 256 << 10
@@ -42,6 +43,30 @@ def _vocabulary(tokens: list[bytes]) -> Vocabulary:
     return Vocabulary(tokens, np.fromiter(map(len, tokens), np.int64, len(tokens)))
 
 
+class WordIds(dict):
+    """Ids of each word met lately, as 32-bit numbers."""
+
+    def __init__(self, file: str, tokenizer):
+        self.split = MergeTable(file).split
+        self.model = tokenizer.model
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = array("i", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        if len(word) <= LONG:
+            self[word] = found
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
+
+
 class Aligner:
     """A byte-level vocabulary of the tokenizers library (a) and one of pieces of sentencepiece (b)."""
 
@@ -49,13 +74,13 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True
+        first = Tokenizer.from_file(byte_file)
         with open(byte_file, encoding="utf-8") as f:
             added = {t["id"]: t["content"].encode() for t in json.load(f)["added_tokens"]}
         letters = {ord(c): b for b, c in BYTE_LETTERS.items()}
-        names = (self.a.id_to_token(n) or "" for n in range(self.a.get_vocab_size()))
+        names = (first.id_to_token(n) or "" for n in range(first.get_vocab_size()))
         self.of_a = _vocabulary([added.get(n) or name.translate(letters).encode("latin-1") for n, name in enumerate(names)])
+        self.words = WordIds(byte_file, first)
         self.b = SentencePieceProcessor(model_file=piece_file)
         pieces = range(self.b.get_piece_size())
         self.of_b = _vocabulary(
@@ -70,19 +95,21 @@ class Aligner:
         self.width = max(len(self.of_a.tokens), len(self.of_b.tokens))
         self.written = [f"{n}{mark}" for mark in (",", "|", ";", "") for n in range(self.width)]
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both tokenizers for a space and each text; none where the bytes of either differ from that."""
-        ids_a = [found.ids for found in self.a.encode_batch_fast([f" {text}" for text in texts], add_special_tokens=False)]
-        ids_b = self.b.encode(texts, num_threads=1)
-        for n, text in enumerate(texts):
-            whole = f" {text}".encode()
-            same = all(
-                b"".join(map(known.tokens.__getitem__, ids)) == whole
-                for known, ids in ((self.of_a, ids_a[n]), (self.of_b, ids_b[n]))
-            )
-            if not text or not same:
-                ids_a[n], ids_b[n] = [], []
-        return list(zip(ids_a, ids_b, strict=True))
+        found, none = [], np.empty(0, np.int64)
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
+            whole = f" {text}"
+            a = self.words.encode(whole)
+            size = int(self.of_a.sizes[a].sum())
+            spelt = b"".join(map(self.of_b.tokens.__getitem__, b))
+            same = text and size == len(spelt) and spelt == whole.encode()
+            found.append((a.astype(np.int64), np.array(b, np.int64)) if same else (none, none))
+        return found
+
+    def forget(self) -> None:
+        self.words.clear()
+        self.words.older = {}
 
 
 def groups(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,11 +121,10 @@ def groups(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order, number
 
 
-def aligned(aligner: Aligner, ids_a: list[int], ids_b: list[int]) -> tuple[int, str, np.ndarray]:
+def aligned(aligner: Aligner, a: np.ndarray, b: np.ndarray) -> tuple[int, str, np.ndarray]:
     """Number of groups, the groups in writing, and linked ids, a token of the first in the upper 32 bits."""
-    if not ids_a:
+    if not len(a):
         return 0, "", np.empty(0, np.int64)
-    a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
     sizes = np.concatenate([aligner.of_a.sizes[a], aligner.of_b.sizes[b]])
     ends = np.concatenate([np.cumsum(sizes[: len(a)]), np.cumsum(sizes[len(a) :])])
     order, number = groups(ends - sizes, ends)
@@ -119,9 +145,6 @@ def _aligner(byte_file: str, piece_file: str) -> Aligner:
 
 def _alignments(byte_file: str, piece_file: str) -> Callable:
     def alignments(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = _aligner(SparkFiles.get(byte_file), SparkFiles.get(piece_file))
         for part in batches(parts, BATCH_BYTES):
             texts = [x.decode(errors="replace") for x in part.column("text").fill_null("").cast(pa.binary()).to_pylist()]
@@ -138,6 +161,7 @@ def _alignments(byte_file: str, piece_file: str) -> Callable:
                 ],
                 ["id", "n_a", "n_b", "n_groups", "groups", "links"],
             )
+        aligner.forget()
 
     return alignments
 
