@@ -38,7 +38,7 @@ from marquee.plans import (
 from marquee.plans import tax_return as tr
 from marquee.sources import layout, sales_lines, sinks, validation
 from marquee.streaming import tickets as ticket_streams
-from marquee.sources.catalog import TABLES, load_catalog, read_late_arrivals
+from marquee.sources.catalog import TABLES, Catalog, load_catalog, read_late_arrivals
 
 RETURN_PERIOD = Period.of("2024-11-01", "2024-12-31")
 RECONCILE_PERIOD = Period.of("2024-11-01", "2024-12-30")
@@ -73,6 +73,13 @@ def _kept(spark: SparkSession, job: str, path: str, tables: Iterable[str] = TABL
     return f"{sinks.work_dir(spark)}/{job}/data={tag}"
 
 
+def _line_table(spark: SparkSession, path: str, cat: Catalog) -> sales_lines.LineTable:
+    """The source's stored ticket lines, brought up to date first if its tables have changed."""
+    site = spark.conf.get(SITE_CONF, None) or None
+    root = f"{sinks.work_dir(spark)}/sales_lines/format=2/source={sinks.source_tag(path)}/site={site or 'all'}"
+    return sales_lines.load_sales_lines(cat, root, sinks.data_tag(spark, path, sales_lines.TABLES_READ, site))
+
+
 def _filing(spark: SparkSession, report: str, path: str, period: Period) -> str:
     """A new folder for each run of a filed report, so earlier filings stay as they are."""
     site = spark.conf.get(SITE_CONF, None) or "all"
@@ -590,14 +597,17 @@ FILED_MONTHS = [Period.month(2024, 11), Period.month(2024, 12), Period.month(202
 def monthly_reports_run(spark: SparkSession, path: str, month: Period = FILING_MONTH) -> DataFrame:
     """Build and write the month's return and every report on it; rerunning keeps finished reports."""
     root = f"{_kept(spark, f'monthly_reports/format={monthly.RUN_FORMAT}', path)}/month={month.label()}"
-    return monthly.run_month(spark, _cat(spark, path, strict=True), month, root)
+    cat = _cat(spark, path, strict=True)
+    return monthly.run_month(spark, _line_table(spark, path, cat).serving(cat, month), month, root)
 
 
 def tax_return_restatement(spark: SparkSession, path: str, months: list[Period] | None = None) -> DataFrame:
     """Lines of filed months' returns changed by late syncs and late voids; restated returns are written."""
     root = sinks.run_folder(spark, "tax_return_restatement")
     arrivals = read_late_arrivals(spark, path, site=spark.conf.get(SITE_CONF, None) or None)
-    return monthly.restatement(spark, _cat(spark, path), arrivals, months or FILED_MONTHS, root)
+    cat, months = _cat(spark, path), months or FILED_MONTHS
+    span = Period(min(m.start for m in months), max(m.end for m in months))
+    return monthly.restatement(spark, _line_table(spark, path, cat).serving(cat, span), arrivals, months, root)
 
 
 def tax_return_corrections(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
@@ -621,9 +631,8 @@ def terminal_cash_up(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sales_lines_load(spark: SparkSession, path: str) -> DataFrame:
-    """Write every resolved ticket line by showing month, and quarantine the rest; gives the lines."""
-    root = _kept(spark, "sales_lines/format=1", path)
-    return sales_lines.load_sales_lines(_cat(spark, path), root)
+    """Bring the stored ticket lines up to date, writing only changed showing months, and quarantine the rest; gives the lines."""
+    return _line_table(spark, path, _cat(spark, path)).lines()
 
 
 # --- Rule sets side by side ----------------------------------------------------------

@@ -58,7 +58,13 @@ def ticket_lines(
     frame of showing_location_id values (the showing-locations of a
     reporting period): cart lines are restricted to it before they meet
     links and tickets, which are still shuffled whole unless stored bucketed.
+    A catalog that serves its period from stored ``lines`` needs none of this:
+    they are read as they are, without a shuffle, and may hold other
+    showing-locations of these months, too.
     """
+    if scope is not None and tickets is None and cat.lines is not None:
+        if set(ticket_cols + tuple(cart_cols)) <= set(cat.lines.columns):
+            return cat.lines.select("ticket_id", "item_id", *ticket_cols, *cart_cols)
     t = (cat.tickets if tickets is None else tickets).select("ticket_id", *ticket_cols)
     carts = cat.cart_items.select("item_id", *dict.fromkeys(("showing_location_id",) + tuple(cart_cols)))
     if scope is None:

@@ -97,17 +97,17 @@ def tables_as_filed(cat: Catalog, late_arrivals: DataFrame, at: dt.datetime) ->
     cut = wall_clock(at)
     missing = late_arrivals.where(F.col("arrived_at") > cut).select("ticket_id")
     late_void = F.coalesce(F.col("voided_at") > cut, F.lit(False))
-    tickets = cat.tickets.where(F.col("sold_at") <= cut).join(missing, "ticket_id", "left_anti").select(
-        "ticket_id",
-        "serial",
-        F.when(late_void, F.lit(False)).otherwise(F.col("is_voided")).alias("is_voided"),
-        F.when(late_void, F.lit(True)).otherwise(F.col("is_active")).alias("is_active"),
-        "is_comp",
-        "sold_at",
-        F.when(late_void, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("voided_at")).alias("voided_at"),
-        "terminal",
-    )
-    return dataclasses.replace(cat, tickets=tickets, ticket_buckets=None)
+
+    def as_filed(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("sold_at") <= cut).join(missing, "ticket_id", "left_anti").select(
+            *(c for c in rows.columns if c not in ("is_voided", "is_active", "voided_at")),
+            F.when(late_void, F.lit(False)).otherwise(F.col("is_voided")).alias("is_voided"),
+            F.when(late_void, F.lit(True)).otherwise(F.col("is_active")).alias("is_active"),
+            F.when(late_void, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("voided_at")).alias("voided_at"),
+        )
+
+    lines = None if cat.lines is None else as_filed(cat.lines)
+    return dataclasses.replace(cat, tickets=as_filed(cat.tickets), ticket_buckets=None, lines=lines)
 
 
 LINE_KEY = [

@@ -135,6 +135,9 @@ class Catalog:
     # Number of buckets when tickets and ticket_items are stored bucketed by
     # ticket_id (and cart_items by item_id); None for plain files.
     ticket_buckets: int | None = None
+    # Resolved ticket lines of the reported months (see ``sales_lines``), which
+    # stand in for tickets, ticket_items and cart_items where they will do.
+    lines: DataFrame | None = None
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "Catalog":

@@ -254,8 +254,9 @@ def test_sales_lines_and_their_quarantine(spark, cat):
     def load(**tables):
         now = dataclasses.replace(cat, **tables)
         root = tempfile.mkdtemp(prefix="marquee-sales-lines-") + "/load"
-        lines = sales_lines.load_sales_lines(now, root).select("ticket_id", "venue_id", "show_month", "list_price")
-        return _canon(lines.collect()), _canon(sales_lines.quarantined(now, root).collect())
+        table = sales_lines.load_sales_lines(now, root)
+        lines = table.lines().select("ticket_id", "venue_id", "show_month", "list_price")
+        return _canon(lines.collect()), _canon(table.quarantined().collect())
 
     prices = ["5000"] * 5 + ["2500.50"] * 2 + ["4000"]
     whole = _canon((101 + i, 1, dt.date(2024, 11, 1), D(p)) for i, p in enumerate(prices))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import tempfile
 from unittest.mock import patch
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.__main__ import main
+from marquee.operators import ledger, schedule
 from marquee.operators.lines import current_tariff_prices
 from marquee.period import Period
-from marquee.plans import box_office, tax_return
-from marquee.sources import layout
+from marquee.plans import box_office, legacy, reconcile, tax_return
+from marquee.sources import layout, sales_lines
 from marquee.sources.catalog import TABLES, load_catalog
 from marquee.streaming import tickets as streams
 
@@ -62,6 +64,47 @@ def test_sales_lines_take_in_late_tickets_and_corrected_prices(spark, source):
     assert normalise(jobs.sales_lines_load(spark, source).collect()) == whole
 
 
+def test_a_load_writes_only_the_months_that_changed(spark):
+    cat = load_catalog(spark, str(data_root() / "sf0.001"))
+    months = sales_lines.resolved_lines(cat).groupBy("ticket_id").agg(F.collect_set("show_month").alias("months"))
+    late = months.where("ticket_id % 50 = 0 AND months = array(date'2024-12-01')").select("ticket_id")
+    early = dataclasses.replace(cat, tickets=cat.tickets.join(late, "ticket_id", "left_anti"))
+    root = tempfile.mkdtemp(prefix="marquee-lines-") + "/table"
+    before = sales_lines.load_sales_lines(early, root)
+    assert before.quarantined().where("reason = 'unknown ticket'").join(late, "ticket_id").count() > 0
+    read_earlier = before.lines()
+    after = sales_lines.load_sales_lines(cat, root)
+    assert {part for part, folder in after.folders.items() if folder != before.folders[part]} == {"2024-12", "quarantine"}
+    single = sales_lines.load_sales_lines(cat, f"{root}-single")
+    assert normalise(after.lines().collect()) == normalise(single.lines().collect())
+    assert normalise(after.quarantined().collect()) == normalise(single.quarantined().collect())
+    assert read_earlier.count() < after.lines().count()  # readers of the earlier load keep it
+    again = sales_lines.load_sales_lines(cat, root)
+    assert again.folders == after.folders
+
+
+@pytest.mark.parametrize("voids", [False, True])
+def test_monthly_returns_read_only_their_months(spark, voids):
+    cat = load_catalog(spark, str(data_root() / "odd"))
+    if voids:  # late ones, entered after an earlier load
+        root = tempfile.mkdtemp(prefix="marquee-lines-") + "/table"
+        sales_lines.load_sales_lines(cat, root)
+        cat = dataclasses.replace(cat, tickets=cat.tickets.withColumn("is_voided", F.expr("ticket_id % 5 = 0 OR is_voided")))
+    else:
+        root = tempfile.mkdtemp(prefix="marquee-lines-") + "/table"
+    december = Period.month(2024, 12)
+    served = sales_lines.load_sales_lines(cat, root).serving(cat, december)
+    for build in (
+        lambda c: tax_return.tax_return(c, december),
+        lambda c: tax_return.tax_return(c, december, keep_voided_comps=True, by_venue=True),
+        lambda c: legacy.published(legacy.legacy_tax_return(c, december)),
+        lambda c: reconcile.source_daily_totals(c, december),
+    ):
+        assert normalise(build(served).collect()) == normalise(build(cat).collect())
+    counts = ledger.slot_counts(served, schedule.shared_programme(served, december))
+    assert counts.inputFiles() and all("part=2024-12" in file for file in counts.inputFiles())
+
+
 def test_current_prices_follow_a_correction(spark, source):
     prices = spark.read.parquet(str(data_root() / "sf0.001" / "tariff_prices.parquet"))
     jobs.current_tariff_prices(spark, source).collect()
