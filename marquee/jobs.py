@@ -29,6 +29,7 @@ from marquee.plans import (
     compare,
     corrections,
     distributor_returns as by_distributor,
+    filing,
     legacy,
     monthly,
     reconcile,
@@ -36,12 +37,14 @@ from marquee.plans import (
     upserts,
 )
 from marquee.plans import tax_return as tr
+from marquee.plans.ticket_numbers import ticket_number_audit as numbers_audit
 from marquee.sources import layout, sales_lines, sinks, validation
 from marquee.streaming import tickets as ticket_streams
-from marquee.sources.catalog import TABLES, Catalog, load_catalog, read_late_arrivals
+from marquee.sources.catalog import TABLES, Catalog, load_catalog, read_late_arrivals, read_side_table
 
 RETURN_PERIOD = Period.of("2024-11-01", "2024-12-31")
 RECONCILE_PERIOD = Period.of("2024-11-01", "2024-12-30")
+ROLLOUT_MONTH = Period.month(2025, 1)
 AUDIT_DAY = Period.of("2024-12-14", "2024-12-14")
 
 
@@ -635,6 +638,35 @@ def sales_lines_load(spark: SparkSession, path: str) -> DataFrame:
     return _line_table(spark, path, _cat(spark, path)).lines()
 
 
+def chain_box_office_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly paid admissions, gross and showings for the chain, each cinema, each screen and each film on it."""
+    return box_office.chain_box_office_totals(_cat(spark, path))
+
+
+def ticket_number_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Numbers that ticket printers skipped, and numbers that went onto more than one ticket."""
+    site = spark.conf.get(SITE_CONF, None) or None
+    return numbers_audit(read_side_table(spark, path, "ticket_prints", site=site), _cat(spark, path).tickets)
+
+
+# --- Filing ---------------------------------------------------------------------------
+
+
+def tax_return_filing(spark: SparkSession, path: str, period: Period = RETURN_PERIOD) -> DataFrame:
+    """File each month's return as numbered lines with a control sheet beside it; returns the filed lines."""
+    root = _filing(spark, "tax_return_filing", path, period)
+    lines = filing.numbered_filing(tr.tax_return(_cat(spark, path, strict=True), period))
+    filed = sinks.write_and_read(spark, lines, f"{root}/lines", partition_by=["month_start"])
+    sinks.write_table(filing.control_sheet(filed), f"{root}/control")
+    return filed
+
+
+def rollout_tax_return(spark: SparkSession, path: str, period: Period = ROLLOUT_MONTH) -> DataFrame:
+    """The return of a month in which cinemas change their rules, each showing under those in force that day."""
+    changes = read_side_table(spark, path, "rule_changes", site=spark.conf.get(SITE_CONF, None) or None)
+    return filing.rollout_tax_return(_cat(spark, path), changes, period)
+
+
 # --- Rule sets side by side ----------------------------------------------------------
 
 

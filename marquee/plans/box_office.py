@@ -319,3 +319,30 @@ def film_distinct_carts(cat: Catalog, lg_config_k: int = 14) -> DataFrame:
         .agg(F.sum("tickets").cast("bigint").alias("tickets"), F.hll_union_agg("sketch", True).alias("sketch"))
     )
     return per_film.select("film_code", "tickets", F.hll_sketch_estimate("sketch").cast("bigint").alias("carts"))
+
+
+def chain_box_office_totals(cat: Catalog) -> DataFrame:
+    """Paid admissions, gross and showings per month for the chain, each cinema, each screen and each film on it.
+
+    One pass with grouping sets over slot-sized counts. ``level`` tells columns that a level doesn't have from
+    unknown values, which are groups of their own.
+    """
+    screens = cat.screens.groupBy("location_id").agg(F.min_by("screen_code", "screen_id").alias("screen_code"))
+    films = film_of_event(cat).select("event_id", "film_code")
+    counts = (
+        _paid_counts(cat)
+        .where("paid > 0")
+        .join(cat.locations.select("location_id", "venue_id"), "location_id")
+        .join(screens, "location_id", "left")
+        .join(films, "event_id", "left")
+        .withColumns({"month_start": F.trunc("starts_at", "month"), "screen_code": report_screen_code(F.col("screen_code"))})
+    )
+    levels = ["month_start", "venue_id", "screen_code", "film_code"]
+    totals = counts.groupingSets([levels[:n] for n in range(1, 5)], *levels).agg(
+        F.grouping_id().alias("left_out"),
+        F.sum("paid").cast("bigint").alias("paid"),
+        F.coalesce(_gross(), F.lit(0)).cast(MONEY).alias("gross"),
+        F.countDistinct("showing_id").alias("showings"),
+    )
+    level = F.when(F.col("left_out") == 7, "CHAIN").when(F.col("left_out") == 3, "CINEMA").when(F.col("left_out") == 1, "SCREEN")
+    return totals.select(level.otherwise("FILM").alias("level"), *levels, "paid", "gross", "showings")

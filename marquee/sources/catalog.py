@@ -237,11 +237,23 @@ def load_catalog(
     )
 
 
+#: Tables that only some reports need, and their columns.
+SIDE_TABLES = {
+    "ticket_syncs": "ticket_id long, synced_at timestamp_ntz",
+    "ticket_prints": "ticket_id long, printer_id long, print_number long",
+    "rule_changes": "change_id long, venue_id long, valid_from date, rule_set string",
+}
+
+
+def read_side_table(spark: SparkSession, root: str, name: str, *, site: str | None = None) -> DataFrame:
+    """A table that isn't part of the catalog, such as the numbers on printed tickets."""
+    return spark.read.schema(SIDE_TABLES[name]).parquet(table_path(root, name) + (f"/site={site}" if site else ""))
+
+
 def read_late_arrivals(spark: SparkSession, root: str, *, site: str | None = None) -> DataFrame:
     """When each ticket sold at an offline box office first reached the system: ``ticket_id`` and ``arrived_at``.
 
     A ticket that isn't listed arrived when it was sold.
     """
-    path = table_path(root, "ticket_syncs") + (f"/site={site}" if site else "")
-    syncs = spark.read.schema("ticket_id long, synced_at timestamp_ntz").parquet(path)
+    syncs = read_side_table(spark, root, "ticket_syncs", site=site)
     return syncs.groupBy("ticket_id").agg(F.min("synced_at").alias("arrived_at"))

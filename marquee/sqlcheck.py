@@ -5,7 +5,9 @@ A file is one SELECT over the sales tables (as views of those names) and over
 other statements named in a ``-- needs:`` header line; ``statement(name)``
 inlines those as common table expressions, in dependency order. A
 ``-- with: a=b`` header line makes the statement ``b`` stand in for ``a``
-throughout, which is how a rule-set variant reuses the whole chain.
+throughout, which is how a rule-set variant reuses the whole chain. Steps are
+written for November and December 2024; a ``-- month: 2025-01-01, 2025-01-31``
+header line has them all report that month instead.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ def _parse(name: str) -> tuple[list[str], dict[str, str], str]:
         stripped = line.strip()
         if stripped.startswith("-- needs:"):
             needs += [n.strip() for n in stripped[len("-- needs:"):].split(",") if n.strip()]
+        elif stripped.startswith("-- month:"):
+            subst |= dict(zip(("2024-11-01", "2024-12-31"), stripped[len("-- month:"):].replace(" ", "").split(",")))
         elif stripped.startswith("-- with:"):
             for pair in stripped[len("-- with:"):].split(","):
                 if "=" in pair:
@@ -72,4 +76,7 @@ def statement(name: str) -> str:
     for step in order:
         _, _, step_body = _parse(top_subst.get(step, step))
         ctes.append(f"{step} AS (\n{step_body}\n)")
-    return "WITH " + ",\n".join(ctes) + "\n" + body
+    whole = "WITH " + ",\n".join(ctes) + "\n" + body
+    for day in ("2024-11-01", "2024-12-31"):
+        whole = whole.replace(day, top_subst.get(day, day))
+    return whole
