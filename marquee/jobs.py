@@ -38,6 +38,7 @@ from marquee.plans import (
 )
 from marquee.plans import tax_return as tr
 from marquee.plans.ticket_numbers import ticket_number_audit as numbers_audit
+from marquee.sites import SITE_CONF
 from marquee.sources import layout, sales_lines, sinks, validation
 from marquee.streaming import tickets as ticket_streams
 from marquee.sources.catalog import TABLES, Catalog, load_catalog, read_late_arrivals, read_side_table
@@ -48,7 +49,6 @@ ROLLOUT_MONTH = Period.month(2025, 1)
 AUDIT_DAY = Period.of("2024-12-14", "2024-12-14")
 
 
-SITE_CONF = "marquee.site"
 
 
 def _cat(spark: SparkSession, path: str, strict: bool = False):

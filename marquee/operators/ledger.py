@@ -99,6 +99,36 @@ def ticket_movements(
     )
 
 
+FLAGS = ["is_voided", "is_active", "is_comp"]
+
+
+def flag_counts(cat: Catalog, scope: DataFrame) -> DataFrame:
+    """Tickets per (showing_location_id, tariff_id) and combination of flags, which every rule set can count from.
+
+    ``lines`` counts a ticket once for each cart line and ``tickets`` once. ``firsts`` counts it at one of its
+    tariffs only, so that it adds up over a showing-location. ``first_ticket`` and ``last_ticket`` are the
+    lowest and highest ticket id. ``scope`` names the showing-locations, as for ``ticket_lines``. Lines are
+    grouped by ticket first, which spreads a busy showing-location over all tasks.
+    """
+    lines = ticket_lines(cat, ticket_cols=tuple(FLAGS), scope=scope)
+    per_ticket = lines.groupBy("showing_location_id", "ticket_id", *FLAGS).agg(F.collect_list(F.struct("tariff_id")).alias("bought"))
+    slots = per_ticket.select("*", F.posexplode(F.array_distinct("bought")).alias("place", "slot"))
+    same = F.size(F.filter("bought", lambda line: line.eqNullSafe(F.col("slot"))))
+    return slots.groupBy("showing_location_id", F.col("slot.tariff_id").alias("tariff_id"), *FLAGS).agg(
+        F.sum(same).alias("lines"),
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("place") == 0).alias("firsts"),
+        F.min("ticket_id").alias("first_ticket"),
+        F.max("ticket_id").alias("last_ticket"),
+    )
+
+
+def slot_counts_of(counts: DataFrame, keep_voided_comps: bool = False) -> DataFrame:
+    """``slot_counts`` from ``flag_counts``, without reading a ticket."""
+    moves = _kept(counts, keep_voided_comps).withColumn("movement", F.explode(movements(F.col("is_voided"), F.col("is_comp"))))
+    return moves.groupBy(*SLOT, "movement").agg(F.sum("lines").alias("quantity"), F.min("first_ticket").alias("first_ticket"))
+
+
 def slot_counts(cat: Catalog, prog: DataFrame, keep_voided_comps: bool = False) -> DataFrame:
     """Tickets and lowest ticket id per (showing_location_id, tariff_id, movement) of the programme."""
     lines = _kept(ticket_lines(cat, scope=prog), keep_voided_comps)

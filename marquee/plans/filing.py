@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from marquee.functions.flags import counted_current, movements
 from marquee.functions.money import AMOUNT
-from marquee.operators.ledger import SLOT, movement_counts
+from marquee.operators.ledger import SLOT
 from marquee.operators.lines import ticket_lines
 from marquee.operators.numbering import numbered
-from marquee.operators.schedule import screen_calendar, shared_programme, showing_numbers, showing_offers
+from marquee.operators.schedule import shared_programme
 from marquee.period import Period
-from marquee.plans.tax_return import RETURN_COLUMNS, assemble_return, filing_order
+from marquee.plans.tax_return import RETURN_COLUMNS, filing_order, tax_return
 from marquee.sources.catalog import Catalog
 
 CURRENT = "CURRENT"
@@ -63,7 +63,6 @@ def rollout_tax_return(cat: Catalog, changes: DataFrame, period: Period) -> Data
     with and without these, per showing-location and tariff, and the rules then choose among the counts.
     """
     prog = shared_programme(cat, period)
-    offers = showing_offers(cat, period, prog=prog)
     flags = F.col("is_voided"), F.col("is_comp")
     moves = ticket_lines(cat, scope=prog).select(
         "ticket_id", *SLOT, counted_current(*flags).alias("counted"), F.explode(movements(*flags)).alias("movement")
@@ -73,5 +72,4 @@ def rollout_tax_return(cat: Catalog, changes: DataFrame, period: Period) -> Data
     )
     kept = counts.join(rules_in_force(prog, changes), "showing_location_id").where("counted OR NOT is_current")
     per_slot = kept.groupBy(*SLOT, "movement").agg(F.sum("quantity").alias("quantity"), F.min("first_ticket").alias("first_ticket"))
-    counts = movement_counts(cat, period, prog=prog, offers=offers, per_slot=per_slot)
-    return assemble_return(screen_calendar(cat, period), offers, counts, showing_numbers(offers))
+    return tax_return(cat, period, prog=prog, per_slot=per_slot)

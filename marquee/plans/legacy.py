@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.codes import code_number, fiscal_period, report_screen_code, tariff_letter
 from marquee.functions.money import AMOUNT, net_of_vat, r3, royalty
+from marquee.operators.ledger import flag_counts
 from marquee.operators.lines import ticket_lines
 from marquee.operators.schedule import period_showings, showing_numbers
 from marquee.operators.scope import film_of_event
@@ -208,47 +209,35 @@ def legacy_last_ticket(cat: Catalog, moves: DataFrame) -> DataFrame:
     return tops.groupBy(*key).agg(F.coalesce(top, F.lit("")).alias("last_ticket"))
 
 
-def legacy_movement_counts(cat: Catalog, period: Period, events: DataFrame | None = None) -> DataFrame:
+def legacy_movement_counts(
+    cat: Catalog, period: Period, events: DataFrame | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """Movements per (showing-location, tariff row, tariff, kind): how many and the highest ticket id.
 
-    Equal to counting ``legacy_movements`` by those keys, but the ticket side
-    is reduced first. Lines are grouped once by (showing-location, ticket),
-    a key that spreads evenly, keeping the ticket's flags and the set of
-    tariffs it bought there; those rows are then counted per
-    (showing-location, tariff) with a partial aggregate, which also carries
-    per-showing-location counts (each ticket counted on its first tariff
-    only) for flat prices and comps. Only these slot-sized counts meet the
-    programme, so a premiere holding a large share of all lines is combined
-    map-side and never joined row by row.
+    Equal to counting ``legacy_movements`` by those keys, but from ``flag_counts``, given as ``counts`` if they
+    exist already. They count tickets per (showing-location, tariff), and per showing-location for flat prices
+    and comps, where each ticket counts on one of its tariffs only. Only these slot-sized counts meet the
+    programme, so a premiere holding a large share of all lines is combined map-side and never joined row by row.
     """
     # Used to restrict the cart lines and again to place the counts: stored once.
     scope = checkpointed(_movement_scope(cat, period, events))
-    lines = ticket_lines(cat, cart_cols=("showing_location_id", "tariff_id"), scope=scope)
-    per_ticket = lines.groupBy("showing_location_id", "ticket_id").agg(
-        F.first(_strict(F.col("is_comp") == F.lit(False))).alias("paid_kind"),
-        F.first(_strict(F.col("is_voided") == F.lit(True)) & _strict(F.col("is_active") == F.lit(False))).alias("refund"),
-        F.first(_strict(F.col("is_comp") == F.lit(True)) & _strict(F.col("is_active") == F.lit(True))).alias("comp"),
-        F.collect_set("tariff_id").alias("tariffs"),
-    )
-    exploded = per_ticket.select(
-        "showing_location_id", "ticket_id", "paid_kind", "refund", "comp",
-        F.posexplode_outer("tariffs").alias("pos", "tariff_id"),
-    )
-    once = F.coalesce(F.col("pos"), F.lit(0)) == F.lit(0)
-    nc, refund, comp = F.col("paid_kind"), F.col("paid_kind") & F.col("refund"), F.col("comp")
+    counts = flag_counts(cat, scope) if counts is None else counts
+    nc = _strict(F.col("is_comp") == F.lit(False))
+    refund = nc & _strict(F.col("is_voided") == F.lit(True)) & _strict(F.col("is_active") == F.lit(False))
+    comp = _strict(F.col("is_comp") == F.lit(True)) & _strict(F.col("is_active") == F.lit(True))
 
-    def n(cond):
-        return F.count(F.when(cond, F.lit(1)))
+    def n(column, cond):
+        return F.coalesce(F.sum(F.when(cond, F.col(column))), F.lit(0))
 
     def top(cond):
-        return F.max(F.when(cond, F.col("ticket_id")))
+        return F.max(F.when(cond, F.col("last_ticket")))
 
-    per_tariff = exploded.groupBy("showing_location_id", "tariff_id").agg(
-        n(nc).alias("t_base"), top(nc).alias("t_base_top"),
-        n(refund).alias("t_devo"), top(refund).alias("t_devo_top"),
-        n(nc & once).alias("s_base"), top(nc).alias("s_base_top"),
-        n(refund & once).alias("s_devo"), top(refund).alias("s_devo_top"),
-        n(comp & once).alias("s_cort"), top(comp).alias("s_cort_top"),
+    per_tariff = counts.groupBy("showing_location_id", "tariff_id").agg(
+        n("tickets", nc).alias("t_base"), top(nc).alias("t_base_top"),
+        n("tickets", refund).alias("t_devo"), top(refund).alias("t_devo_top"),
+        n("firsts", nc).alias("s_base"), top(nc).alias("s_base_top"),
+        n("firsts", refund).alias("s_devo"), top(refund).alias("s_devo_top"),
+        n("firsts", comp).alias("s_cort"), top(comp).alias("s_cort_top"),
     )
     per_sl = per_tariff.groupBy("showing_location_id").agg(
         *[F.sum(c).alias(c) for c in ("s_base", "s_devo", "s_cort")],
@@ -378,13 +367,14 @@ def _slots(paired: DataFrame, cat: Catalog) -> DataFrame:
 
 
 def legacy_tax_return(
-    cat: Catalog, period: Period, event_id: int | None = None, *, pairing: str = "venue"
+    cat: Catalog, period: Period, event_id: int | None = None, *, pairing: str = "venue", counts: DataFrame | None = None
 ) -> DataFrame:
     """The legacy tax return: 23 columns as the current return, keyed by tariff id with real ids.
 
     Money: base price r3(p / 1.10), unit tax r3(p / 11), total tax r3(p × q / 11), each rounded
     once; comps keep their base price and tax but sell at 0. A line's "first ticket" is the
     highest ticket id of its showing, event, tariff row and kind, and '' for flat prices.
+    ``counts`` are the ``flag_counts`` of the period, if they exist already.
     """
     events = legacy_scoped_events(cat, event_id)
     # Offers feed both the schedule and the showing numbers: stored once.
@@ -392,7 +382,7 @@ def legacy_tax_return(
     paired = schedule(screen_days(cat, period, pairing), offers, pairing)
     slots = _slots(paired, cat)
     counts = (
-        legacy_movement_counts(cat, period, events)
+        legacy_movement_counts(cat, period, events, counts)
         .select(
             *[F.col(c).alias(f"m_{c}") for c in MOVE_KEY],
             F.col("tariff_price_id").alias("m_tp"),

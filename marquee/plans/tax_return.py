@@ -159,6 +159,8 @@ def tax_return(
     include_flat_price: bool = False,
     merge_equal_prices: bool = False,
     by_venue: bool = False,
+    prog: DataFrame | None = None,
+    per_slot: DataFrame | None = None,
 ) -> DataFrame:
     """Admissions tax return for ``period``; ``event_id`` None or unknown means all films.
 
@@ -168,10 +170,11 @@ def tax_return(
     ``merge_equal_prices`` credits a price shared by several tariffs once;
     both correct the return as filed, which does neither. ``by_venue``
     gives each cinema's own return (its screens, its showings numbered among
-    themselves), marked by a leading venue_id column.
+    themselves), marked by a leading venue_id column. ``prog`` and
+    ``per_slot`` are the programme and its ``slot_counts``, if they exist already.
     """
     events = scoped_events(cat, event_id)
-    prog = shared_programme(cat, period, events)
+    prog = shared_programme(cat, period, events) if prog is None else prog
     offers = showing_offers(cat, period, events, prog, merge_equal_prices, by_venue)
     counts = movement_counts(
         cat,
@@ -182,6 +185,7 @@ def tax_return(
         offers=offers,
         include_flat_price=include_flat_price,
         by_venue=by_venue,
+        per_slot=per_slot,
     )
     return assemble_return(
         screen_calendar(cat, period, by_venue), offers, counts, showing_numbers(offers, by_venue), by_venue

@@ -7,6 +7,7 @@ by reading the folders back.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import math
 import os
@@ -18,8 +19,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
+from marquee.operators import ledger
 from marquee.period import Period
-from marquee.plans import monthly, upserts
+from marquee.plans import legacy, monthly, tax_return, upserts
 from marquee.sources import sinks, versioned
 from marquee.sources.catalog import load_catalog, read_late_arrivals
 
@@ -239,3 +241,16 @@ def test_command_line_runs_a_report(spark, capsys):
     month = tempfile.mkdtemp(prefix="marquee-cli-") + "/calendar"
     assert main(["screen_calendar", SAMPLE, "--start", "2024-12-01", "--end", "2024-12-31", "--out", month]) == 0
     assert spark.read.parquet(month).select("report_date").distinct().count() == 31
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_all_rule_sets_follow_from_one_count_of_tickets(spark, folder):
+    cat = load_catalog(spark, str(data_root() / folder))
+    month = Period.month(2024, 12)
+    counts = sinks.checkpointed(ledger.flag_counts(cat, cat.showing_locations))
+    none = dataclasses.replace(cat, tickets=cat.tickets.limit(0), ticket_items=cat.ticket_items.limit(0))
+    for keep in (False, True):
+        own = tax_return.tax_return(none, month, keep_voided_comps=keep, per_slot=ledger.slot_counts_of(counts, keep))
+        assert normalise(own.collect()) == normalise(tax_return.tax_return(cat, month, keep_voided_comps=keep).collect())
+    old = legacy.published(legacy.legacy_tax_return(none, month, counts=counts))
+    assert normalise(old.collect()) == normalise(legacy.published(legacy.legacy_tax_return(cat, month)).collect())
