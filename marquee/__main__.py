@@ -2,6 +2,7 @@
 
     python -m marquee tax_return /data/sales --start 2024-12-01 --end 2024-12-31 --out /reports/t --format csv
     python -m marquee legacy_daily_settlement /data/sales --event 101 --out /reports/s
+    python -m marquee tax_return /data/chain --every-site --switch include_flat_price --out /reports/all
 
 ``--list`` prints the available reports. Without ``--out`` the first rows are
 shown. Under ``spark-submit`` (with the package shipped by ``--py-files``)
@@ -14,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from marquee import jobs
+from marquee import jobs, sites
 from marquee.period import Period
 from marquee.session import build_session
 from marquee.sources import layout, sinks
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--film", help="film code to report on (reports that take one)")
     parser.add_argument("--event", type=int, help="film event to report on (reports that take one)")
     parser.add_argument("--site", help="run on one cinema's site=<name> partition of the tables")
+    parser.add_argument("--every-site", action="store_true", help="run on each cinema's partition and write them all under --out")
+    parser.add_argument("--switch", action="append", default=[], metavar="NAME", help="turn on an option such as include_flat_price")
     parser.add_argument("--out", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
@@ -91,11 +94,22 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"{args.report} takes no film event")
         kwargs["event_id"] = args.event
 
+    for name in args.switch:
+        if name not in params or not isinstance(params[name].default, bool):
+            parser.error(f"{args.report} has no switch {name}")
+        kwargs[name] = True
+    if args.every_site and (not args.out or args.site or args.format != "parquet"):
+        parser.error("--every-site writes Parquet to --out and takes no --site")
+
     spark = build_session(app_name=f"marquee-{args.report}")
     if args.site:
         spark.conf.set(jobs.SITE_CONF, args.site)
     if args.layout:
         spark.conf.set(layout.LAYOUT_CONF, args.layout)
+    if args.every_site:
+        sites.run_every_site(spark, args.folder, lambda own, folder: job(own, folder, **kwargs), args.out)
+        print(args.out)
+        return 0
     result = job(spark, args.folder, **kwargs)
     if args.out:
         sinks.write_table(result, args.out, fmt=args.format)

@@ -179,10 +179,20 @@ def unsold_offers(spark: SparkSession, path: str, period: Period = RETURN_PERIOD
     return ledger.unsold_offers(schedule.showing_offers(cat, period), ledger.movement_counts(cat, period))
 
 
-def tax_return(spark: SparkSession, path: str, period: Period = RETURN_PERIOD, event_id: int | None = None) -> DataFrame:
-    """Build the return and file it as a table for the period; returns the filed rows."""
+def tax_return(
+    spark: SparkSession,
+    path: str,
+    period: Period = RETURN_PERIOD,
+    event_id: int | None = None,
+    include_flat_price: bool = False,
+    merge_equal_prices: bool = False,
+) -> DataFrame:
+    """Build the return and file it as a table for the period; returns the filed rows.
+
+    ``include_flat_price`` and ``merge_equal_prices`` give the corrected figures instead of those always filed.
+    """
     cat = _cat(spark, path, strict=True)
-    ret = tr.tax_return(cat, period, event_id)
+    ret = tr.tax_return(cat, period, event_id, include_flat_price=include_flat_price, merge_equal_prices=merge_equal_prices)
     out = _filing(spark, "tax_return", path, period)
     return sinks.write_and_read(spark, tr.sort_return(ret), out)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs, sites
+from marquee.__main__ import main
 from marquee.period import Period
 from marquee.sources.catalog import TABLES
 
@@ -57,3 +58,14 @@ def test_a_rerun_replaces_one_site_and_a_failure_stops_no_other(spark, chain):
     broken.clear()
     found = sites.run_every_site(spark, chain, count, out, only=["01"])
     assert {r["site"]: r["count"] for r in found.groupBy("site").count().collect()} == {"01": 1, "02": 2}
+
+
+def test_command_line_runs_every_site_with_corrected_figures(spark, chain):
+    out = tempfile.mkdtemp(prefix="marquee-chain-out-")
+    options = ["--start", "2024-12-01", "--end", "2024-12-31", "--switch", "include_flat_price", "--switch", "merge_equal_prices"]
+    assert main(["tax_return", chain, "--every-site", *options, "--out", out]) == 0
+    month = Period.month(2024, 12)
+    own = jobs.tax_return(spark, str(data_root() / "odd"), month, include_flat_price=True, merge_equal_prices=True)
+    assert normalise(spark.read.parquet(f"{out}/site=02").collect()) == normalise(own.collect())
+    with pytest.raises(SystemExit):
+        main(["tax_return", chain, "--switch", "no_such_switch"])
