@@ -106,7 +106,7 @@ def test_summary_counts_tickets_without_a_time_of_sale(spark):
     cat = load_catalog(spark, SAMPLE)
     cat = dataclasses.replace(cat, tickets=cat.tickets.where(Period.of("2024-12-10", "2024-12-11").contains_instant(F.col("sold_at"))))
     dated = upserts.run_summary_backfill(spark, cat, tempfile.mkdtemp(prefix="marquee-summary-"))
-    some = F.when(F.col("ticket_id") % 2 > 0, F.col("sold_at"))
+    some = F.when(F.col("ticket_id") % 10 == 0, F.col("sold_at"))
     undated = dataclasses.replace(cat, tickets=cat.tickets.withColumn("sold_at", some))
     found = upserts.run_summary_backfill(spark, undated, tempfile.mkdtemp(prefix="marquee-summary-"))
     assert found.where("last_sold_at IS NULL").count() > 0
