@@ -190,7 +190,7 @@ def identified(
     source = rows.select(
         F.struct(
             *keys,
-            F.coalesce(F.lower(F.substring(F.col(declared), 1, 2)), F.lit("")).alias("declared_language"),
+            F.coalesce(F.lower(F.substring_index(F.col(declared), "-", 1)), F.lit("")).alias("declared_language"),
             F.coalesce(F.lower(host), F.lit("")).alias("own_host"),
         ).alias("row"),
         F.col(text).cast("string").alias("text"),
