@@ -219,27 +219,33 @@ def test_quality_counts_equal_their_definition_and_the_model_holds_out(spark, te
     assert quality.train(texts(rows), labels.filter("quality = 1")) is None
 
 
-def test_scores_equal_the_formula_in_any_number_of_blocks(texts):
-    rows = [(i, prose(i, 30)) for i in range(40)] + [r for r in ODD if r[0] is not None]
-    counts, pairs = collections.Counter(), collections.Counter()
+def test_scores_equal_the_recursion_over_shorter_histories_in_any_number_of_blocks(texts):
+    rows = [(i, prose(i, 30)) for i in range(40)] + [(60 + i, prose(i % 3, 9)) for i in range(9)]
+    rows += [r for r in ODD if r[0] is not None]
+    runs = collections.Counter()
     read = {id: [*split(text), None] for id, text in rows}
     for id, words in read.items():
         if id % 4:
-            counts.update(words)
-            pairs.update(itertools.pairwise(words))
-    total = sum(counts.values())
-    single = lambda w: (counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))
-    assert math.isclose(sum(map(single, counts)) + 0.1 / (total + 0.1 * (len(counts) + 1)), 1)
+            runs.update(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    known = [run[0] for run in runs if len(run) == 1]
+    total = sum(runs[w,] for w in known)
+
+    def likelihood(history, word):
+        if not history:
+            return (runs[word,] + 0.1) / (total + 0.1 * (len(known) + 1))
+        return (runs[*history, word] + 3 * likelihood(history[1:], word)) / (runs[history] + 3)
+
+    states = [(), *(run for run in runs if len(run) < 3 and run[-1] is not None)]
+    for history in states[:: max(1, len(states) // 50)]:
+        assert math.isclose(sum(likelihood(history, w) for w in [*known, "never read"]), 1)
     for block_bytes in (500, 1 << 20):
         found = language_model.text_scores(texts(rows), F.expr("doc_id % 4 <> 0"), weight=3.0, block_bytes=block_bytes)
         for r in found.collect():
             words = read[r["doc_id"]]
-            follow = sum(
-                math.log10((pairs[a, b] + 3 * single(b)) / (counts[a] + 3)) for a, b in itertools.pairwise(words)
-            )
-            assert math.isclose(r["base_score"], sum(math.log10(single(w)) for w in words))
-            assert math.isclose(r["score"], math.log10(single(words[0])) + follow)
-            assert (r["n_tokens"], r["n_known"]) == (len(words), sum(w in counts for w in words))
+            score = sum(math.log10(likelihood(tuple(words[max(0, i - 2) : i]), w)) for i, w in enumerate(words))
+            assert math.isclose(r["base_score"], sum(math.log10(likelihood((), w)) for w in words))
+            assert math.isclose(r["score"], score)
+            assert (r["n_tokens"], r["n_known"]) == (len(words), sum(w in known for w in words))
             assert r["train_tokens"] == total
 
 
