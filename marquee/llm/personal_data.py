@@ -7,7 +7,7 @@ of known names and key prefixes (gazetteer), and the words around it (context).
 votes for, against or not at all. Expectation-maximisation over the counts of equal
 votes estimates how reliable each labeler is, and so how likely each candidate is
 private; a naive Bayes classifier over the features of a span is then trained on
-those probabilities and decides.
+those probabilities and decides. Each kind has labelers and a classifier of its own.
 
 All work on texts is done by SQL expressions. Only counts of equal votes and features
 reach the driver, at most one for each of their combinations, whatever the input.
@@ -16,6 +16,7 @@ reach the driver, at most one for each of their combinations, whatever the input
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,34 @@ SENTENCE_START = r"(?:^|[.!?:|]\s*|\n)$"
 
 _MARK, _OTHER = "\x01", "\x02"
 _SPAN = "struct<start: int, `end`: int, value: string, before: string>"
+#: Items of a long array that are worked through at once; even, as every second part of a marked text is a match.
+RUN = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(items: Column) -> Column:
+    """The array cut into runs of ``RUN`` items, so that arrays and strings that grow item by item stay short."""
+
+    def cut(items: Column) -> Column:
+        last = F.greatest(F.floor((F.size(items) - 1) / RUN), F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(items, n * RUN + 1, F.lit(RUN)))
+
+    return _once(items, cut)
+
+
+def _before(items: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each item, the number that ``add`` makes of 0 and all items before it."""
+    start = F.struct(F.lit(0).alias("now"), F.array().cast("array<int>").alias("seen"))
+
+    def step(done: Column, item: Column) -> Column:
+        seen = F.concat(done["seen"], F.array(done["now"]))
+        return F.struct(add(done["now"], item).alias("now"), seen.alias("seen"))
+
+    return F.aggregate(items, start, step, lambda done: done["seen"])
 
 
 def _found(text: str, kind: str) -> Column:
@@ -81,7 +110,13 @@ def _found(text: str, kind: str) -> Column:
     start = F.struct(
         F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), none.alias("spans")
     )
-    spans = F.aggregate(F.split(marked, _MARK, -1), start, step, lambda seen: seen["spans"])
+
+    def moved(run: Column, by: Column) -> Column:
+        shift = lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by)
+        return F.transform(run["spans"], shift)
+
+    runs = F.transform(_runs(F.split(marked, _MARK, -1)), lambda parts: F.aggregate(parts, start, step))
+    spans = _once(runs, lambda runs: F.flatten(F.zip_with(runs, _before(runs, lambda n, run: n + run["at"]), moved)))
     return F.when(F.instr(text, NEEDED[kind]) > 0, spans).otherwise(none) if kind in NEEDED else spans
 
 
@@ -134,7 +169,7 @@ def _evidence(kind: str, span: Column) -> list[Column]:
             _vote(F.lit(False), F.char_length(value) > 30),
         ]
     long = F.least(F.floor(F.char_length(value) / 8), F.lit(6)).cast("int")
-    return [*votes, F.lit(LEARNED.index(kind)), long, value.rlike("[A-Z]").cast("int"), before.rlike("\\s$").cast("int")]
+    return [*votes, long, value.rlike("[A-Z]").cast("int"), before.rlike("\\s$").cast("int")]
 
 
 VOTERS = 4
@@ -182,15 +217,19 @@ def fit(cells: list[tuple[tuple[int, ...], float]], rounds: int = 50) -> SpanCla
     return SpanClassifier(prior, [_log_odds(cells, private, i) for i in range(len(cells[0][0]))], voters)
 
 
-def train(docs: DataFrame, *, text: str = "text") -> SpanClassifier | None:
-    """Fit the classifier of further spans on all candidates in ``docs``; see ``fit``."""
+def train(docs: DataFrame, *, text: str = "text") -> dict[str, SpanClassifier]:
+    """Fit a classifier for each kind of further spans on all its candidates in ``docs``; see ``fit``."""
     texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+
     def evidence_of(kind: str) -> Column:
-        return F.transform(_found("text", kind), lambda span: F.array(*_evidence(kind, span)))
+        return F.transform(
+            _found("text", kind), lambda span: F.struct(F.lit(kind).alias("kind"), F.array(*_evidence(kind, span)).alias("values"))
+        )
 
-    evidence = [evidence_of(kind) for kind in LEARNED]
-    counts = texts.select(F.explode(F.concat(*evidence)).alias("evidence")).groupBy("evidence").count()
-    return fit(sorted((tuple(r[0]), float(r[1])) for r in counts.collect()))
+    found = texts.select(F.explode(F.concat(*map(evidence_of, LEARNED))).alias("evidence"))
+    counts = sorted((r[0], tuple(r[1]), float(r[2])) for r in found.groupBy("evidence.kind", "evidence.values").count().collect())
+    fitted = {kind: fit([(values, n) for own, values, n in counts if own == kind]) for kind in LEARNED}
+    return {kind: classifier for kind, classifier in fitted.items() if classifier}
 
 
 def _unused(name: str, docs: DataFrame) -> str:
@@ -208,7 +247,7 @@ def personal_data(docs: DataFrame, *, text: str = "text", spans: str = "spans")
     in the order of ``FORMATS`` and ``LEARNED``. Kinds with a fixed format may overlap each other; learned
     spans overlap none of them. A null or empty text has none.
     """
-    classifier = train(docs, text=text)
+    classifiers = train(docs, text=text)
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     searched, given = _unused("text_searched", docs), _unused("spans_fixed", docs)
     order = {kind: n for n, kind in enumerate((*FORMATS, *LEARNED))}
@@ -222,12 +261,21 @@ def personal_data(docs: DataFrame, *, text: str = "text", spans: str = "spans")
         return listed(kind, F.filter(_found(searched, kind), lambda s: _valid(kind, s)))
 
     def learned(kind: str) -> Column:
-        apart = lambda s: ~F.exists(given, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
-        accepted = lambda s: classifier.accepts(_evidence(kind, s)) & apart(s)
-        return listed(kind, F.filter(_found(searched, kind), accepted))
+        overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+        # Whole runs of fixed spans that lie elsewhere are passed over at once.
+        bounds = lambda run: F.struct(
+            F.array_min(run["start"]).alias("start"), F.array_max(run["end"]).alias("end"), run.alias("spans")
+        )
+
+        def apart(runs: Column, s: Column) -> Column:
+            return ~F.exists(runs, lambda run: overlap(run, s) & F.exists(run["spans"], lambda f: overlap(f, s)))
+
+        accepted = F.filter(_found(searched, kind), lambda s: classifiers[kind].accepts(_evidence(kind, s)))
+        fixed_runs = F.transform(_runs(F.col(given)), bounds)
+        return listed(kind, _once(fixed_runs, lambda runs: F.filter(accepted, lambda s: apart(runs, s))))
 
-    named = docs.withColumn(searched, body).withColumn(given, F.concat(*map(fixed, FORMATS)))
-    every = F.concat(given, *map(learned, LEARNED)) if classifier else F.col(given)
+    named = docs.withColumn(searched, body).withColumn(given, F.array_sort(F.concat(*map(fixed, FORMATS))))
+    every = F.concat(given, *map(learned, classifiers))
     names = F.array(*map(F.lit, order))
     tidy = F.transform(
         F.array_sort(every),
@@ -240,18 +288,29 @@ def redacted(text: str, spans: str) -> Column:
     """The text with each span replaced by its kind in angle brackets; of overlapping spans the first names all."""
     body = F.col(text)
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(body, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] < done["at"], done["out"])
-            .otherwise(F.concat(done["out"], gap, F.lit("<"), span["kind"], F.lit(">")))
-            .alias("out"),
-        )
+    def written(run: Column, start: Column) -> Column:
+        """The text from the end of all earlier runs of spans to the end of this one."""
+
+        def write(part: Column) -> Column:
+            def step(done: Column, span: Column) -> Column:
+                gap = F.substring(part, done["at"] - start + 1, span["start"] - done["at"])
+                return F.struct(
+                    F.greatest(done["at"], span["end"]).alias("at"),
+                    F.when(span["start"] < done["at"], done["out"])
+                    .otherwise(F.concat(done["out"], gap, F.lit("<"), span["kind"], F.lit(">")))
+                    .alias("out"),
+                )
+
+            return F.aggregate(run, F.struct(start.alias("at"), F.lit("").alias("out")), step, lambda done: done["out"])
+
+        return _once(F.substring(body, start + 1, F.greatest(F.array_max(run["end"]) - start, F.lit(0))), write)
+
+    def whole(runs: Column) -> Column:
+        starts = _before(runs, lambda at, run: F.greatest(at, F.array_max(run["end"])))
+        rest = F.substring(body, F.array_max(F.col(spans)["end"]) + 1, F.char_length(body))
+        return F.concat(F.array_join(F.zip_with(runs, starts, written), ""), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = lambda done: F.concat(done["out"], F.substring(body, done["at"] + 1, F.char_length(body)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, whole)).otherwise(body)
+    return F.when(F.size(spans) > 0, _once(_runs(F.col(spans)), whole)).otherwise(body)
 
 
 def without_personal_data(docs: DataFrame, *, text: str = "text") -> DataFrame:

@@ -199,6 +199,34 @@ def test_learned_spans_and_redaction(texts):
     assert clean[99] == "mail <email>" and clean[98] is None
 
 
+def test_a_text_of_very_many_spans_is_searched_and_redacted_in_proportion_to_its_length(texts):
+    # Made-up addresses, people and a log that repeats them.
+    line = "10.0.{0}.{1} Maria Lopez wrote to u{1}@x.org\n"
+    log = "".join(line.format(i % 250, i % 199) for i in range(50_000))
+    row = personal_data.personal_data(texts([(1, log)])).first()
+    fixed = [(s["start"], s["end"]) for s in row["spans"] if s["kind"] in ("ip", "email")]
+    either = re.compile(rf"{PATTERNS['ip']}|{PATTERNS['email']}")
+    assert fixed == [m.span() for m in either.finditer(log)]
+    clean = personal_data.without_personal_data(texts([(1, log)])).first()["text"]
+    assert clean.count("<ip>") == clean.count("<email>") == 50_000
+    without = re.sub("<person>", "Maria Lopez", clean)
+    assert without == "<ip> Maria Lopez wrote to <email>\n" * 50_000
+
+
+def test_each_kind_of_learned_span_has_a_model_of_its_own(texts):
+    # Made-up people and keys: names are introduced, keys are not, so what tells one apart says nothing of the other.
+    pick = random.Random(4)
+    key = lambda: "".join(pick.choice("abcdef0123456789") for _ in range(20))
+    names = [(i, f"it was signed {pick.choice(['Anna', 'Olga', 'Peter'])} Smith today") for i in range(60)]
+    titles = [(100 + i, f"it ends. {pick.choice(['Green', 'Old', 'New'])} Park is open") for i in range(60)]
+    keys = [(200 + i, f"see commit {key()} there") for i in range(60)] + [(300 + i, f"token={key()}") for i in range(60)]
+    found = personal_data.personal_data(texts(names + titles + keys)).select("doc_id", "spans").collect()
+    # A key can hold a valid card number by chance.
+    kinds = {r["doc_id"]: [s["kind"] for s in r["spans"] if s["kind"] != "card"] for r in found}
+    assert all(kinds[i] == ["person"] for i, _ in names) and not any(kinds[i] for i, _ in titles)
+    assert all(kinds[i] == ([] if i < 300 else ["secret"]) for i, _ in keys)
+
+
 def test_quality_counts_equal_their_definition_and_the_model_holds_out(spark, texts):
     rows = [(i, prose(i, 60)) for i in range(200)] + [(200 + i, prose(i, 60).replace(" ", " ## ")) for i in range(200)]
     rows += [(500, "a b c d e f a b c d e g\n x\nx\n x\n\n \n \n"), (501, "A b c d e a b c d e a b c d e")] + ODD
