@@ -37,10 +37,12 @@ from marquee.llm.words import Hasher, mixed
 BLOCK_BYTES = 8 << 20
 #: Tokens whose arcs are turned into Python numbers at once.
 STEP = 1 << 16
-# Keys of words come first, then those of pairs, then those of three words.
+# Keys of words come first, then those of pairs, then those of three words. Those of longer runs end in a zero
+# byte, which takes no space when sent: of 10 billion runs, about one in 3 million shares its key with another.
 _PAIRS, _TRIPLES = np.uint64(1 << 61), np.uint64(1 << 63)
 _END = np.uint64(0x0B0A7C2D4C957F2C)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SENT = ~np.uint64(0xFF)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -72,7 +74,9 @@ class Block:
         pairs[1:] = mixed(tokens[:-1] * _SPREAD + tokens[1:])
         triples[2:] = mixed(pairs[1:-1] * _SPREAD + tokens[2:])
         keys, counts, self.ends = [], [], []
-        for n, runs in enumerate((tokens, _PAIRS + pairs % (_TRIPLES - _PAIRS), _TRIPLES + (triples >> np.uint64(1)))):
+        pairs = (_PAIRS + pairs % (_TRIPLES - _PAIRS)) & _SENT
+        triples = (_TRIPLES + (triples >> np.uint64(1))) & _SENT
+        for n, runs in enumerate((tokens, pairs, triples)):
             whole = before >= n
             found, at = np.unique(runs[whole], return_inverse=True)
             counts.append(np.bincount(at[learned[whole]], minlength=len(found)))
