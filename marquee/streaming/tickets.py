@@ -24,14 +24,22 @@ from marquee.sources import sinks
 from marquee.sources.catalog import SCHEMAS, TABLES, Catalog, load_catalog, table_path
 
 
-def ticket_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The tickets table as a stream of its files, oldest first, with the declared schema."""
+# Ticket files that one micro-batch takes. Every batch updates all parts of the state, and each of these
+# tasks reports to the driver, so a batch per file would cost more the more files there are.
+BATCH_BYTES = 4 * 1024**3
+
+
+def ticket_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The tickets table as a stream of its files, oldest first, with the declared schema.
+
+    A micro-batch takes files of ``BATCH_BYTES`` together, or ``max_files_per_trigger`` files if given.
+    """
     path = table_path(root, "tickets")
-    reader = (
-        spark.readStream.schema(SCHEMAS["tickets"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", False)
-    )
+    reader = spark.readStream.schema(SCHEMAS["tickets"]).option("latestFirst", False)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if sinks.is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rsplit("/", 1)
@@ -137,7 +145,7 @@ def stored_line_days(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return spark.table(table)
 
 
-def run_day_totals(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_day_totals(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the running day totals up to date with every ticket file present, and return them.
 
     New ticket files are added to the totals. When links, cart lines or prices have changed, tickets that
@@ -150,7 +158,7 @@ def run_day_totals(spark: SparkSession, root: str, folder: str, max_files_per_tr
     return _read_or_empty(spark, f"{folder}/day_totals", day_totals_schema())
 
 
-def run_void_feed(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_void_feed(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the void feed up to date with every ticket file present, and return it."""
     _run_complete(void_totals(ticket_stream(spark, root, max_files_per_trigger)), folder, "void_feed")
     return _read_or_empty(spark, f"{folder}/void_feed", void_feed_schema())

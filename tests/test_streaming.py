@@ -72,3 +72,15 @@ def test_void_feed_restart(spark):
     final = ts.run_void_feed(spark, root, folder)
     batch = ts.void_totals(load_catalog(spark, root).tickets)
     assert normalise(final.collect()) == normalise(batch.collect())
+
+
+def test_waiting_files_share_a_batch(spark):
+    root, files = _split_source(spark, parts=5)
+    folder = tempfile.mkdtemp(prefix="marquee-stream-state-")
+    _release(files, root, 4)
+    ts.run_void_feed(spark, root, folder)
+    _release(files, root, 5)
+    final = ts.run_void_feed(spark, root, folder)
+    batches = [name for name in os.listdir(f"{folder}/checkpoint/commits") if name.isdigit()]
+    assert len(batches) == 2
+    assert normalise(final.collect()) == normalise(ts.void_totals(load_catalog(spark, root).tickets).collect())
