@@ -14,6 +14,8 @@ map-side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +130,73 @@ def slot_list_prices(cat: Catalog, slots: DataFrame) -> DataFrame:
     return priced.withColumn("list_price", list_price).drop("tariff_price", "listed")
 
 
+#: Rows of links, cart lines and tickets, taken together, for each task that joins them.
+ROWS_PER_TASK = 300_000
+
+
+def line_tasks(cat: Catalog) -> int:
+    """How many tasks share the ticket lines: more as the tables grow, so that none needs more memory."""
+    rows = sum(table.count() for table in (cat.ticket_items, cat.cart_items, cat.tickets))
+    return max(1, math.ceil(rows / ROWS_PER_TASK))
+
+
+def priced_places(cat: Catalog) -> DataFrame:
+    """Showing-locations with their showing, if it exists, and the latest price of each tariff in ``prices``.
+
+    Also those that only tariff rows name; ``has_showing_location`` is null for them.
+    """
+    known = lambda name: F.lit(True).alias(name)
+    entry = F.when(F.col("tariff_id").isNotNull(), F.struct("tariff_id", "price"))
+    prices = (
+        current_tariff_prices(cat)
+        .groupBy("showing_location_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("prices"))
+    )
+    return (
+        cat.showing_locations.select(
+            "showing_location_id", "showing_id", "location_id", "flat_price", known("has_showing_location")
+        )
+        .join(cat.showings.select("showing_id", "event_id", "starts_at", known("has_showing")), "showing_id", "left")
+        .join(prices, "showing_location_id", "full")
+    )
+
+
+def placed_links(cat: Catalog, places: DataFrame, tasks: int) -> DataFrame:
+    """Every distinct link with its cart line, the columns of ``places`` and the list price, where these are known.
+
+    A premiere can hold a tenth of all lines. The lines of such a showing-location are dealt to several
+    tasks, each with a copy of its row in ``places``, so no task gets more than a bounded part of them.
+    """
+    carts = cat.cart_items.select("item_id", "showing_location_id", "tariff_id", F.lit(True).alias("has_cart_line"))
+    links = cat.ticket_items.select("ticket_id", "item_id").repartition(tasks, "item_id").distinct()
+    lines = links.join(carts.repartition(tasks, "item_id"), "item_id", "left")
+    shares = F.ceil(F.count(F.lit(1)) * 3 / ROWS_PER_TASK).cast("int").alias("shares")
+    busy = F.broadcast(
+        cat.cart_items.where(F.col("showing_location_id").isNotNull())
+        .groupBy("showing_location_id")
+        .agg(shares)
+        .where(F.col("shares") > 1)
+    )
+    # Lines without a showing-location meet no row of places and can go anywhere.
+    dealt = F.when(F.col("showing_location_id").isNull(), F.lit(tasks)).otherwise(F.coalesce("shares", F.lit(1)))
+    lines = lines.join(busy, "showing_location_id", "left").withColumn(
+        "share", F.pmod(F.hash("ticket_id", "item_id"), dealt)
+    )
+    copies = places.join(busy, "showing_location_id", "left").withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1))
+    )
+    key = ["showing_location_id", "share"]
+    placed = lines.drop("shares").repartition(tasks, *key).join(
+        copies.drop("shares").repartition(tasks, *key), key, "left"
+    )
+    list_price = (
+        F.when(F.map_contains_key("prices", F.col("tariff_id")), F.try_element_at("prices", F.col("tariff_id")))
+        .when(F.col("prices").isNull(), F.col("flat_price"))
+        .cast("decimal(18,2)")
+    )
+    return placed.withColumn("list_price", list_price).drop("share", "prices", "flat_price")
+
+
 def is_admitted() -> Column:
     return not_true(F.col("is_voided"))
 

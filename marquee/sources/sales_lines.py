@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.lines import slot_list_prices
+from marquee.operators.lines import line_tasks, placed_links, priced_places
 from marquee.period import Period
 from marquee.sources import sinks, versioned
 from marquee.sources.catalog import Catalog
@@ -50,24 +50,13 @@ QUARANTINE_COLUMNS = ["ticket_id", "item_id", "reason"]
 
 def resolved_lines(cat: Catalog) -> DataFrame:
     """Every distinct link and every ticket without one, with ``reason``: null for a line, else why it is none."""
-    known = lambda name: F.lit(True).alias(name)
+    tasks = line_tasks(cat)
     tickets = cat.tickets.select(
-        "ticket_id", "sold_at", "voided_at", "is_voided", "is_active", "is_comp", known("has_ticket")
+        "ticket_id", "sold_at", "voided_at", "is_voided", "is_active", "is_comp", F.lit(True).alias("has_ticket")
     )
-    carts = cat.cart_items.select("item_id", "showing_location_id", "tariff_id", known("has_cart_line"))
-    has_tariffs = cat.tariff_prices.select("showing_location_id").distinct().withColumn("has_tariffs", F.lit(True))
-    places = (
-        cat.showing_locations.select(
-            "showing_location_id", "showing_id", "location_id", "flat_price", known("has_showing_location")
-        )
-        .join(cat.showings.select("showing_id", "event_id", "starts_at", known("has_showing")), "showing_id", "left")
-        .join(cat.locations.select("location_id", "venue_id"), "location_id", "left")
-        .join(has_tariffs, "showing_location_id", "left")
-        .withColumn("has_tariffs", F.coalesce("has_tariffs", F.lit(False)))
-    )
-    links = cat.ticket_items.select("ticket_id", "item_id", known("has_link")).repartition("ticket_id").distinct()
-    rows = links.join(tickets, "ticket_id", "full").join(carts, "item_id", "left")
-    rows = slot_list_prices(cat, rows.join(places, "showing_location_id", "left"))
+    places = priced_places(cat).join(cat.locations.select("location_id", "venue_id"), "location_id", "left")
+    links = placed_links(cat, places, tasks).withColumn("has_link", F.lit(True))
+    rows = links.repartition(tasks, "ticket_id").join(tickets.repartition(tasks, "ticket_id"), "ticket_id", "full")
     reason = (
         F.when(F.col("has_link").isNull(), "ticket without a cart line")
         .when(F.col("has_ticket").isNull(), "unknown ticket")
