@@ -18,7 +18,7 @@ from marquee.functions.codes import normalised_label, trimmed
 from marquee.functions.flags import current_class, is_true, legacy_class, not_true
 from marquee.operators.lines import (
     current_tariff_prices,
-    distinct_links,
+    line_tasks,
     showing_location_facts,
     ticket_lines,
 )
@@ -217,18 +217,26 @@ def unpriced_tickets(cat: Catalog) -> DataFrame:
 
 def orphan_tickets(cat: Catalog) -> DataFrame:
     """Tickets no cart line explains: no link row at all, or links only to missing cart lines."""
-    links = distinct_links(cat)
-    explained = links.join(cat.cart_items.select("item_id"), "item_id", "left_semi").select("ticket_id")
-    linked = links.select("ticket_id").distinct().withColumn("has_link", F.lit(True))
+    tasks = line_tasks(cat)
+    carts = cat.cart_items.select("item_id", F.lit(True).alias("has_line"))
+    linked = (
+        cat.ticket_items.select("ticket_id", "item_id")
+        .repartition(tasks, "item_id")
+        .join(carts.repartition(tasks, "item_id"), "item_id", "left")
+        .repartition(tasks, "ticket_id")
+        .groupBy("ticket_id")
+        .agg(F.count("has_line").alias("lines"))
+    )
     return (
         cat.tickets.select("ticket_id", "sold_at", "is_voided")
-        .join(explained, "ticket_id", "left_anti")
+        .repartition(tasks, "ticket_id")
         .join(linked, "ticket_id", "left")
+        .where(F.coalesce("lines", F.lit(0)) == 0)
         .select(
             "ticket_id",
             "sold_at",
             "is_voided",
-            F.when(F.col("has_link").isNull(), F.lit("no_link")).otherwise(F.lit("missing_line")).alias("reason"),
+            F.when(F.col("lines").isNull(), F.lit("no_link")).otherwise(F.lit("missing_line")).alias("reason"),
         )
     )
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import lines
+from marquee.plans import audits
 from marquee.sources import sales_lines
 from marquee.sources.catalog import SCHEMAS, Catalog
 
@@ -40,6 +41,7 @@ def premiere(spark) -> Catalog:
     ("report", "rows"),
     [
         (sales_lines.resolved_lines, TICKETS),
+        (audits.orphan_tickets, TICKETS - LINKED),
     ],
 )
 def test_no_task_holds_most_rows(premiere, monkeypatch, report, rows):
