@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.flags import is_true, not_true
-from marquee.operators.lines import distinct_links, showing_location_facts, slot_list_prices
+from marquee.operators.lines import line_tasks, placed_links, priced_places
 from marquee.sources import sinks
 from marquee.sources.catalog import SCHEMAS, TABLES, Catalog, load_catalog, table_path
 
@@ -58,11 +58,8 @@ def stream_folder(spark: SparkSession, name: str, root: str) -> str:
 
 def ticket_line_days(cat: Catalog) -> DataFrame:
     """Static side of the day totals: each ticket line with its showing day and list price."""
-    lines = distinct_links(cat).join(
-        cat.cart_items.select("item_id", "showing_location_id", "tariff_id"), "item_id"
-    )
-    priced = slot_list_prices(cat, lines.join(showing_location_facts(cat), "showing_location_id"))
-    return priced.select("ticket_id", F.to_date("starts_at").alias("report_date"), "list_price")
+    lines = placed_links(cat, priced_places(cat), line_tasks(cat)).where(F.col("has_showing"))
+    return lines.select("ticket_id", F.to_date("starts_at").alias("report_date"), "list_price")
 
 
 def day_totals(tickets: DataFrame, line_days: DataFrame) -> DataFrame:
@@ -129,6 +126,7 @@ def stored_line_days(spark: SparkSession, root: str, folder: str) -> DataFrame:
     if not sinks.is_committed(spark, path):
         (
             ticket_line_days(load_catalog(spark, root))
+            .repartition(LINE_BUCKETS, "ticket_id")  # else every task writes a file for each bucket
             .write.format("parquet")
             .bucketBy(LINE_BUCKETS, "ticket_id")
             .sortBy("ticket_id")

@@ -9,6 +9,7 @@ from marquee.operators import lines
 from marquee.plans import audits
 from marquee.sources import sales_lines
 from marquee.sources.catalog import SCHEMAS, Catalog
+from marquee.streaming import tickets as streams
 
 TICKETS, LINKED = 6000, 4800
 
@@ -41,6 +42,7 @@ def premiere(spark) -> Catalog:
     ("report", "rows"),
     [
         (sales_lines.resolved_lines, TICKETS),
+        (streams.ticket_line_days, LINKED),
         (audits.orphan_tickets, TICKETS - LINKED),
     ],
 )
