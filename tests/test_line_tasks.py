@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import lines
-from marquee.plans import audits
+from marquee.plans import audits, upserts
 from marquee.sources import sales_lines
 from marquee.sources.catalog import SCHEMAS, Catalog
 from marquee.streaming import tickets as streams
@@ -51,3 +51,10 @@ def test_no_task_holds_most_rows(premiere, monkeypatch, report, rows):
     parts = [r["count"] for r in report(premiere).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(parts) == rows
     assert max(parts) <= rows / 5
+
+
+def test_summary_of_a_premiere_dealt_to_many_tasks(premiere, monkeypatch):
+    monkeypatch.setattr(lines, "ROWS_PER_TASK", 300, raising=False)
+    partials = upserts.daily_partials(premiere)
+    assert [(r["tickets"], r["gross"]) for r in partials.collect()] == [(LINKED, 5 * LINKED)]
+    assert "REPARTITION_BY_NUM" in partials._jdf.queryExecution().executedPlan().toString()
